@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowmetrics import DEFAULT_AS_OF
 from flowmetrics.operators import changes as ch
+from flowmetrics.operators import exports as ex
+from flowmetrics.operators import fetches as fe
+from flowmetrics.operators import flatten as fl
 from flowmetrics.operators import metrics as m
+from flowmetrics.operators import quality as q
+from flowmetrics.operators import reports as rp
+from flowmetrics.plans import landing as ld
+from flowmetrics.plans.refresh import land_once, refresh
+from flowmetrics.plans.store import TrackerStore
+from flowmetrics.session import new_run_dir
 from flowmetrics.sources import registry
 from flowmetrics.sources.tables import read_table
 
@@ -144,3 +153,240 @@ def sprint_entries(spark: SparkSession, root: str) -> DataFrame:
 def reopen_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per issue, change groups that reopened it and when last."""
     return ch.reopen_counts(_t(spark, root, "change_rows"))
+
+
+# ------------------------------------------------------------ landed pages
+
+def _registry_pages(spark, root):
+    return (_t(spark, root, "tracker_servers"), _t(spark, root, "tracker_projects"),
+            _t(spark, root, "issue_pages"))
+
+
+def _worklist(spark, root):
+    return registry.project_worklist(_t(spark, root, "tracker_servers"),
+                                     _t(spark, root, "tracker_projects"))
+
+
+def flatten_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed issue as a stored issue row (loader's text and time rules)."""
+    return fl.flatten_issues(_t(spark, root, "issue_pages"))
+
+
+def flatten_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed changelog item as a stored change row."""
+    return fl.flatten_changelog(_t(spark, root, "issue_pages"))
+
+
+def flatten_issues_lossless(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed issue, values kept exactly as landed."""
+    return fl.flatten_issues(_t(spark, root, "issue_pages"), lossless=True)
+
+
+def flatten_changelog_lossless(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed changelog item, values kept exactly as landed."""
+    return fl.flatten_changelog(_t(spark, root, "issue_pages"), lossless=True)
+
+
+def latest_page_issues(spark: SparkSession, root: str) -> DataFrame:
+    """The issues of each worklist project's latest fetch, once each."""
+    return fe.latest_page_issues(_t(spark, root, "issue_pages"), _worklist(spark, root))
+
+
+def page_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches whose landed issues do not add up to the reported total."""
+    return fe.page_gaps(_t(spark, root, "issue_pages"))
+
+
+def stray_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches of projects that are not on the worklist, with the reason."""
+    return fe.stray_pages(_t(spark, root, "issue_pages"), _worklist(spark, root),
+                          _t(spark, root, "tracker_projects"))
+
+
+def compare_landed_vs_stored(spark: SparkSession, root: str) -> DataFrame:
+    """How each loaded project's latest fetch differs from the stored snapshot."""
+    return fe.compare_landed_vs_stored(_t(spark, root, "issue_pages"), _worklist(spark, root),
+                                       _t(spark, root, "issue_rows"))
+
+
+def unloaded_projects(spark: SparkSession, root: str) -> DataFrame:
+    """Worklist projects with neither stored issues nor a landed fetch."""
+    return fe.unloaded_projects(_worklist(spark, root), _t(spark, root, "issue_rows"),
+                                _t(spark, root, "issue_pages"))
+
+
+# ---------------------------------------------------------------- loading
+
+def _store(spark: SparkSession, purpose: str) -> TrackerStore:
+    return TrackerStore(spark, new_run_dir(spark, purpose))
+
+
+def load_issue_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Replace each loaded project's stored issues with its latest fetch.
+
+    The stored snapshot is adopted into a partitioned store, loaded projects
+    are replaced partition by partition, and the new table is returned.
+    """
+    store = _store(spark, "issue-snapshot")
+    store.create(issues=_t(spark, root, "issue_rows"), tables=("issues",))
+    copies, loaded = land_once(spark, *_registry_pages(spark, root), f"{store.root}/landing")
+    store.replace_projects("issues", ld.valid_issue_rows(ld.landed_issue_rows(copies)), loaded)
+    return store.read("issues")
+
+
+def load_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Replace each loaded project's stored change rows with its latest fetch."""
+    store = _store(spark, "change-log")
+    store.create(changes=_t(spark, root, "change_rows"), tables=("changes",))
+    copies, loaded = land_once(spark, *_registry_pages(spark, root), f"{store.root}/landing")
+    store.replace_projects("changes", ld.valid_change_rows(ld.landed_change_rows(copies)),
+                           loaded)
+    return store.read("changes")
+
+
+def quarantine_page_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Landed rows of current fetches that break the stored tables' rules,
+    written to the reject table and returned."""
+    store = _store(spark, "quarantine")
+    copies, _ = land_once(spark, *_registry_pages(spark, root), f"{store.root}/landing")
+    store.overwrite("rejects", ld.quarantine(ld.landed_issue_rows(copies),
+                                             ld.landed_change_rows(copies)))
+    return store.read("rejects")
+
+
+def refresh_all(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The whole run over a store adopted from the stored snapshot and log."""
+    store = _store(spark, "refresh")
+    servers, projects, pages = _registry_pages(spark, root)
+    return refresh(spark, servers, projects, pages, store, as_of, f"{store.root}/landing",
+                   seed_issues=_t(spark, root, "issue_rows"),
+                   seed_changes=_t(spark, root, "change_rows"))
+
+
+def compute_metric_store_written(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
+                                 ) -> DataFrame:
+    """All five metrics, overwriting a metric store with this run only."""
+    store = _store(spark, "metrics")
+    store.overwrite("metrics", compute_metric_store(spark, root, as_of))
+    return store.read("metrics")
+
+
+# ---------------------------------------------------------------- exports
+
+def _current_copies(spark, root, purpose):
+    work = new_run_dir(spark, purpose)
+    copies, _ = land_once(spark, *_registry_pages(spark, root), f"{work}/landing")
+    return copies, work
+
+
+def export_issue_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One export line per current landed issue, also written as text files."""
+    copies, work = _current_copies(spark, root, "issue-lines")
+    lines = ex.issue_export_lines(copies)
+    lines.select("line").write.text(f"{work}/lines")
+    return lines
+
+
+def export_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One audit line per changed field of current landed issues, also
+    written as text files."""
+    copies, work = _current_copies(spark, root, "change-audit")
+    lines = ex.change_audit_lines(copies)
+    lines.select("line").write.text(f"{work}/lines")
+    return lines
+
+
+# -------------------------------------------------------------- data quality
+
+def _rejects(spark, df, purpose):
+    path = f"{new_run_dir(spark, purpose)}/rejects"
+    df.write.parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
+
+
+def validate_issue_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stored issue rows breaking the table's rules, written with reasons."""
+    return _rejects(spark, q.validate_issue_rows(_t(spark, root, "issue_rows")),
+                    "issue-rejects")
+
+
+def validate_change_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stored change rows breaking the table's rules, written with reasons."""
+    return _rejects(spark, q.validate_change_rows(_t(spark, root, "change_rows")),
+                    "change-rejects")
+
+
+def validate_metric_store(spark: SparkSession, root: str) -> DataFrame:
+    """Metric rows breaking the metric table's rules, with reasons."""
+    return q.validate_metric_store(_t(spark, root, "metric_store"))
+
+
+def distinct_change_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The stored change log without repeated rows."""
+    return q.distinct_change_rows(_t(spark, root, "change_rows"))
+
+
+def orphan_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Change-log issues missing from the stored snapshot."""
+    return q.orphan_changes(_t(spark, root, "change_rows"), _t(spark, root, "issue_rows"))
+
+
+def reused_issue_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Issue keys stored on more than one server."""
+    return q.reused_issue_keys(_t(spark, root, "issue_rows"))
+
+
+def project_name_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Projects whose change rows carry another name than their issues."""
+    return q.project_name_mismatches(_t(spark, root, "issue_rows"),
+                                     _t(spark, root, "change_rows"))
+
+
+# ------------------------------------------------------------------- reports
+
+def _ms(spark, root):
+    return _t(spark, root, "metric_store")
+
+
+def report_stale(spark: SparkSession, root: str) -> DataFrame:
+    return rp.report_stale(_ms(spark, root))
+
+
+def report_rework(spark: SparkSession, root: str) -> DataFrame:
+    return rp.report_rework(_ms(spark, root))
+
+
+def report_long_running(spark: SparkSession, root: str) -> DataFrame:
+    return rp.report_long_running(_ms(spark, root))
+
+
+def report_long_running_formatted(spark: SparkSession, root: str) -> DataFrame:
+    return rp.report_long_running(_ms(spark, root), format_dates=True)
+
+
+def report_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    return rp.report_lead_time(_ms(spark, root))
+
+
+def report_wip(spark: SparkSession, root: str) -> DataFrame:
+    return rp.report_wip(_ms(spark, root))
+
+
+def build_summary_report(spark: SparkSession, root: str, report_time=DEFAULT_AS_OF
+                         ) -> DataFrame:
+    """The five sections as one dataset, also written as JSON files."""
+    report = rp.summary_report(_ms(spark, root), report_time)
+    report.write.json(f"{new_run_dir(spark, 'summary-report')}/report")
+    return report
+
+
+def customer_report_groups(spark: SparkSession, root: str) -> DataFrame:
+    return rp.customer_report_groups(_ms(spark, root))
+
+
+def current_metric_run(spark: SparkSession, root: str) -> DataFrame:
+    return rp.current_metric_run(_ms(spark, root))
+
+
+def metric_counts_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    return rp.metric_counts_per_customer(_ms(spark, root))
