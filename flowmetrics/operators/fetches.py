@@ -163,7 +163,7 @@ WHERE p.server_id IN (SELECT server_id FROM tracker_servers
                       WHERE lower(rtrim(server_status)) = 'active')
 """
 
-_CURRENT_SQL = f"""
+CURRENT_FETCH_SQL = f"""
 SELECT g.server_id, g.project, max(g.fetched_at) AS fetched_at
 FROM issue_pages g JOIN ({_WORKLIST_SQL}) w ON w.server_id = g.server_id AND w.project = g.project
 GROUP BY g.server_id, g.project
@@ -195,7 +195,7 @@ FROM k GROUP BY server_id, project, fetched_at
 PROJECT_WORKLIST_SQL = _WORKLIST_SQL
 
 LATEST_PAGE_ISSUES_SQL = f"""
-WITH c AS ({_CURRENT_SQL}),
+WITH c AS ({CURRENT_FETCH_SQL}),
 e AS (SELECT g.server_id, g.project, g.fetched_at, unnest(g.issues) AS i
       FROM issue_pages g JOIN c USING (server_id, project, fetched_at))
 SELECT server_id, project, fetched_at, i.key AS issue_key, count(*) AS copies,
@@ -206,7 +206,7 @@ FROM e GROUP BY ALL
 """
 
 COMPARE_LANDED_VS_STORED_SQL = f"""
-WITH c AS ({_CURRENT_SQL}),
+WITH c AS ({CURRENT_FETCH_SQL}),
 l AS (SELECT DISTINCT g.server_id, g.project, unnest(g.issues).key AS issue_key
       FROM issue_pages g JOIN c USING (server_id, project, fetched_at)),
 s AS (SELECT DISTINCT r.server_id, r.project, r.issue_key FROM issue_rows r

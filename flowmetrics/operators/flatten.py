@@ -115,12 +115,12 @@ _WS = r"[\t\n\x0b\f\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{20
 _ISO = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}(Z|[+-]\d{2}:?\d{2})"
 
 
-def _clean_sql(expr: str) -> str:
+def clean_sql(expr: str) -> str:
     return (f"replace(regexp_replace(coalesce({expr}, 'None'), '^{_WS}+|{_WS}+$', '', 'g'),"
             f" ',', '\\,')")
 
 
-def _wall_sql(expr: str) -> str:
+def wall_sql(expr: str) -> str:
     return (f"CASE WHEN regexp_full_match({expr}, '{_ISO}') "
             f"THEN TRY_CAST(substr({expr}, 1, 19) AS TIMESTAMP) END")
 
@@ -128,12 +128,12 @@ def _wall_sql(expr: str) -> str:
 FLATTEN_ISSUES_SQL = f"""
 WITH i AS (SELECT server_id, project, unnest(issues) AS issue FROM issue_pages)
 SELECT server_id, project,
-  {_clean_sql('issue.key')} AS issue_key,
-  {_clean_sql('issue.fields.status.name')} AS status,
-  {_clean_sql('issue.fields.assignee.displayName')} AS assignee,
-  {_clean_sql('issue.fields.summary')} AS summary,
-  {_wall_sql('issue.fields.created')} AS created_at,
-  {_wall_sql('issue.fields.updated')} AS updated_at
+  {clean_sql('issue.key')} AS issue_key,
+  {clean_sql('issue.fields.status.name')} AS status,
+  {clean_sql('issue.fields.assignee.displayName')} AS assignee,
+  {clean_sql('issue.fields.summary')} AS summary,
+  {wall_sql('issue.fields.created')} AS created_at,
+  {wall_sql('issue.fields.updated')} AS updated_at
 FROM i
 """
 
@@ -143,14 +143,14 @@ h AS (SELECT server_id, project, issue.key AS k, unnest(issue.changelog.historie
 t AS (SELECT server_id, project, k, hist, unnest(hist.items) AS it FROM h)
 SELECT server_id, project,
   CASE WHEN regexp_full_match(hist.id, '[+-]?[0-9]+') THEN TRY_CAST(hist.id AS BIGINT) END AS change_id,
-  {_clean_sql('hist.author.name')} AS author,
-  {_clean_sql('k')} AS issue_key,
-  {_wall_sql('hist.created')} AS changed_at,
-  {_clean_sql('upper(it.field)')} AS field,
-  substr({_clean_sql('it.fromString')}, 1, 500) AS from_id,
-  substr({_clean_sql('it.fromString')}, 1, 500) AS from_text,
-  substr({_clean_sql('it."to"')}, 1, 500) AS to_id,
-  substr({_clean_sql('it.toString')}, 1, 500) AS to_text
+  {clean_sql('hist.author.name')} AS author,
+  {clean_sql('k')} AS issue_key,
+  {wall_sql('hist.created')} AS changed_at,
+  {clean_sql('upper(it.field)')} AS field,
+  substr({clean_sql('it.fromString')}, 1, 500) AS from_id,
+  substr({clean_sql('it.fromString')}, 1, 500) AS from_text,
+  substr({clean_sql('it."to"')}, 1, 500) AS to_id,
+  substr({clean_sql('it.toString')}, 1, 500) AS to_text
 FROM t
 """
 
@@ -158,8 +158,8 @@ FLATTEN_ISSUES_LOSSLESS_SQL = f"""
 WITH i AS (SELECT server_id, project, unnest(issues) AS issue FROM issue_pages)
 SELECT server_id, project, issue.key AS issue_key, issue.fields.status.name AS status,
   issue.fields.assignee.displayName AS assignee, issue.fields.summary AS summary,
-  {_wall_sql('issue.fields.created')} AS created_at,
-  {_wall_sql('issue.fields.updated')} AS updated_at
+  {wall_sql('issue.fields.created')} AS created_at,
+  {wall_sql('issue.fields.updated')} AS updated_at
 FROM i
 """
 
@@ -169,7 +169,7 @@ h AS (SELECT server_id, project, issue.key AS k, unnest(issue.changelog.historie
 t AS (SELECT server_id, project, k, hist, unnest(hist.items) AS it FROM h)
 SELECT server_id, project,
   CASE WHEN regexp_full_match(hist.id, '[+-]?[0-9]+') THEN TRY_CAST(hist.id AS BIGINT) END AS change_id,
-  hist.author.name AS author, k AS issue_key, {_wall_sql('hist.created')} AS changed_at,
+  hist.author.name AS author, k AS issue_key, {wall_sql('hist.created')} AS changed_at,
   upper(it.field) AS field, it."from" AS from_id, it.fromString AS from_text,
   it."to" AS to_id, it.toString AS to_text
 FROM t

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmetrics.operators.fetches import (
+    CURRENT_FETCH_SQL,
     PROJECT,
     current_fetches,
     current_pages,
@@ -21,11 +22,14 @@ from flowmetrics.operators.fetches import (
 )
 from flowmetrics.operators.flatten import (
     TAGS,
+    clean_sql,
+    wall_sql,
     change_values,
     explode_changes,
     issue_values,
 )
 from flowmetrics.operators.joins import broadcast_if_small
+from flowmetrics.operators.metrics import COMPUTE_METRIC_STORE_SQL
 from flowmetrics.operators.quality import change_row_reasons, issue_row_reasons
 from flowmetrics.schemas import CHANGES, ISSUES
 from flowmetrics.sources.registry import project_worklist
@@ -103,3 +107,106 @@ def load_change_log(stored: DataFrame, landing: Landing) -> DataFrame:
     """The new change table as rows (no write)."""
     return replace_loaded_projects(
         stored, landing.current, valid_change_rows(landed_change_rows(landing.copies)))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# The same results stated over the raw tables: current fetch by max
+# fetched_at, latest copy by a window, replacement by NOT EXISTS.
+
+
+_COPIES_SQL = f"""
+c AS ({CURRENT_FETCH_SQL}),
+e AS (SELECT g.server_id, g.project, g.startAt, unnest(g.issues) AS i,
+             unnest(range(len(g.issues))) AS pos
+      FROM issue_pages g JOIN c USING (server_id, project, fetched_at)),
+w AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY server_id, project, i.key
+               ORDER BY {wall_sql('i.fields.updated')} DESC NULLS LAST, startAt DESC,
+                        pos DESC) AS rn FROM e) WHERE rn = 1)
+"""
+
+_LANDED_ISSUES_SQL = f"""
+SELECT server_id, project, {clean_sql('i.key')} AS issue_key,
+  {clean_sql('i.fields.status.name')} AS status,
+  {clean_sql('i.fields.assignee.displayName')} AS assignee,
+  {clean_sql('i.fields.summary')} AS summary,
+  {wall_sql('i.fields.created')} AS created_at, {wall_sql('i.fields.updated')} AS updated_at
+FROM w
+"""
+
+_LANDED_CHANGES_SQL = f"""
+SELECT server_id, project, k, hidx, hist, unnest(hist.items) AS it,
+       unnest(range(1, len(hist.items) + 1)) AS iidx
+FROM (SELECT server_id, project, i.key AS k, unnest(i.changelog.histories) AS hist,
+             unnest(range(1, len(i.changelog.histories) + 1)) AS hidx FROM w)
+"""
+
+_CHANGE_VALUES_SQL = f"""
+  CASE WHEN regexp_full_match(hist.id, '[+-]?[0-9]+') THEN TRY_CAST(hist.id AS BIGINT) END
+    AS change_id,
+  {clean_sql('hist.author.name')} AS author, {clean_sql('k')} AS issue_key,
+  {wall_sql('hist.created')} AS changed_at, {clean_sql('upper(it.field)')} AS field,
+  substr({clean_sql('it.fromString')}, 1, 500) AS from_id,
+  substr({clean_sql('it.fromString')}, 1, 500) AS from_text,
+  substr({clean_sql('it."to"')}, 1, 500) AS to_id,
+  substr({clean_sql('it.toString')}, 1, 500) AS to_text
+"""
+
+LOAD_ISSUE_SNAPSHOT_SQL = f"""
+WITH {_COPIES_SQL}, f AS ({_LANDED_ISSUES_SQL})
+SELECT * FROM issue_rows r
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.server_id = r.server_id AND c.project = r.project)
+UNION ALL
+SELECT * FROM f
+WHERE created_at IS NOT NULL AND updated_at IS NOT NULL AND length(issue_key) <= 50
+  AND length(status) <= 50 AND length(assignee) <= 50 AND length(summary) <= 500
+"""
+
+LOAD_CHANGE_LOG_SQL = f"""
+WITH {_COPIES_SQL}, x AS ({_LANDED_CHANGES_SQL}),
+f AS (SELECT server_id, project, {_CHANGE_VALUES_SQL},
+             hist.author IS NULL OR hist.author.name IS NULL AS no_author FROM x)
+SELECT * FROM change_rows r
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.server_id = r.server_id AND c.project = r.project)
+UNION ALL
+SELECT server_id, project, change_id, author, issue_key, changed_at, field, from_id, from_text,
+       to_id, to_text FROM f
+WHERE changed_at IS NOT NULL AND NOT no_author AND change_id IS NOT NULL
+  AND length(issue_key) <= 50 AND length(author) <= 50 AND length(field) <= 50
+"""
+
+QUARANTINE_PAGE_ROWS_SQL = f"""
+WITH {_COPIES_SQL}, x AS ({_LANDED_CHANGES_SQL}),
+fi AS ({_LANDED_ISSUES_SQL}),
+fc AS (SELECT server_id, project, hidx, iidx, {_CHANGE_VALUES_SQL},
+              hist.author IS NULL OR hist.author.name IS NULL AS no_author FROM x),
+r AS (
+  SELECT 'issue' AS kind, server_id, project, issue_key, NULL::INTEGER AS history_index,
+         NULL::INTEGER AS item_index,
+         list_sort(list_filter([
+           CASE WHEN created_at IS NULL OR updated_at IS NULL THEN 'bad_time' END,
+           CASE WHEN length(issue_key) > 50 OR length(status) > 50 OR length(assignee) > 50
+                  OR length(summary) > 500 THEN 'too_long' END], lambda v: v IS NOT NULL))
+           AS reasons
+  FROM fi
+  UNION ALL
+  SELECT 'change', server_id, project, issue_key, CAST(hidx AS INTEGER), CAST(iidx AS INTEGER),
+         list_sort(list_filter([
+           CASE WHEN changed_at IS NULL THEN 'bad_time' END,
+           CASE WHEN no_author THEN 'null_author' END,
+           CASE WHEN change_id IS NULL THEN 'bad_change_id' END,
+           CASE WHEN length(issue_key) > 50 OR length(author) > 50 OR length(field) > 50
+                THEN 'too_long' END], lambda v: v IS NOT NULL))
+  FROM fc)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+
+def _refresh_all_sql() -> str:
+    body = (COMPUTE_METRIC_STORE_SQL.replace("FROM issue_rows", "FROM new_issue_rows")
+            .replace("FROM change_rows", "FROM new_change_rows"))
+    return (f"WITH new_issue_rows AS ({LOAD_ISSUE_SNAPSHOT_SQL}),\n"
+            f"new_change_rows AS ({LOAD_CHANGE_LOG_SQL})\n{body}")
+
+
+REFRESH_ALL_SQL = _refresh_all_sql()

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowmetrics.operators.fetches import current_fetches, current_pages, latest_copies
+from flowmetrics.operators.flatten import TAGS
 from flowmetrics.operators.metrics import all_metrics
 from flowmetrics.plans.landing import (
-    land,
     landed_change_rows,
     landed_issue_rows,
     quarantine,
@@ -22,22 +23,26 @@ from flowmetrics.plans.landing import (
     valid_issue_rows,
 )
 from flowmetrics.plans.store import TrackerStore
+from flowmetrics.sources.registry import project_worklist
 
 
 def land_once(spark: SparkSession, servers: DataFrame, projects: DataFrame,
               pages: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the current fetches' issue copies and the loaded project list
+    """Write the loaded project list and the current fetches' issue copies
     to ``work_dir`` and read them back.
 
     Issues, changes and rejects all derive from these copies; writing them
     once cuts the lineage, so the page scan and the de-duplication window
-    run once and every later step sees the same rows.
+    run once and every later step sees the same rows.  The project list is
+    written first, so the size check and broadcast that select the current
+    pages read a small file instead of recomputing it.
     """
-    landing = land(servers, projects, pages)
-    landing.copies.write.mode("overwrite").parquet(f"{work_dir}/copies")
-    landing.current.write.mode("overwrite").parquet(f"{work_dir}/loaded")
-    return (spark.read.parquet(f"{work_dir}/copies"),
-            spark.read.parquet(f"{work_dir}/loaded"))
+    worklist = project_worklist(servers, projects)
+    current_fetches(pages, worklist).write.mode("overwrite").parquet(f"{work_dir}/loaded")
+    loaded = spark.read.parquet(f"{work_dir}/loaded")
+    copies = latest_copies(current_pages(pages, loaded)).select(*TAGS, "issue")
+    copies.write.mode("overwrite").parquet(f"{work_dir}/copies")
+    return spark.read.parquet(f"{work_dir}/copies"), loaded
 
 
 def refresh(spark: SparkSession, servers: DataFrame, projects: DataFrame,

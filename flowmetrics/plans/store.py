@@ -12,6 +12,8 @@ same tables.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +108,9 @@ class TrackerStore:
             which = cond if which is None else which | cond
         files = (self.spark.read.schema(schema).parquet(self.path(name))
                  .where(which).select(F.input_file_name().alias("f")).distinct().collect())
-        folders = sorted({row.f.rsplit("/", 1)[0] for row in files})
+        # input_file_name() gives an encoded URI; decoding it once yields
+        # the partition folder as Spark named it on the file system.
+        folders = sorted({unquote(row.f.rsplit("/", 1)[0]) for row in files})
         empty = self.spark.createDataFrame([], _data_schema(schema))
         for folder in folders:
             empty.write.mode("overwrite").parquet(folder)
