@@ -8,6 +8,8 @@ wrapper calls; the operators they compose live in ``flowmetrics.operators``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowmetrics import DEFAULT_AS_OF
@@ -390,3 +392,31 @@ def current_metric_run(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_counts_per_customer(spark: SparkSession, root: str) -> DataFrame:
     return rp.metric_counts_per_customer(_ms(spark, root))
+
+
+# ----------------------------------------------------------------- streaming
+
+def _stream_table(spark: SparkSession, root: str, table: str, seed: str) -> DataFrame:
+    from flowmetrics.streaming.pages import PageStreamLoader, run_to_end
+
+    work = new_run_dir(spark, f"stream-{table}")
+    store = TrackerStore(spark, f"{work}/store")
+    store.create(**{table: _t(spark, root, seed)}, tables=(table,))
+    loader = PageStreamLoader(spark, _worklist(spark, root), store, work, tables=(table,))
+    pages = f"{root.rstrip('/')}/issue_pages.parquet"
+    if os.path.isfile(pages):
+        # A single landed file: stream its folder, admitting only that file.
+        run_to_end(loader, os.path.dirname(pages), file_name_glob=os.path.basename(pages))
+    else:
+        run_to_end(loader, pages)
+    return store.read(table)
+
+
+def stream_issue_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The issue table after streaming every landed page into it."""
+    return _stream_table(spark, root, "issues", "issue_rows")
+
+
+def stream_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """The change table after streaming every landed page into it."""
+    return _stream_table(spark, root, "changes", "change_rows")

@@ -40,6 +40,17 @@ def _data_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name not in PROJECT])
 
 
+def _by_partition(rows: DataFrame) -> DataFrame:
+    """Group rows by table partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a project holding a
+    large share of the rows across several tasks and merge small projects,
+    so each partition gets a few well-sized files instead of one file per
+    project per input task.
+    """
+    return rows.hint("rebalance", *PROJECT)
+
+
 class TrackerStore:
     """Stored issue, change, metric and reject tables below ``root``."""
 
@@ -66,10 +77,12 @@ class TrackerStore:
         return df.select(*schema.fieldNames())
 
     def _write_new(self, name: str, rows: DataFrame) -> None:
-        writer = rows.select(*self.schema(name).fieldNames()).write.mode("errorifexists")
+        rows = rows.select(*self.schema(name).fieldNames())
         if name in PARTITIONED:
-            writer = writer.partitionBy(*PROJECT)
-        writer.parquet(self.path(name))
+            _by_partition(rows).write.mode("errorifexists").partitionBy(*PROJECT).parquet(
+                self.path(name))
+        else:
+            rows.write.mode("errorifexists").parquet(self.path(name))
 
     def create(self, issues: DataFrame | None = None, changes: DataFrame | None = None,
                tables: tuple[str, ...] = ("issues", "changes", "metrics", "rejects")) -> None:
@@ -91,7 +104,7 @@ class TrackerStore:
         projects are not touched.
         """
         schema = self.schema(name)
-        (fresh.select(*schema.fieldNames()).write.mode("overwrite")
+        (_by_partition(fresh.select(*schema.fieldNames())).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PROJECT).parquet(self.path(name)))
         emptied = loaded.select(*PROJECT).join(
