@@ -178,3 +178,11 @@ FROM (SELECT customer, lower(rtrim(customer)) AS ck,
 WHERE metric IS NOT NULL
 GROUP BY ck, metric
 """
+
+SUMMARY_REPORT_SQL = f"""
+SELECT CAST({_SECTION_CASE} AS INTEGER) AS section,
+       CASE lower(rtrim(metric)) {' '.join(f"WHEN '{name.lower()}' THEN '{text}'" for _, name, text in SECTIONS)} END AS caption,
+       customer, key1 AS assignee, key2 AS issue, value1, value2, computed_at,
+       TIMESTAMP '2024-07-01 12:00:00' AS report_time
+FROM metric_store WHERE {_SECTION_CASE} IS NOT NULL
+"""

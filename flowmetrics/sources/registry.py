@@ -66,3 +66,27 @@ def customer_spellings(servers: DataFrame) -> DataFrame:
         )
         .where(F.size("spellings") > 1)
     )
+
+
+ACTIVE_SERVERS_SQL = """
+SELECT * FROM tracker_servers WHERE lower(rtrim(server_status)) = 'active'
+"""
+
+INVALID_SERVERS_SQL = """
+SELECT server_id, reasons FROM (
+  SELECT server_id, list_sort(list_filter([
+    CASE WHEN customer IS NULL OR trim(customer, ' \t\n\r') = '' THEN 'no_customer' END,
+    CASE WHEN url IS NULL OR trim(url, ' \t\n\r') = '' THEN 'no_url' END,
+    CASE WHEN username IS NULL OR trim(username, ' \t\n\r') = '' THEN 'no_username' END,
+    CASE WHEN token_env IS NULL OR trim(token_env, ' \t\n\r') = '' THEN 'no_token_env' END],
+    lambda v: v IS NOT NULL)) AS reasons
+  FROM tracker_servers WHERE lower(rtrim(server_status)) = 'active')
+WHERE len(reasons) > 0
+"""
+
+CUSTOMER_SPELLINGS_SQL = """
+SELECT lower(rtrim(customer)) AS customer_key, list_sort(list_distinct(list(customer))) AS spellings,
+       count(*) AS servers
+FROM tracker_servers WHERE customer IS NOT NULL
+GROUP BY lower(rtrim(customer)) HAVING count(DISTINCT customer) > 1
+"""

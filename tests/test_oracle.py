@@ -15,10 +15,17 @@ from flowmetrics.operators import reports as rp
 from flowmetrics.plans import jobs
 from flowmetrics.plans import landing as ld
 from flowmetrics.schemas import TABLES
+from flowmetrics.sources import registry
 
 from .helpers import rows_of
 
 CASES = {
+    "active_servers": (jobs.active_servers, registry.ACTIVE_SERVERS_SQL),
+    "invalid_servers": (jobs.invalid_servers, registry.INVALID_SERVERS_SQL),
+    "customer_spellings": (jobs.customer_spellings, registry.CUSTOMER_SPELLINGS_SQL),
+    "build_summary_report": (jobs.build_summary_report, rp.SUMMARY_REPORT_SQL),
+    "stream_issue_snapshot": (jobs.stream_issue_snapshot, ld.LOAD_ISSUE_SNAPSHOT_SQL),
+    "stream_change_log": (jobs.stream_change_log, ld.LOAD_CHANGE_LOG_SQL),
     "project_worklist": (jobs.project_worklist, fe.PROJECT_WORKLIST_SQL),
     "wip_counts": (jobs.wip_counts, m.WIP_COUNTS_SQL),
     "wip_leaders": (jobs.wip_leaders, m.WIP_LEADERS_SQL),
