@@ -233,6 +233,26 @@ def lead_time_quantiles(issues: DataFrame, changes: DataFrame, servers: DataFram
     )
 
 
+def lead_time_by_week(issues: DataFrame, changes: DataFrame, servers: DataFrame, as_of,
+                      days_back: int = 30) -> DataFrame:
+    """Per customer group and week of completion (weeks start on Monday):
+    completed issues with a known lead time and their mean lead days, to
+    show whether lead time is improving."""
+    return (
+        _known_lead_times(issues, changes, servers, as_of, days_back)
+        .withColumn("done_day", F.to_date("done_at"))
+        # Monday of the completion week; date arithmetic keeps the session
+        # time zone out of it.
+        .withColumn("week_start", F.date_sub(
+            F.col("done_day"), (F.dayofweek("done_day") + F.lit(5)) % F.lit(7)))
+        .groupBy("customer_key", "week_start")
+        .agg(F.min("customer").alias("customer"),
+             F.count(F.lit(1)).alias("lead_issues"),
+             F.avg("lead_days").alias("avg_lead_days"))
+        .select("customer", "week_start", "lead_issues", "avg_lead_days")
+    )
+
+
 # ------------------------------------------------------------- metric store
 
 def to_metric_rows(df: DataFrame, metric: str, key2: Column | None, value1: Column,
@@ -415,6 +435,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY lower(rtrim(customer))
 WHERE rn <= 3
 """
 
+LEAD_TIME_BY_WEEK_SQL = f"""
+SELECT min(customer) AS customer, CAST(date_trunc('week', done_at) AS DATE) AS week_start,
+       count(*) AS lead_issues, avg(lead_days)::DOUBLE AS avg_lead_days
+FROM ({LEAD_TIMES_SQL}) WHERE lead_days IS NOT NULL
+GROUP BY lower(rtrim(customer)), CAST(date_trunc('week', done_at) AS DATE)
+"""
+
 _METRIC_TIME = "strftime({c}, '%Y-%m-%d %H:%M:%S') || '.0000000'"
 
 COMPUTE_METRIC_STORE_SQL = f"""

@@ -135,6 +135,11 @@ def lead_time_quantiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return m.lead_time_quantiles(*_issues_changes_servers(spark, root), as_of)
 
 
+def lead_time_by_week(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Weekly lead-time trend per customer."""
+    return m.lead_time_by_week(*_issues_changes_servers(spark, root), as_of)
+
+
 def compute_metric_store(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """All five metrics in the store's long form (not written)."""
     return m.all_metrics(*_issues_changes_servers(spark, root), as_of)

@@ -41,6 +41,7 @@ CASES = {
     "avg_lead_time_per_customer": (jobs.avg_lead_time_per_customer,
                                    m.AVG_LEAD_TIME_PER_CUSTOMER_SQL),
     "top_lead_times": (jobs.top_lead_times, m.TOP_LEAD_TIMES_SQL),
+    "lead_time_by_week": (jobs.lead_time_by_week, m.LEAD_TIME_BY_WEEK_SQL),
     "compute_metric_store": (jobs.compute_metric_store_written, m.COMPUTE_METRIC_STORE_SQL),
     "issue_milestones": (jobs.issue_milestones, ch.ISSUE_MILESTONES_SQL),
     "sprint_entries": (jobs.sprint_entries, ch.SPRINT_ENTRIES_SQL),
