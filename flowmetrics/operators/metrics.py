@@ -297,7 +297,7 @@ def all_metrics(issues: DataFrame, changes: DataFrame, servers: DataFrame, as_of
     return reduce(DataFrame.unionByName, parts)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- check SQL (DuckDB)
 # Written independently of the DataFrame code: correlated subqueries where
 # the DataFrame code joins.  Parameters are the defaults with
 # as_of = 2024-07-01 12:00:00.

@@ -109,7 +109,7 @@ def load_change_log(stored: DataFrame, landing: Landing) -> DataFrame:
         stored, landing.current, valid_change_rows(landed_change_rows(landing.copies)))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- check SQL (DuckDB)
 # The same results stated over the raw tables: current fetch by max
 # fetched_at, latest copy by a window, replacement by NOT EXISTS.
 

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement must return exactly the rows
+"""Every job with a check SQL statement must return exactly the rows
 DuckDB computes from the same Parquet tables."""
 
 import os
@@ -101,7 +101,7 @@ def table_set(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, table_set, name):
+def test_job_matches_check_sql(spark, table_set, name):
     root, con = table_set
     job, sql = CASES[name]
     got = rows_of(job(spark, root).collect())
