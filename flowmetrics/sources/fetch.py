@@ -1,12 +1,12 @@
 """Fetch issue pages with changelogs from the live trackers.
 
-The worklist is spread over tasks by project; each task pages through its
-projects' search results (``startAt`` += ``maxResults`` until ``total``),
-so the calls run on the executors in parallel and nothing passes through
-the Spark driver.  Each page becomes one row tagged with the configured
-server and project and one ``fetched_at`` per project fetch; the JSON body
-is decoded by Spark with the declared schema.  A project whose fetch fails
-yields no rows, so loading leaves its stored rows untouched.
+Calls run on the executors in parallel and nothing passes through the Spark
+driver: first one call per worklist project (its first page reports the
+total), then one call per remaining page offset, spread over all tasks.
+Every page becomes one row tagged with the configured server and project
+and with one ``fetched_at`` per fetch; the JSON body is decoded by Spark
+with the declared schema.  A project with a failed call yields no rows, so
+loading leaves its stored rows untouched.
 
 The HTTP call is a small, replaceable ``transport`` so that tests and other
 deployments can supply their own.
@@ -34,7 +34,8 @@ from flowmetrics.sources.registry import active_servers
 Transport = Callable[[dict, str, int, int], str]
 
 RAW_PAGE_DDL = ("server_id long, project string, fetched_at string, startAt int, "
-                "maxResults int, total int, body string")
+                "maxResults int, total int, ok boolean, body string")
+SERVER_COLUMNS = ["server_id", "project", "url", "username", "token_env"]
 
 
 def http_transport(server: dict, project: str, start_at: int, max_results: int) -> str:
@@ -52,49 +53,64 @@ def http_transport(server: dict, project: str, start_at: int, max_results: int)
         return response.read().decode("utf-8")
 
 
-def _page_fetcher(transport: Transport, page_size: int):
+def _page_caller(transport: Transport, page_size: int):
+    """Fetch one page per input row; a failed call gives a row with ok=False."""
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for server in batch.to_dict("records"):
-                project = server["project"]
-                fetched_at = _dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
-                rows, start, total = [], 0, None
+            rows = []
+            for task in batch.to_dict("records"):
+                start = int(task["startAt"])
                 try:
-                    while total is None or start < total:
-                        body = transport(server, project, start, page_size)
-                        page = json.loads(body)
-                        total = int(page.get("total") or 0)
-                        size = len(page.get("issues") or [])
-                        rows.append((server["server_id"], project, fetched_at,
-                                     int(page.get("startAt") or start),
-                                     int(page.get("maxResults") or page_size), total, body))
-                        if size == 0:
-                            break
-                        start += size
+                    body = transport(task, task["project"], start, page_size)
+                    page = json.loads(body)
+                    rows.append((task["server_id"], task["project"], task["fetched_at"],
+                                 int(page.get("startAt") or start),
+                                 int(page.get("maxResults") or page_size),
+                                 int(page.get("total") or 0), True, body))
                 except (OSError, ValueError):
-                    continue
-                yield pd.DataFrame(rows, columns=["server_id", "project", "fetched_at",
-                                                  "startAt", "maxResults", "total", "body"])
+                    rows.append((task["server_id"], task["project"], task["fetched_at"],
+                                 start, page_size, None, False, None))
+            yield pd.DataFrame(rows, columns=["server_id", "project", "fetched_at", "startAt",
+                                              "maxResults", "total", "ok", "body"])
     return fetch
 
 
-def fetch_issue_pages(servers: DataFrame, worklist: DataFrame,
+def fetch_issue_pages(servers: DataFrame, worklist: DataFrame, landing_dir: str,
                       transport: Transport = http_transport, page_size: int = 50,
                       tasks: int | None = None) -> DataFrame:
-    """Fetch every worklist project page by page; rows in the landed-page schema."""
+    """Fetch every worklist project page by page, land the pages under
+    ``landing_dir`` and return them in the landed-page schema.
+
+    Two landed phases keep every call single and parallel: the first page
+    of each project (which reports the total), then every remaining page
+    offset as its own task row, so a project holding most of the issues is
+    fetched by many tasks at once.  Each phase is written before it is used,
+    so lazy evaluation never repeats a call.  A project with any failed page
+    is left out, so loading keeps its stored rows.
+    """
+    spark = worklist.sparkSession
+    tasks = tasks or spark.sparkContext.defaultParallelism
     active = active_servers(servers).select("server_id", "url", "username", "token_env")
-    work = worklist.join(broadcast_if_small(active), "server_id")
-    tasks = tasks or work.sparkSession.sparkContext.defaultParallelism
-    raw = (work.repartition(tasks, "server_id", "project")
-           .mapInPandas(_page_fetcher(transport, page_size), RAW_PAGE_DDL))
-    parsed = raw.withColumn("page", F.from_json("body", SEARCH_RESPONSE))
+    fetched_at = _dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
+    work = (worklist.select("server_id", "project").distinct()
+            .join(broadcast_if_small(active), "server_id")
+            .withColumn("fetched_at", F.lit(fetched_at))
+            .withColumn("startAt", F.lit(0)))
+    call = _page_caller(transport, page_size)
+    (work.repartition(tasks, "server_id", "project").mapInPandas(call, RAW_PAGE_DDL)
+     .write.mode("overwrite").parquet(f"{landing_dir}/first"))
+    first = spark.read.parquet(f"{landing_dir}/first")
+    offsets = (first.where(F.col("ok") & (F.col("total") > F.col("maxResults")))
+               .join(broadcast_if_small(active), "server_id")
+               .select(*SERVER_COLUMNS, "fetched_at", F.explode(F.sequence(
+                   F.col("maxResults"), F.col("total") - 1, F.col("maxResults"))).alias("startAt")))
+    (offsets.repartition(tasks).mapInPandas(call, RAW_PAGE_DDL)
+     .write.mode("overwrite").parquet(f"{landing_dir}/rest"))
+    raw = first.unionByName(spark.read.parquet(f"{landing_dir}/rest"))
+    failed = raw.where(~F.col("ok")).select("server_id", "project").distinct()
+    parsed = (raw.join(failed, ["server_id", "project"], "left_anti")
+              .withColumn("page", F.from_json("body", SEARCH_RESPONSE)))
     return parsed.select(
         "server_id", "project", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
         "startAt", "maxResults", "total", F.col("page.issues").alias("issues"),
     ).select(*PAGES.fieldNames())
-
-
-def land_issue_pages(pages: DataFrame, path: str) -> None:
-    """Append fetched pages to the landing folder once (the fetch is not
-    repeated by later reads), partitioned by server."""
-    pages.write.mode("append").partitionBy("server_id").parquet(path)

@@ -24,7 +24,7 @@ def fake_tracker(issues_per_project):
 
     def transport(server, project, start_at, max_results):
         calls.append((server["server_id"], project, start_at))
-        if project == "DOWN":
+        if project == "DOWN" or (project == "FLAKY" and start_at > 0):
             raise OSError("tracker unreachable")
         keys = issues_per_project.get(project, [])
         chunk = keys[start_at:start_at + max_results]
@@ -33,14 +33,16 @@ def fake_tracker(issues_per_project):
     return transport, calls
 
 
-def test_fetch_pages_until_total(spark):
+def test_fetch_pages_until_total(spark, tmp_path):
     servers = spark.createDataFrame([
         (1, "Acme", "ACTIVE", "https://t1.example", "bot", "T1"),
         (2, "Acme", "INACTIVE", "https://t2.example", "bot", "T2")], SERVERS)
-    worklist = spark.createDataFrame([(1, "AP"), (1, "EMPTY"), (1, "DOWN"), (2, "OL")],
-                                     PROJECTS)
-    transport, _ = fake_tracker({"AP": [f"AP-{i}" for i in range(7)], "EMPTY": []})
-    pages = fetch_issue_pages(servers, worklist, transport, page_size=3, tasks=2)
+    worklist = spark.createDataFrame(
+        [(1, "AP"), (1, "AP"), (1, "EMPTY"), (1, "DOWN"), (1, "FLAKY"), (2, "OL")], PROJECTS)
+    transport, _ = fake_tracker({"AP": [f"AP-{i}" for i in range(7)], "EMPTY": [],
+                                 "FLAKY": [f"FL-{i}" for i in range(5)]})
+    pages = fetch_issue_pages(servers, worklist, str(tmp_path / "landing"), transport,
+                              page_size=3, tasks=2)
     rows = pages.collect()
     assert sorted((r.project, r.startAt, r.total, len(r.issues)) for r in rows) == [
         ("AP", 0, 7, 3), ("AP", 3, 7, 3), ("AP", 6, 7, 1), ("EMPTY", 0, 0, 0)]
