@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Batch jobs need no web UI; pass {"spark.ui.enabled": "true"} to get one.
+    "spark.ui.enabled": "false",
 }
 
 
