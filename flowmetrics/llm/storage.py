@@ -16,3 +16,12 @@ def land(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drop_rejected(docs: DataFrame, rejected: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` without the documents whose id is in ``rejected``, a table of one column.
+
+    Rows that share an id stand or fall together, and so do rows without one.
+    """
+    ids = land(rejected.toDF("rejected_id").distinct(), "rejected")
+    return docs.join(ids, docs[id_col].eqNullSafe(ids["rejected_id"]), "left_anti")
