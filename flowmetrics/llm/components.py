@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from flowmetrics.llm.storage import land
 
 
+def _content(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges, and different for others but by a very rare chance."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")), F.bit_xor(F.xxhash64("b", "a"))).first())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows (node, component) for all nodes of ``edges`` (a, b).
 
@@ -30,9 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(low, "a").select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         following = land(small.select("e.a", "e.b").where("a <> b").distinct(), "edges")
-        changed = following.exceptAll(current).limit(1).count() or current.exceptAll(following).limit(1).count()
-        current = following
-        if not changed:
+        current, before = following, current
+        if _content(current) == _content(before):
             break
     roots = current.select(F.col("b").alias("node")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

@@ -4,8 +4,8 @@ Two sets with a Jaccard similarity of at least t differ in at most
 (1 - t) / (1 + t) * (|A| + |B|) elements.  Each set is therefore cut into a
 few more buckets than that, by hash, and every bucket is reduced to the XOR of
 its elements' hashes.  The number of unequal words of two such sketches is a
-lower bound of the symmetric difference, so two similar sets share at least
-two of them.  Documents that share a word of the sketch are candidates, and
+lower bound of the symmetric difference, so two similar sets share some of
+them.  Documents that share a word of the sketch are candidates, and
 the candidates' whole sets are compared.
 """
 
@@ -42,9 +42,10 @@ class SketchBands:
     def __init__(self, part: int, whole: int) -> None:
         self.part, self.whole, self.tops = part, whole, [1]
 
-    def differences(self, top: int) -> int:
-        """The most elements in which two similar sets of up to ``top`` elements differ."""
-        return 2 * top * (self.whole - self.part) // (self.whole + self.part)
+    def differences(self, size: int, top: int) -> int:
+        """The most elements in which a set differs from a similar one of up to ``top`` elements."""
+        other = min(size * self.whole // self.part, top)
+        return (size + other) * (self.whole - self.part) // (self.whole + self.part)
 
     def band(self, size: int) -> int:
         while self.tops[-1] < size:
@@ -55,11 +56,14 @@ class SketchBands:
         out = [np.empty(0, np.uint64)]
         if len(elements):
             for band in range(self.band(len(elements)), self.band(len(elements) * self.whole // self.part) + 1):
-                if most := self.differences(self.tops[band]):
-                    out += self._banded(elements, band, most + 2)
+                top = self.tops[band]
+                if most := self.differences(top, top):  # else similar sets of this size are equal
+                    buckets = most + 2 + most // 16
+                    out += self._banded(elements, band, buckets, buckets - self.differences(len(elements), top))
         return np.concatenate(out)
 
-    def _banded(self, elements: np.ndarray, band: int, buckets: int) -> Iterator[np.ndarray]:
+    def _banded(self, elements: np.ndarray, band: int, buckets: int, agreeing: int) -> Iterator[np.ndarray]:
+        """Words of one band.  Similar sets agree in at least ``agreeing`` buckets."""
         edges = (np.arange(buckets, dtype=np.float64) * (2.0 ** 64 / buckets)).astype(np.uint64)
         for turn in range(REHASHES):
             base = np.uint64((band * REHASHES + turn) << 32)
@@ -68,9 +72,9 @@ class SketchBands:
             full = np.diff(starts, append=len(dealt)) > 0
             parity = np.bitwise_xor.reduceat(dealt, starts[full])
             yield scramble(parity ^ scramble(base + np.flatnonzero(full).astype(np.uint64)))
-            # Similar sets agree in two buckets at least.  Only if both can be
-            # empty may they share no word; then deal the elements anew.
-            if buckets - full.sum() < 2:
+            # Only if all agreeing buckets can be empty may similar sets share
+            # no word.  That happens to small sets; their elements are dealt anew.
+            if buckets - full.sum() < agreeing:
                 return
         yield scramble(scramble(base + np.flatnonzero(~full).astype(np.uint64)))
 
@@ -174,8 +178,8 @@ def _links(source: DataFrame, shared: DataFrame, width: int, part: int, whole: i
 
     In each round every word picks pivots among its documents, and all its
     other documents are compared with them.  A word is done when its documents
-    are connected or have all been pivots.  The number of pivots doubles each
-    round, so large groups that are not connected end as well.
+    are connected or have all been pivots.  The number of pivots grows eightfold
+    each round, so large groups that are not connected end as well.
     """
     spark = source.sparkSession
     members = land(shared.join(shared.groupBy("word").agg(F.min("id").alias("low"), F.max("id").alias("high"))
@@ -184,8 +188,8 @@ def _links(source: DataFrame, shared: DataFrame, width: int, part: int, whole: i
     wanted = land(members.select("id").distinct(), "candidates")
     sets = land(source.join(wanted, "id", "left_semi").dropDuplicates(["id"])
                 .mapInArrow(_whole_sets(width), "id bigint, elements array<bigint>"), "whole-sets")
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    tried, pivots = links, 1
+    links = tried = spark.createDataFrame([], "a bigint, b bigint")
+    groups, pivots = spark.createDataFrame([], "id bigint, component bigint"), 1
     while not members.isEmpty():
         order = F.row_number().over(Window.partitionBy("word").orderBy("id"))
         chosen = land(members.withColumn("rank", order).where(F.col("rank") <= pivots).drop("rank"), "pivots")
@@ -193,16 +197,18 @@ def _links(source: DataFrame, shared: DataFrame, width: int, part: int, whole: i
                      .where("id > b AND component <> other").select(F.col("id").alias("a"), "b").distinct()
                      .join(tried, ["a", "b"], "left_anti"), "pairs")
         both = F.size(F.array_intersect("x", "y"))
-        linked = (pairs.join(sets.select(F.col("id").alias("a"), F.col("elements").alias("x")), "a")
-                  .join(sets.select(F.col("id").alias("b"), F.col("elements").alias("y")), "b")
-                  .where(whole * both >= part * (F.size("x") + F.size("y") - both)).select("a", "b"))
-        links, tried = land(links.union(linked), "links"), land(tried.union(pairs), "tried")
-        groups = connected_components(links).select(F.col("node").alias("id"), "component")
+        linked = land(pairs.join(sets.select(F.col("id").alias("a"), F.col("elements").alias("x")), "a")
+                      .join(sets.select(F.col("id").alias("b"), F.col("elements").alias("y")), "b")
+                      .where(whole * both >= part * (F.size("x") + F.size("y") - both)).select("a", "b"), "links")
+        tried = tried.union(pairs)
+        if not linked.isEmpty():
+            links = links.union(linked)
+            groups = land(connected_components(links).select(F.col("node").alias("id"), "component"), "groups")
         left = land(members.drop("component").join(chosen, ["word", "id"], "left_anti").join(groups, "id", "left")
                     .select("word", "id", F.coalesce("component", "id").alias("component")), "left")
         open_words = (left.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                       .where("low < high").select("word"))
-        members, pivots = land(left.join(open_words, "word"), "members"), pivots * 2
+        members, pivots = land(left.join(open_words, "word"), "members"), pivots * 8
     return links
 
 
