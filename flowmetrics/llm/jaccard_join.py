@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from flowmetrics.llm.components import connected_components
 from flowmetrics.llm.storage import land
-from flowmetrics.llm.words import WordHashes, scramble, texts, window_hashes
+from flowmetrics.llm.words import scramble, texts, window_hashes, word_hashes
 
 REHASHES = 16
 
@@ -81,7 +81,7 @@ class SketchBands:
 
 def _sketch(width: int, part: int, whole: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, bands = WordHashes(), SketchBands(part, whole)
+        hashes, bands = word_hashes(), SketchBands(part, whole)
         for batch in batches:
             sizes, marks, words, ends = [], [], [], [0]
             for text in texts(batch["text"]):
@@ -101,7 +101,7 @@ def _sketch(width: int, part: int, whole: int) -> Callable:
 
 def _whole_sets(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = word_hashes()
         for batch in batches:
             for i, text in enumerate(texts(batch["text"])):
                 found = shingles(hashes.of(text.lower().split()), width).view(np.int64)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.storage import land
-from flowmetrics.llm.words import WordHashes, texts, window_hashes
+from flowmetrics.llm.words import texts, window_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
@@ -57,7 +57,7 @@ def repeated_words(hashes: np.ndarray) -> int:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
+    hashes = word_hashes()
     for batch in batches:
         rows = []
         for text in texts(batch["text"]):

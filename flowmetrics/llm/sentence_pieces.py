@@ -16,6 +16,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from flowmetrics.llm.storage import land
 
 CHUNK = 65_536  # characters; longer texts are cut
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 # No piece goes on from a word into the space after it, or holds a line feed.
 WORD = re.compile(r"\n| *[^ \n]+| +")
 BORDER = re.compile(r"(?<=[^ ])(?= )|(?<=\n)|(?=\n)")
@@ -70,6 +71,12 @@ class Pieces(dict):
         return self.pairs[a, b]
 
 
+@lru_cache(maxsize=1)
+def load_pieces(model_file: str) -> Pieces:
+    """The pieces that a Python worker keeps from task to task."""
+    return Pieces(model_file)
+
+
 class Chunk:
     """The characters from ``left`` to ``right`` of a text, which also holds what a piece can reach on either side.
 
@@ -192,7 +199,7 @@ def _lists(parts: list[bytes]) -> pa.Array:
 
 def _encode_whole(model_file: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
+        pieces = load_pieces(model_file)
         for batch in batches:
             parts = [pieces.of(" " + text) if text else b"" for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["id"], _lists(parts)], ["id", "ids"])
@@ -206,7 +213,7 @@ def _chunks(batch: pa.RecordBatch, pieces: Pieces) -> Iterator[Chunk]:
 
 def _matrices(model_file: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
+        pieces = load_pieces(model_file)
         for batch in batches:
             cells = [[(a, b, w) for (a, b), w in chunk.matrix().items()] for chunk in _chunks(batch, pieces)]
             yield pa.RecordBatch.from_arrays(
@@ -225,7 +232,7 @@ def _states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encode_chunks(model_file: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
+        pieces = load_pieces(model_file)
         for batch in batches:
             edges = zip(batch["entry"].to_pylist(), batch["leave"].to_pylist())
             parts = [chunk.ids(a, b) for chunk, (a, b) in zip(_chunks(batch, pieces), edges)]

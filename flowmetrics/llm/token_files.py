@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
 
@@ -31,17 +32,19 @@ from flowmetrics.session import new_run_dir
 BLOCK_IDS = 1_000_000  # ids in a block; a longer document still lies in one block
 ROUNDS, PAIRS = 5, 1024  # passes over a block, and pairs replaced in each
 LEAST_COUNT = 16  # a pair must occur about this often to get a symbol
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 BLOCK_COLUMNS = ("part int, block int, doc_ids array<bigint>, ends array<bigint>, first_symbol bigint, "
                  "pairs binary, body binary, wide boolean")
+LOWER_CASE = re.compile(rb"[a-z]+")
 ENDS_IN_PUNCTUATION = re.compile(rb"(.*?)([!-/:-@\[-`{-~]+)", re.DOTALL)
 
 
 class WordIds(dict):
     """Word -> its token ids as little-endian 32-bit integers.
 
-    This holds for tokenizers that drop white space and split words where
-    punctuation follows letters; the latter are looked up apart.
+    This holds for tokenizers that drop white space, split words where
+    punctuation follows letters (so these are looked up apart) and take
+    lower-case ASCII letters as they are (so these go straight to the model).
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -54,7 +57,10 @@ class WordIds(dict):
         if cut and b"<|" not in word and cut[1].decode()[-1:].isalpha():
             ids = self[cut[1]] + self[cut[2]]
         else:
-            found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            if LOWER_CASE.fullmatch(word):
+                found = [token.id for token in self.tokenizer.model.tokenize(word.decode())]
+            else:
+                found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
             ids = np.array(found, "<u4").tobytes()
         self[word] = ids
         return ids
@@ -65,6 +71,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_file: str) -> WordIds:
+    """The ids that a Python worker keeps from task to task."""
+    return WordIds(tokenizer_file)
+
+
 class Grammar(NamedTuple):
     """Ids of a block after compression; symbol ``first + k`` stands for ``pairs[k]``."""
 
@@ -155,7 +167,7 @@ def _encode(tokenizer_file: str, end_id: int) -> Callable:
             ("first_symbol", pa.int64()), ("pairs", pa.binary()), ("body", pa.binary()), ("wide", pa.bool_())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        words, end = word_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
         number, size, doc_ids, parts = 0, 0, [], []
         for batch in batches:
             for doc_id, text in zip(batch["id"].to_pylist(), texts(batch["text"])):

@@ -8,6 +8,7 @@ and carriage return only, whatever the locale.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -30,6 +31,12 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+@lru_cache(maxsize=1)
+def word_hashes() -> WordHashes:
+    """The hashes that a Python worker keeps from task to task."""
+    return WordHashes()
+
+
 def scramble(x: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit values that spreads every input bit over all output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
