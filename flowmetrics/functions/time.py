@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # ISO-8601 as the tracker writes it: date, 'T', time, a 1-6 digit fraction
 # and a UTC offset (+hhmm, -hhmm, +hh:mm, -hh:mm or Z).
 ISO_WITH_FRACTION_AND_OFFSET = (
-    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}(Z|[+-]\d{2}:?\d{2})$"
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}(Z|[+-]\d{2}:?\d{2})\z"
 )
 # 'YYYY-MM-DD HH:MM:SS' at the start of a text.
 STORED_TIME_PREFIX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"

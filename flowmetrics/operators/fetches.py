@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.functions.time import parse_wall_clock
-from flowmetrics.operators.joins import broadcast_if_small
 
 PROJECT = ["server_id", "project"]
 FETCH = ["server_id", "project", "fetched_at"]
@@ -49,11 +48,11 @@ def stray_pages(pages: DataFrame, worklist: DataFrame, projects: DataFrame) -> D
     ``inactive_server``: the project is configured but its server is not
     active (or unknown); ``not_configured`` otherwise.
     """
-    stray = pages.join(broadcast_if_small(worklist.select(*PROJECT)), PROJECT, "left_anti")
+    stray = pages.join(worklist.select(*PROJECT), PROJECT, "left_anti")
     configured = projects.select(*PROJECT).distinct().withColumn("configured", F.lit(True))
     return (
         fetch_summaries(stray)
-        .join(broadcast_if_small(configured), PROJECT, "left")
+        .join(configured, PROJECT, "left")
         .select(*FETCH,
                 F.when(F.col("configured"), F.lit("inactive_server"))
                 .otherwise(F.lit("not_configured")).alias("reason"),
@@ -69,7 +68,7 @@ def current_fetches(pages: DataFrame, worklist: DataFrame) -> DataFrame:
     """
     return (
         pages.select(*FETCH)
-        .join(broadcast_if_small(worklist.select(*PROJECT)), PROJECT, "left_semi")
+        .join(worklist.select(*PROJECT), PROJECT, "left_semi")
         .groupBy(*PROJECT)
         .agg(F.max("fetched_at").alias("fetched_at"))
     )
@@ -77,7 +76,7 @@ def current_fetches(pages: DataFrame, worklist: DataFrame) -> DataFrame:
 
 def current_pages(pages: DataFrame, current: DataFrame) -> DataFrame:
     """The pages of the current fetches (a broadcast semi-join on the fetch key)."""
-    return pages.join(broadcast_if_small(current), FETCH, "left_semi")
+    return pages.join(current, FETCH, "left_semi")
 
 
 def issue_copies(pages: DataFrame) -> DataFrame:
@@ -123,7 +122,7 @@ def compare_landed_vs_stored(pages: DataFrame, worklist: DataFrame,
     """Per worklist project with a current fetch: stored, landed, new and
     gone issue keys (keys and project names compare exactly)."""
     current = current_fetches(pages, worklist)
-    projects = broadcast_if_small(current.select(*PROJECT))
+    projects = current.select(*PROJECT)
     landed = (current_pages(pages, current)
               .select(*PROJECT, F.explode(F.col("issues.key")).alias("issue_key"))
               .where(F.col("issue_key").isNotNull())

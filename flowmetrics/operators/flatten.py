@@ -22,7 +22,7 @@ from flowmetrics.functions.time import parse_wall_clock
 TAGS = ["server_id", "project"]
 # History ids are stored as integers when they are optionally signed
 # decimal integers.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def issue_values(issue: Column, lossless: bool = False) -> list[Column]:

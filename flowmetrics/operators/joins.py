@@ -1,27 +1,16 @@
-"""Join helpers: the registry join every metric uses, and a broadcast that is
-only applied behind a size check."""
+"""The registry join every metric uses."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.functions.text import text_key
 
-# A side is broadcast only when it provably holds at most this many rows;
-# otherwise the planner keeps its own choice (sort-merge with adaptive
-# skew handling).  Registry-sized inputs stay far below it.
-BROADCAST_MAX_ROWS = 200_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when the input turns out to be large.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def smallest_spelling() -> Column:
+    """The one spelling that stands for a customer group in all rows of a counted result."""
+    return F.min("customer").over(Window.partitionBy("customer_key"))
 
 
 def customer_map(servers: DataFrame) -> DataFrame:
@@ -37,8 +26,7 @@ def customer_map(servers: DataFrame) -> DataFrame:
 def with_customer(issues: DataFrame, servers: DataFrame) -> DataFrame:
     """Inner join of issues to the registry on server_id, any server status.
 
-    Issues of servers missing from the registry drop out.  The registry is
-    broadcast behind a size check, so the issue side is never shuffled for
-    this join and a hot server cannot skew it.
+    Issues of servers missing from the registry drop out.  Spark
+    broadcasts the registry as long as its files are small.
     """
-    return issues.join(broadcast_if_small(customer_map(servers)), "server_id")
+    return issues.join(customer_map(servers), "server_id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flowmetrics.functions.text import or_none, text_in, text_is, text_key
 from flowmetrics.functions.time import AsOf, age_days, metric_time_text
 from flowmetrics.operators.changes import issue_milestones, reopening, transition
-from flowmetrics.operators.joins import with_customer
+from flowmetrics.operators.joins import smallest_spelling, with_customer
 
 ISSUE_COLUMNS = ["server_id", "project", "issue_key", "status", "assignee",
                  "summary", "created_at", "updated_at"]
@@ -119,6 +119,7 @@ def wip_counts(issues: DataFrame, servers: DataFrame) -> DataFrame:
             F.min("assignee_name").alias("assignee"),
             F.count(F.lit(1)).alias("wip_count"),
         )
+        .withColumn("customer", smallest_spelling())
     )
 
 
@@ -249,6 +250,7 @@ def lead_time_by_week(issues: DataFrame, changes: DataFrame, servers: DataFrame,
         .agg(F.min("customer").alias("customer"),
              F.count(F.lit(1)).alias("lead_issues"),
              F.avg("lead_days").alias("avg_lead_days"))
+        .withColumn("customer", smallest_spelling())
         .select("customer", "week_start", "lead_issues", "avg_lead_days")
     )
 
@@ -352,15 +354,15 @@ FROM j WHERE lower(rtrim(status)) = 'in progress'
 
 WIP_COUNTS_SQL = f"""
 WITH j AS ({_ISSUES_WITH_CUSTOMER})
-SELECT min(customer) AS customer, min(coalesce(assignee, 'None')) AS assignee,
-       count(*) AS wip_count
+SELECT min(min(customer)) OVER (PARTITION BY ck) AS customer,
+       min(coalesce(assignee, 'None')) AS assignee, count(*) AS wip_count
 FROM j WHERE lower(rtrim(status)) = 'in progress'
 GROUP BY ck, lower(rtrim(coalesce(assignee, 'None')))
 """
 
 WIP_LEADERS_SQL = f"""
 WITH j AS ({_ISSUES_WITH_CUSTOMER}), c AS (
-  SELECT ck, min(customer) AS customer, min(coalesce(assignee, 'None')) AS assignee,
+  SELECT ck, min(min(customer)) OVER (PARTITION BY ck) AS customer, min(coalesce(assignee, 'None')) AS assignee,
          count(*) AS wip_count
   FROM j WHERE lower(rtrim(status)) = 'in progress'
   GROUP BY ck, lower(rtrim(coalesce(assignee, 'None'))))
@@ -369,102 +371,3 @@ FROM (SELECT *, row_number() OVER (PARTITION BY ck ORDER BY wip_count DESC, assi
       FROM c)
 WHERE rn = 1
 """
-
-REWORK_ISSUES_SQL = f"""
-WITH j AS ({_ISSUES_WITH_CUSTOMER})
-SELECT customer, coalesce(assignee, 'None') AS assignee, server_id, issue_key, updated_at
-FROM j
-WHERE EXISTS (SELECT 1 FROM change_rows h
-              WHERE h.issue_key = j.issue_key
-                AND lower(rtrim(h.from_text)) = 'done'
-                AND lower(rtrim(h.to_text)) = 'in progress'
-                AND date_diff('day', CAST(h.changed_at AS DATE), DATE '2024-07-01') <= 14)
-"""
-
-REWORK_ISSUES_STRICT_SQL = f"""
-WITH j AS ({_ISSUES_WITH_CUSTOMER})
-SELECT customer, coalesce(assignee, 'None') AS assignee, server_id, issue_key, updated_at
-FROM j
-WHERE EXISTS (SELECT 1 FROM change_rows h
-              WHERE h.issue_key = j.issue_key AND h.server_id = j.server_id
-                AND lower(rtrim(h.field)) = 'status'
-                AND lower(rtrim(h.from_text)) = 'done'
-                AND lower(rtrim(h.to_text)) = 'in progress'
-                AND date_diff('day', CAST(h.changed_at AS DATE), DATE '2024-07-01') <= 14)
-"""
-
-
-def _lead_times_sql(entry_cond: str) -> str:
-    return f"""
-WITH j AS ({_ISSUES_WITH_CUSTOMER}), m AS (
-  SELECT customer, coalesce(assignee, 'None') AS assignee, server_id, issue_key,
-    (SELECT max(h.changed_at) FROM change_rows h
-      WHERE h.server_id = j.server_id AND h.issue_key = j.issue_key
-        AND lower(rtrim(h.field)) = 'sprint' AND {entry_cond}) AS sprint_entered_at,
-    (SELECT max(h.changed_at) FROM change_rows h
-      WHERE h.server_id = j.server_id AND h.issue_key = j.issue_key
-        AND lower(rtrim(h.field)) = 'status' AND lower(rtrim(h.from_text)) = 'in progress'
-        AND lower(rtrim(h.to_text)) = 'done') AS done_at
-  FROM j
-  WHERE lower(rtrim(status)) = 'done'
-    AND date_diff('day', CAST(updated_at AS DATE), DATE '2024-07-01') <= 30)
-SELECT *, CAST(date_diff('day', CAST(sprint_entered_at AS DATE), CAST(done_at AS DATE))
-               AS INTEGER) AS lead_days
-FROM m
-"""
-
-
-LEAD_TIMES_SQL = _lead_times_sql("rtrim(h.from_text) = '' AND rtrim(h.to_text) <> ''")
-
-LEAD_TIMES_NONE_IS_EMPTY_SQL = _lead_times_sql(
-    "coalesce(lower(rtrim(h.from_text)), '') IN ('', 'none') "
-    "AND coalesce(lower(rtrim(h.to_text)), '') NOT IN ('', 'none')")
-
-AVG_LEAD_TIME_PER_CUSTOMER_SQL = f"""
-SELECT min(customer) AS customer, count(*) AS lead_issues,
-       avg(lead_days)::DOUBLE AS avg_lead_days
-FROM ({LEAD_TIMES_SQL}) WHERE lead_days IS NOT NULL
-GROUP BY lower(rtrim(customer))
-"""
-
-TOP_LEAD_TIMES_SQL = f"""
-SELECT customer, assignee, server_id, issue_key, lead_days, CAST(rn AS INTEGER) AS rank
-FROM (SELECT *, row_number() OVER (PARTITION BY lower(rtrim(customer))
-                                   ORDER BY lead_days DESC, server_id, issue_key, assignee) AS rn
-      FROM ({LEAD_TIMES_SQL}) WHERE lead_days IS NOT NULL)
-WHERE rn <= 3
-"""
-
-LEAD_TIME_BY_WEEK_SQL = f"""
-SELECT min(customer) AS customer, CAST(date_trunc('week', done_at) AS DATE) AS week_start,
-       count(*) AS lead_issues, avg(lead_days)::DOUBLE AS avg_lead_days
-FROM ({LEAD_TIMES_SQL}) WHERE lead_days IS NOT NULL
-GROUP BY lower(rtrim(customer)), CAST(date_trunc('week', done_at) AS DATE)
-"""
-
-_METRIC_TIME = "strftime({c}, '%Y-%m-%d %H:%M:%S') || '.0000000'"
-
-COMPUTE_METRIC_STORE_SQL = f"""
-SELECT customer, 'Hygiene:WIPMAX' AS metric, NULL::VARCHAR AS submetric, assignee AS key1,
-       NULL::VARCHAR AS key2, CAST(wip_count AS VARCHAR) AS value1, NULL::VARCHAR AS value2,
-       TIMESTAMP '2024-07-01 12:00:00' AS computed_at
-FROM ({WIP_LEADERS_SQL})
-UNION ALL
-SELECT customer, 'Hygiene:ISSUESREQUIRINGREWORK', NULL, assignee, issue_key,
-       {_METRIC_TIME.format(c='updated_at')}, NULL, TIMESTAMP '2024-07-01 12:00:00'
-FROM ({REWORK_ISSUES_SQL}) WHERE updated_at IS NOT NULL
-UNION ALL
-SELECT customer, 'Hygiene:ISSUESTAKINGNDAYS', NULL, assignee, issue_key,
-       {_METRIC_TIME.format(c='created_at')}, CAST(age_days AS VARCHAR),
-       TIMESTAMP '2024-07-01 12:00:00'
-FROM ({LONG_RUNNING_ISSUES_SQL}) WHERE created_at IS NOT NULL
-UNION ALL
-SELECT customer, 'Hygiene:ISSUESNOTUPDATEDNDAYS', NULL, assignee, issue_key,
-       {_METRIC_TIME.format(c='updated_at')}, CAST(age_days AS VARCHAR),
-       TIMESTAMP '2024-07-01 12:00:00'
-FROM ({STALE_ISSUES_SQL})
-UNION ALL
-SELECT customer, 'Hygiene:LEADTIMEAVG', NULL, assignee, issue_key, CAST(lead_days AS VARCHAR),
-       NULL, TIMESTAMP '2024-07-01 12:00:00'
-FROM ({LEAD_TIMES_SQL}) WHERE lead_days IS NOT NULL
-"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowmetrics.functions.text import text_in, text_is, text_key
 from flowmetrics.functions.time import AsOf, display_datetime
+from flowmetrics.operators.joins import smallest_spelling
 from flowmetrics.operators.metrics import LEAD_TIME, LONG_RUNNING, REWORK, STALE, WIPMAX
 
 # Report sections in display order: (number, metric, caption).
@@ -28,8 +29,10 @@ def metric_rows(metrics: DataFrame, metric: str) -> DataFrame:
     return metrics.where(text_is("metric", metric))
 
 
-def _by_customer(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.col("customer").asc_nulls_first())
+def _by_customer(df: DataFrame, *first: str) -> DataFrame:
+    """Sorted by customer, then by the rest, so that a large customer's rows spread over tasks."""
+    rest = [c for c in ("assignee", "issue", "computed_at") if c in df.columns]
+    return df.orderBy(*first, *(F.col(c).asc_nulls_first() for c in ("customer", *rest)))
 
 
 def report_stale(metrics: DataFrame) -> DataFrame:
@@ -79,14 +82,12 @@ def summary_report(metrics: DataFrame, report_time) -> DataFrame:
     """All five sections as one dataset with section number, caption and
     the report time, ordered by section then customer."""
     number, caption = _section_of(F.col("metric"))
-    return (
+    return _by_customer(
         metrics.select(number.cast("int").alias("section"), caption.alias("caption"),
                        "customer", F.col("key1").alias("assignee"),
                        F.col("key2").alias("issue"), "value1", "value2", "computed_at",
                        AsOf.of(report_time).timestamp().alias("report_time"))
-        .where(F.col("section").isNotNull())
-        .orderBy("section", F.col("customer").asc_nulls_first())
-    )
+        .where(F.col("section").isNotNull()), "section")
 
 
 def customer_report_groups(metrics: DataFrame) -> DataFrame:
@@ -127,6 +128,7 @@ def metric_counts_per_customer(metrics: DataFrame) -> DataFrame:
         current_metric_run(metrics).where(text_in("metric", names))
         .groupBy(text_key("customer").alias("customer_key"), canonical.alias("metric"))
         .agg(F.min("customer").alias("customer"), F.count(F.lit(1)).alias("metric_rows"))
+        .withColumn("customer", smallest_spelling())
         .select("customer", "metric", "metric_rows")
     )
 
@@ -171,7 +173,7 @@ SELECT * FROM metric_store WHERE computed_at = (SELECT max(computed_at) FROM met
 """
 
 METRIC_COUNTS_PER_CUSTOMER_SQL = f"""
-SELECT min(customer) AS customer, metric, count(*) AS metric_rows
+SELECT min(min(customer)) OVER (PARTITION BY ck) AS customer, metric, count(*) AS metric_rows
 FROM (SELECT customer, lower(rtrim(customer)) AS ck,
              CASE lower(rtrim(metric)) {' '.join(f"WHEN '{n.lower()}' THEN '{n}'" for _, n, _ in SECTIONS)} END AS metric
       FROM metric_store WHERE computed_at = (SELECT max(computed_at) FROM metric_store))

@@ -409,7 +409,7 @@ def _stream_table(spark: SparkSession, root: str, table: str, seed: str) -> Data
     store.create(**{table: _t(spark, root, seed)}, tables=(table,))
     loader = PageStreamLoader(spark, _worklist(spark, root), store, work, tables=(table,))
     pages = f"{root.rstrip('/')}/issue_pages.parquet"
-    if os.path.isfile(pages):
+    if any(f.endswith("/issue_pages.parquet") for f in spark.read.parquet(pages).inputFiles()):
         # A single landed file: stream its folder, admitting only that file.
         run_to_end(loader, os.path.dirname(pages), file_name_glob=os.path.basename(pages))
     else:

@@ -28,8 +28,6 @@ from flowmetrics.operators.flatten import (
     explode_changes,
     issue_values,
 )
-from flowmetrics.operators.joins import broadcast_if_small
-from flowmetrics.operators.metrics import COMPUTE_METRIC_STORE_SQL
 from flowmetrics.operators.quality import change_row_reasons, issue_row_reasons
 from flowmetrics.schemas import CHANGES, ISSUES
 from flowmetrics.sources.registry import project_worklist
@@ -93,7 +91,7 @@ def replace_loaded_projects(stored: DataFrame, loaded: DataFrame, fresh: DataFra
     kept), plus the fresh rows of the loaded ones.  A loaded project with no
     fresh rows ends empty.  ``loaded`` is one row per project, so it is
     broadcast and the stored table is filtered without a shuffle."""
-    kept = stored.join(broadcast_if_small(loaded.select(*PROJECT)), PROJECT, "left_anti")
+    kept = stored.join(loaded.select(*PROJECT), PROJECT, "left_anti")
     return kept.unionByName(fresh)
 
 
@@ -200,13 +198,3 @@ r AS (
   FROM fc)
 SELECT * FROM r WHERE len(reasons) > 0
 """
-
-
-def _refresh_all_sql() -> str:
-    body = (COMPUTE_METRIC_STORE_SQL.replace("FROM issue_rows", "FROM new_issue_rows")
-            .replace("FROM change_rows", "FROM new_change_rows"))
-    return (f"WITH new_issue_rows AS ({LOAD_ISSUE_SNAPSHOT_SQL}),\n"
-            f"new_change_rows AS ({LOAD_CHANGE_LOG_SQL})\n{body}")
-
-
-REFRESH_ALL_SQL = _refresh_all_sql()

@@ -26,7 +26,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmetrics.operators.joins import broadcast_if_small
 from flowmetrics.schemas import PAGES, SEARCH_RESPONSE
 from flowmetrics.sources.registry import active_servers
 
@@ -93,7 +92,7 @@ def fetch_issue_pages(servers: DataFrame, worklist: DataFrame, landing_dir: str,
     active = active_servers(servers).select("server_id", "url", "username", "token_env")
     fetched_at = _dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
     work = (worklist.select("server_id", "project").distinct()
-            .join(broadcast_if_small(active), "server_id")
+            .join(active, "server_id")
             .withColumn("fetched_at", F.lit(fetched_at))
             .withColumn("startAt", F.lit(0)))
     call = _page_caller(transport, page_size)
@@ -101,7 +100,7 @@ def fetch_issue_pages(servers: DataFrame, worklist: DataFrame, landing_dir: str,
      .write.mode("overwrite").parquet(f"{landing_dir}/first"))
     first = spark.read.parquet(f"{landing_dir}/first")
     offsets = (first.where(F.col("ok") & (F.col("total") > F.col("maxResults")))
-               .join(broadcast_if_small(active), "server_id")
+               .join(active, "server_id")
                .select(*SERVER_COLUMNS, "fetched_at", F.explode(F.sequence(
                    F.col("maxResults"), F.col("total") - 1, F.col("maxResults"))).alias("startAt")))
     (offsets.repartition(tasks).mapInPandas(call, RAW_PAGE_DDL)

@@ -8,15 +8,14 @@ from flowmetrics.schemas import METRICS
 
 
 def write_metrics_jdbc(metrics: DataFrame, url: str, table: str,
-                       properties: dict[str, str] | None = None,
-                       partitions: int = 4) -> None:
+                       properties: dict[str, str] | None = None) -> None:
     """Replace the rows of ``table`` with this run's metrics.
 
     ``truncate`` keeps the table's definition (types, widths, grants) and
-    only swaps its rows; a few partitions bound the number of concurrent
-    database connections.
+    only swaps its rows.  Pass a stored metric table: each of its partitions
+    takes one database connection.
     """
-    (metrics.select(*METRICS.fieldNames()).coalesce(partitions).write
+    (metrics.select(*METRICS.fieldNames()).write
      .mode("overwrite").option("truncate", "true")
      .jdbc(url, table, properties=properties or {}))
 

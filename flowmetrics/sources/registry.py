@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmetrics.functions.text import is_blank, text_is, text_key
-from flowmetrics.operators.joins import broadcast_if_small
 
 
 def active_servers(servers: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def project_worklist(servers: DataFrame, projects: DataFrame) -> DataFrame:
     active_ids = active_servers(servers).select("server_id")
     return (
         projects.select("server_id", "project")
-        .join(broadcast_if_small(active_ids), "server_id", "left_semi")
+        .join(active_ids, "server_id", "left_semi")
         .dropDuplicates(["server_id", "project"])
     )
 

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowmetrics.operators.fetches import FETCH, PROJECT, current_fetches, latest_copies
 from flowmetrics.operators.flatten import TAGS
-from flowmetrics.operators.joins import broadcast_if_small
 from flowmetrics.plans.landing import (
     landed_change_rows,
     landed_issue_rows,
@@ -59,16 +58,16 @@ class PageStreamLoader:
         arrived = self.spark.read.schema(PAGES).parquet(
             f"{self.landed_path}/batch-{batch_id:09d}").select(*FETCH).distinct()
         touched = arrived.select(*PROJECT).distinct()
-        pages = self.landed_pages().join(broadcast_if_small(touched), PROJECT, "left_semi")
+        pages = self.landed_pages().join(touched, PROJECT, "left_semi")
         current = current_fetches(pages, self.worklist)
         # Only projects whose newest fetch came in with this batch change.
-        current = current.join(broadcast_if_small(arrived), FETCH, "left_semi")
+        current = current.join(arrived, FETCH, "left_semi")
         step = f"{self.work_dir}/batches/{batch_id:09d}"
         current.write.mode("overwrite").parquet(f"{step}/loaded")
         loaded = self.spark.read.parquet(f"{step}/loaded")
         if loaded.limit(1).count() == 0:
             return
-        copies = latest_copies(pages.join(broadcast_if_small(loaded), FETCH, "left_semi"))
+        copies = latest_copies(pages.join(loaded, FETCH, "left_semi"))
         copies.select(*TAGS, "issue").write.mode("overwrite").parquet(f"{step}/copies")
         copies = self.spark.read.parquet(f"{step}/copies")
         issue_rows = landed_issue_rows(copies)

@@ -58,8 +58,8 @@ def test_metrics_to_database_round_trip(spark):
             (None, "Hygiene:LEADTIMEAVG", None, "None", "AP-6", "-3", None,
              ts("2024-07-01 12:00:00"))]
     metrics = spark.createDataFrame(rows, METRICS)
-    write_metrics_jdbc(metrics, url, "hygiene_metrics", props, partitions=1)
-    write_metrics_jdbc(metrics, url, "hygiene_metrics", props, partitions=1)
+    write_metrics_jdbc(metrics, url, "hygiene_metrics", props)
+    write_metrics_jdbc(metrics, url, "hygiene_metrics", props)
     back = read_metrics_jdbc(spark, url, "hygiene_metrics", props)
     assert [c.lower() for c in back.columns] == METRICS.fieldNames()
     assert rows_of(back.collect()) == rows_of(rows)

@@ -7,7 +7,8 @@ All names and rows are made up for the test."""
 import pytest
 
 from flowmetrics.operators import metrics as m
-from flowmetrics.schemas import CHANGES, ISSUES, SERVERS
+from flowmetrics.operators.reports import metric_counts_per_customer
+from flowmetrics.schemas import CHANGES, ISSUES, METRICS, SERVERS
 
 from .helpers import rows_of, ts
 
@@ -138,3 +139,31 @@ def test_thresholds_are_parameters(tables):
     assert "AP-4" not in {r.issue_key for r in rows if r.server_id == 3}
     rows = m.long_running_issues(issues, servers, AS_OF, top=10, min_days=6).collect()
     assert "AP-4" not in {r.issue_key for r in rows if r.server_id == 1}
+
+
+def test_lead_time_summaries(tables):
+    average = rows_of(m.avg_lead_time_per_customer(*tables, AS_OF).collect())
+    assert average == rows_of([("Acme", 1, 10.0), ("Birch", 1, -3.0)])
+    top = m.top_lead_times(*tables, AS_OF).select("customer", "issue_key", "lead_days").collect()
+    assert rows_of(top) == rows_of([("Acme", "AP-6", 10), ("Birch", "BI-3", -3)])
+    weeks = m.lead_time_by_week(*tables, AS_OF).collect()
+    assert {(r.customer, str(r.week_start), r.lead_issues, r.avg_lead_days) for r in weeks} == {
+        ("Acme", "2024-03-18", 1, 10.0), ("Birch", "2024-03-18", 1, -3.0)}
+
+
+def test_a_customer_has_one_spelling_in_all_rows(spark):
+    servers = spark.createDataFrame(
+        [(1, "Acme", "ACTIVE", None, None, None), (2, "acme ", "ACTIVE", None, None, None)], SERVERS)
+    # "bo" works only on the server with the larger spelling.
+    issues = spark.createDataFrame(
+        [(s, "P", k, "In Progress", a, "Work", ts("2024-03-01 09:00:00"), ts("2024-03-02 09:00:00"))
+         for s, k, a in [(1, "A-1", "ana"), (2, "B-1", "bo"), (2, "B-2", "bo")]], ISSUES)
+    counts = {(r.customer, r.assignee, r.wip_count) for r in m.wip_counts(issues, servers).collect()}
+    assert counts == {("Acme", "ana", 1), ("Acme", "bo", 2)}
+    assert [tuple(r) for r in m.wip_leaders(issues, servers).collect()] == [("Acme", "bo", 2)]
+    run = ts("2024-03-31 12:00:00")
+    store = spark.createDataFrame(
+        [("Acme", m.STALE, None, "ana", "A-1", "x", None, run), ("acme ", m.WIPMAX, None, "bo", None, "2", None, run)],
+        METRICS)
+    assert {tuple(r) for r in metric_counts_per_customer(store).collect()} == {
+        ("Acme", m.STALE, 1), ("Acme", m.WIPMAX, 1)}

@@ -16,6 +16,7 @@ from flowmetrics.plans import jobs
 from flowmetrics.plans import landing as ld
 from flowmetrics.schemas import TABLES
 from flowmetrics.sources import registry
+from flowmetrics.sources.tables import read_table
 
 from .helpers import rows_of
 
@@ -33,16 +34,6 @@ CASES = {
     "all_stale_issues": (jobs.all_stale_issues, m.ALL_STALE_ISSUES_SQL),
     "long_running_issues": (jobs.long_running_issues, m.LONG_RUNNING_ISSUES_SQL),
     "all_long_running_issues": (jobs.all_long_running_issues, m.ALL_LONG_RUNNING_ISSUES_SQL),
-    "rework_issues": (jobs.rework_issues, m.REWORK_ISSUES_SQL),
-    "rework_issues_strict": (jobs.rework_issues_strict, m.REWORK_ISSUES_STRICT_SQL),
-    "lead_times": (jobs.lead_times, m.LEAD_TIMES_SQL),
-    "lead_times_none_is_empty": (jobs.lead_times_none_is_empty,
-                                 m.LEAD_TIMES_NONE_IS_EMPTY_SQL),
-    "avg_lead_time_per_customer": (jobs.avg_lead_time_per_customer,
-                                   m.AVG_LEAD_TIME_PER_CUSTOMER_SQL),
-    "top_lead_times": (jobs.top_lead_times, m.TOP_LEAD_TIMES_SQL),
-    "lead_time_by_week": (jobs.lead_time_by_week, m.LEAD_TIME_BY_WEEK_SQL),
-    "compute_metric_store": (jobs.compute_metric_store_written, m.COMPUTE_METRIC_STORE_SQL),
     "issue_milestones": (jobs.issue_milestones, ch.ISSUE_MILESTONES_SQL),
     "sprint_entries": (jobs.sprint_entries, ch.SPRINT_ENTRIES_SQL),
     "reopen_counts": (jobs.reopen_counts, ch.REOPEN_COUNTS_SQL),
@@ -60,7 +51,6 @@ CASES = {
     "load_issue_snapshot": (jobs.load_issue_snapshot, ld.LOAD_ISSUE_SNAPSHOT_SQL),
     "load_change_log": (jobs.load_change_log, ld.LOAD_CHANGE_LOG_SQL),
     "quarantine_page_rows": (jobs.quarantine_page_rows, ld.QUARANTINE_PAGE_ROWS_SQL),
-    "refresh_all": (jobs.refresh_all, ld.REFRESH_ALL_SQL),
     "validate_issue_rows": (jobs.validate_issue_rows, q.VALIDATE_ISSUE_ROWS_SQL),
     "validate_change_rows": (jobs.validate_change_rows, q.VALIDATE_CHANGE_ROWS_SQL),
     "validate_metric_store": (jobs.validate_metric_store, q.VALIDATE_METRIC_STORE_SQL),
@@ -109,6 +99,13 @@ def test_job_matches_check_sql(spark, table_set, name):
     assert got == expected
 
 
+def test_refresh_stores_the_metrics_of_the_loaded_tables(spark, table_set):
+    root, _ = table_set
+    loaded = (jobs.load_issue_snapshot(spark, root), jobs.load_change_log(spark, root))
+    expected = m.all_metrics(*loaded, read_table(spark, root, "tracker_servers"), jobs.DEFAULT_AS_OF)
+    assert rows_of(jobs.refresh_all(spark, root).collect()) == rows_of(expected.collect())
+
+
 def test_report_sections_are_ordered_by_customer_nulls_first(spark, table_set):
     root, _ = table_set
     customers = [r.customer for r in jobs.report_lead_time(spark, root).collect()]

@@ -2,25 +2,22 @@
 
 import datetime
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowmetrics.functions.text import clean, cut, text_key
 from flowmetrics.functions.time import display_datetime, parse_wall_clock
+from flowmetrics.operators.flatten import change_id_of
 
-ALPHABET = st.sampled_from(list(" \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0 　"
-                                "ab,Zé中\U0001f600'\\"))
+CLEANED = {
+    None: "None", "": "", "plain": "plain", " \t\n\x0b\x0c\r\x1c\x1f\x85\xa0\u3000 ": "",
+    "\u3000a, b\xa0": "a\\, b", "in\tside ,": "in\tside \\,", "\\,'Zé中": "\\\\,'Zé中",
+}
 
 
-@settings(max_examples=1, deadline=None)
-@given(st.lists(st.text(alphabet=ALPHABET, max_size=12), min_size=60, max_size=60))
-def test_clean_matches_python(spark, values):
-    values = values + [None]
-    df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = [r.c for r in df.select(clean("v").alias("c")).collect()]
-    assert got == [str(v).strip().replace(",", "\\,") for v in values]
+def test_clean_strips_unicode_spaces_and_escapes_commas(spark):
+    df = spark.createDataFrame([(v,) for v in CLEANED], "v string")
+    assert {r.v: r.c for r in df.select("v", clean("v").alias("c")).collect()} == CLEANED
 
 
 def test_cut_counts_code_points(spark):
@@ -49,6 +46,7 @@ WALL_CASES = ["2024-03-01T23:30:15.987-0800", "2024-03-10T02:30:00.000+01:00",
              "2024-03-01", "", None, "2024-13-01T00:00:00.000+0000"]
 
 
+
 def test_wall_clock_matches_python(spark):
     cases = WALL_CASES
     df = spark.createDataFrame([(c,) for c in cases], T.StructType(
@@ -57,6 +55,12 @@ def test_wall_clock_matches_python(spark):
     assert got == [_python_wall(c) for c in cases]
 
 
+def test_values_that_end_in_a_line_feed_are_rejected(spark):
+    row = spark.createDataFrame([("2024-03-01T23:30:15.987-0800\n", "17\n", "17")], "t string, bad string, good string")
+    ids = [change_id_of(F.struct(F.col(c).alias("id"))).alias(c) for c in ("bad", "good")]
+    assert tuple(row.select(parse_wall_clock("t"), *ids).first()) == (None, None, 17)
+
+
 def test_display_format(spark):
     df = spark.createDataFrame(
         [("2024-03-01 21:05:00.0000000",), ("2024-12-31 00:07:09.0000000",),
