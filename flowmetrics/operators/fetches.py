@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowmetrics.functions.time import parse_wall_clock
+from flowmetrics.schemas import SEARCH_RESPONSE
 
 PROJECT = ["server_id", "project"]
 FETCH = ["server_id", "project", "fetched_at"]
@@ -79,6 +81,33 @@ def current_pages(pages: DataFrame, current: DataFrame) -> DataFrame:
     return pages.join(current, FETCH, "left_semi")
 
 
+def complete_fetches(pages: DataFrame, fetch: list[str] = FETCH) -> DataFrame:
+    """Keys of the fetches that have a page at offset 0 and at every further
+    multiple of the page size below the reported total."""
+    size = F.greatest("maxResults", F.lit(1))
+    needed = (F.col("startAt") % size == 0) & ((F.col("startAt") == 0)
+                                               | (F.col("startAt") < F.col("total")))
+    return (pages.groupBy(*fetch)
+            .agg(F.count_distinct(F.when(needed, F.col("startAt"))).alias("there"),
+                 F.max(F.ceil(F.col("total") / size)).alias("wanted"))
+            .where(F.col("there") >= F.greatest("wanted", F.lit(1)))
+            .select(*fetch))
+
+
+def answered_pages(replies: DataFrame) -> DataFrame:
+    """Pages of the tracker replies that hold a whole search result.
+
+    A sign-in page, JSON cut off on the way or an error status is no answer.
+    Repeated and retried calls may give the same page again.
+    """
+    schema = T.StructType([*SEARCH_RESPONSE.fields, T.StructField("broken", T.StringType())])
+    page = F.from_json("body", schema, {"columnNameOfCorruptRecord": "broken"})
+    return (replies.where("http_status = 200").withColumn("page", page)
+            .where("page.broken IS NULL AND page.total IS NOT NULL AND page.issues IS NOT NULL")
+            .select(*PROJECT, F.col("responded_at").alias("fetched_at"), "startAt",
+                    "page.maxResults", "page.total", "page.issues"))
+
+
 def issue_copies(pages: DataFrame) -> DataFrame:
     """One row per issue element with its page position and wall-clock update time."""
     return (

@@ -17,12 +17,14 @@ from flowmetrics.operators import changes as ch
 from flowmetrics.operators import exports as ex
 from flowmetrics.operators import fetches as fe
 from flowmetrics.operators import flatten as fl
+from flowmetrics.operators import flow as fw
 from flowmetrics.operators import metrics as m
 from flowmetrics.operators import quality as q
 from flowmetrics.operators import reports as rp
 from flowmetrics.plans import landing as ld
-from flowmetrics.plans.refresh import land_once, refresh
+from flowmetrics.plans.refresh import land_once, rebuild, refresh, refresh_from_replies
 from flowmetrics.plans.store import TrackerStore
+from flowmetrics.schemas import PAGES, PAGES_OF_CHANGES, PAGES_WITHOUT_CHANGES
 from flowmetrics.session import new_run_dir
 from flowmetrics.sources import registry
 from flowmetrics.sources.tables import read_table
@@ -162,11 +164,30 @@ def reopen_counts(spark: SparkSession, root: str) -> DataFrame:
     return ch.reopen_counts(_t(spark, root, "change_rows"))
 
 
+def cumulative_flow(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Issues per customer and status at the end of every day."""
+    return fw.cumulative_flow(*_issues_changes_servers(spark, root), as_of)
+
+
+def reopen_rate_per_customer(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of each customer's recently completed issues that were reopened."""
+    return fw.reopen_rate_per_customer(*_issues_changes_servers(spark, root), as_of)
+
+
+def sprint_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Issues entered, completed and carried over per project and sprint."""
+    return fw.sprint_outcomes(_t(spark, root, "change_rows"))
+
+
 # ------------------------------------------------------------ landed pages
 
-def _registry_pages(spark, root):
+def _pages(spark, root, schema=PAGES_WITHOUT_CHANGES):
+    return read_table(spark, root, "issue_pages", schema)
+
+
+def _registry_pages(spark, root, schema=PAGES):
     return (_t(spark, root, "tracker_servers"), _t(spark, root, "tracker_projects"),
-            _t(spark, root, "issue_pages"))
+            _pages(spark, root, schema))
 
 
 def _worklist(spark, root):
@@ -176,50 +197,50 @@ def _worklist(spark, root):
 
 def flatten_issues(spark: SparkSession, root: str) -> DataFrame:
     """Every landed issue as a stored issue row (loader's text and time rules)."""
-    return fl.flatten_issues(_t(spark, root, "issue_pages"))
+    return fl.flatten_issues(_pages(spark, root))
 
 
 def flatten_changelog(spark: SparkSession, root: str) -> DataFrame:
     """Every landed changelog item as a stored change row."""
-    return fl.flatten_changelog(_t(spark, root, "issue_pages"))
+    return fl.flatten_changelog(_pages(spark, root, PAGES_OF_CHANGES))
 
 
 def flatten_issues_lossless(spark: SparkSession, root: str) -> DataFrame:
     """Every landed issue, values kept exactly as landed."""
-    return fl.flatten_issues(_t(spark, root, "issue_pages"), lossless=True)
+    return fl.flatten_issues(_pages(spark, root), lossless=True)
 
 
 def flatten_changelog_lossless(spark: SparkSession, root: str) -> DataFrame:
     """Every landed changelog item, values kept exactly as landed."""
-    return fl.flatten_changelog(_t(spark, root, "issue_pages"), lossless=True)
+    return fl.flatten_changelog(_pages(spark, root, PAGES_OF_CHANGES), lossless=True)
 
 
 def latest_page_issues(spark: SparkSession, root: str) -> DataFrame:
     """The issues of each worklist project's latest fetch, once each."""
-    return fe.latest_page_issues(_t(spark, root, "issue_pages"), _worklist(spark, root))
+    return fe.latest_page_issues(_pages(spark, root), _worklist(spark, root))
 
 
 def page_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Fetches whose landed issues do not add up to the reported total."""
-    return fe.page_gaps(_t(spark, root, "issue_pages"))
+    return fe.page_gaps(_pages(spark, root))
 
 
 def stray_pages(spark: SparkSession, root: str) -> DataFrame:
     """Fetches of projects that are not on the worklist, with the reason."""
-    return fe.stray_pages(_t(spark, root, "issue_pages"), _worklist(spark, root),
+    return fe.stray_pages(_pages(spark, root), _worklist(spark, root),
                           _t(spark, root, "tracker_projects"))
 
 
 def compare_landed_vs_stored(spark: SparkSession, root: str) -> DataFrame:
     """How each loaded project's latest fetch differs from the stored snapshot."""
-    return fe.compare_landed_vs_stored(_t(spark, root, "issue_pages"), _worklist(spark, root),
+    return fe.compare_landed_vs_stored(_pages(spark, root), _worklist(spark, root),
                                        _t(spark, root, "issue_rows"))
 
 
 def unloaded_projects(spark: SparkSession, root: str) -> DataFrame:
     """Worklist projects with neither stored issues nor a landed fetch."""
     return fe.unloaded_projects(_worklist(spark, root), _t(spark, root, "issue_rows"),
-                                _t(spark, root, "issue_pages"))
+                                _pages(spark, root))
 
 
 # ---------------------------------------------------------------- loading
@@ -231,23 +252,23 @@ def _store(spark: SparkSession, purpose: str) -> TrackerStore:
 def load_issue_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Replace each loaded project's stored issues with its latest fetch.
 
-    The stored snapshot is adopted into a partitioned store, loaded projects
-    are replaced partition by partition, and the new table is returned.
+    The new table holds the rows of projects that were not loaded and the
+    fresh rows; it is written and returned.
     """
     store = _store(spark, "issue-snapshot")
-    store.create(issues=_t(spark, root, "issue_rows"), tables=("issues",))
-    copies, loaded = land_once(spark, *_registry_pages(spark, root), f"{store.root}/landing")
-    store.replace_projects("issues", ld.valid_issue_rows(ld.landed_issue_rows(copies)), loaded)
+    copies, loaded = land_once(spark, *_registry_pages(spark, root, PAGES_WITHOUT_CHANGES),
+                               f"{store.root}/landing")
+    store.replace_projects("issues", ld.valid_issue_rows(ld.landed_issue_rows(copies)), loaded,
+                           seed=_t(spark, root, "issue_rows"))
     return store.read("issues")
 
 
 def load_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Replace each loaded project's stored change rows with its latest fetch."""
     store = _store(spark, "change-log")
-    store.create(changes=_t(spark, root, "change_rows"), tables=("changes",))
     copies, loaded = land_once(spark, *_registry_pages(spark, root), f"{store.root}/landing")
     store.replace_projects("changes", ld.valid_change_rows(ld.landed_change_rows(copies)),
-                           loaded)
+                           loaded, seed=_t(spark, root, "change_rows"))
     return store.read("changes")
 
 
@@ -270,6 +291,21 @@ def refresh_all(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFram
                    seed_changes=_t(spark, root, "change_rows"))
 
 
+def refresh_from_trackers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The whole run from captured tracker replies; returns each project's outcome."""
+    store = _store(spark, "tracker-refresh")
+    servers, projects, replies, issues, changes = (_t(spark, root, n) for n in (
+        "tracker_servers", "tracker_projects", "tracker_responses", "issue_rows", "change_rows"))
+    return refresh_from_replies(spark, servers, projects, replies, store, as_of,
+                                f"{store.root}/landing", issues, changes)
+
+
+def rebuild_store(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stored tables made anew from landed pages alone; returns the metrics."""
+    store = _store(spark, "rebuild")
+    return rebuild(spark, *_registry_pages(spark, root), store, as_of, f"{store.root}/landing")
+
+
 def compute_metric_store_written(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
                                  ) -> DataFrame:
     """All five metrics, overwriting a metric store with this run only."""
@@ -280,15 +316,15 @@ def compute_metric_store_written(spark: SparkSession, root: str, as_of=DEFAULT_A
 
 # ---------------------------------------------------------------- exports
 
-def _current_copies(spark, root, purpose):
+def _current_copies(spark, root, purpose, schema):
     work = new_run_dir(spark, purpose)
-    copies, _ = land_once(spark, *_registry_pages(spark, root), f"{work}/landing")
+    copies, _ = land_once(spark, *_registry_pages(spark, root, schema), f"{work}/landing")
     return copies, work
 
 
 def export_issue_lines(spark: SparkSession, root: str) -> DataFrame:
     """One export line per current landed issue, also written as text files."""
-    copies, work = _current_copies(spark, root, "issue-lines")
+    copies, work = _current_copies(spark, root, "issue-lines", PAGES_WITHOUT_CHANGES)
     lines = ex.issue_export_lines(copies)
     lines.select("line").write.text(f"{work}/lines")
     return lines
@@ -297,7 +333,7 @@ def export_issue_lines(spark: SparkSession, root: str) -> DataFrame:
 def export_change_audit(spark: SparkSession, root: str) -> DataFrame:
     """One audit line per changed field of current landed issues, also
     written as text files."""
-    copies, work = _current_copies(spark, root, "change-audit")
+    copies, work = _current_copies(spark, root, "change-audit", PAGES)
     lines = ex.change_audit_lines(copies)
     lines.select("line").write.text(f"{work}/lines")
     return lines
@@ -411,9 +447,10 @@ def _stream_table(spark: SparkSession, root: str, table: str, seed: str) -> Data
     pages = f"{root.rstrip('/')}/issue_pages.parquet"
     if any(f.endswith("/issue_pages.parquet") for f in spark.read.parquet(pages).inputFiles()):
         # A single landed file: stream its folder, admitting only that file.
-        run_to_end(loader, os.path.dirname(pages), file_name_glob=os.path.basename(pages))
+        run_to_end(loader, os.path.dirname(pages), file_name_glob=os.path.basename(pages),
+                   last_pages=True)
     else:
-        run_to_end(loader, pages)
+        run_to_end(loader, pages, last_pages=True)
     return store.read(table)
 
 

@@ -1,18 +1,24 @@
-"""The stored tables under one folder.
-
-``issues`` and ``changes`` are Parquet tables partitioned by
-``(server_id, project)``, so replacing a project rewrites only its
-partition: fresh rows go in with a dynamic partition overwrite, and a
-loaded project left without rows gets an empty overwrite of its own
-partition folder.  ``metrics`` holds the latest run only; ``rejects``
-holds the latest run's quarantined rows.  Every write is an overwrite of a
-well-defined set of partitions, so rerunning a stopped run converges to the
-same tables.
+"""The stored tables under one folder, kept as a series of loads.
+
+``issues``, ``changes``, ``metrics`` and ``rejects`` each consist of
+
+* ``rows/load=<n>``: the rows that load ``n`` wrote,
+* ``projects/load=<n>``: the projects that load ``n`` replaced, and
+* ``finished``: one row per finished load, written last.
+
+A row counts if its load is the latest finished one that replaced its
+project.  A load can also replace the whole table; earlier loads are then
+no longer read.  So a load becomes visible all at once, a stopped one is
+never seen and the next run takes over its number, and a project is emptied
+by a load that names it but brings no rows.  One writer at a time.
+
+Nothing is deleted: whoever runs the store removes folders of loads below
+``first_live_load`` when the disk is needed.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowmetrics.operators.fetches import PROJECT
-from flowmetrics.schemas import CHANGES, ISSUES, METRICS
+from flowmetrics.schemas import CHANGES, ISSUES, METRICS, PROJECTS
 
 QUARANTINE = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -31,24 +37,12 @@ QUARANTINE = T.StructType([
     T.StructField("item_index", T.IntegerType()),
     T.StructField("reasons", T.ArrayType(T.StringType())),
 ])
+FINISHED = T.StructType([
+    T.StructField("load", T.IntegerType()),
+    T.StructField("whole_table", T.BooleanType()),
+])
 
-PARTITIONED = {"issues": ISSUES, "changes": CHANGES}
-FLAT = {"metrics": METRICS, "rejects": QUARANTINE}
-
-
-def _data_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name not in PROJECT])
-
-
-def _by_partition(rows: DataFrame) -> DataFrame:
-    """Group rows by table partition before a partitioned write.
-
-    The rebalance hint lets adaptive execution split a project holding a
-    large share of the rows across several tasks and merge small projects,
-    so each partition gets a few well-sized files instead of one file per
-    project per input task.
-    """
-    return rows.hint("rebalance", *PROJECT)
+SCHEMAS = {"issues": ISSUES, "changes": CHANGES, "metrics": METRICS, "rejects": QUARANTINE}
 
 
 class TrackerStore:
@@ -61,74 +55,86 @@ class TrackerStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def schema(self, name: str) -> T.StructType:
-        return {**PARTITIONED, **FLAT}[name]
+    def _finished(self, name: str) -> list[tuple[int, bool]]:
+        """(load, whole table) of each finished load, oldest first; one row per run of a job."""
+        try:
+            done = self.spark.read.schema(FINISHED).parquet(f"{self.path(name)}/finished").collect()
+        except AnalysisException:  # no load has got this far yet
+            return []
+        return sorted((r.load, r.whole_table) for r in done)
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.schema(self.schema(name)).parquet(self.path(name))
-            return True
-        except AnalysisException:
-            return False
+        return bool(self._finished(name))
+
+    def first_live_load(self, name: str) -> int:
+        """The latest load that replaced the whole table; older ones are not read any more."""
+        return max(load for load, whole in self._finished(name) if whole)
+
+    def _read_loads(self, name: str, part: str, schema: T.StructType, loads: list[int]) -> DataFrame:
+        return reduce(DataFrame.unionByName, [
+            self.spark.read.schema(schema).parquet(f"{self.path(name)}/{part}/load={n}")
+            .withColumn("load", F.lit(n)) for n in loads])
 
     def read(self, name: str) -> DataFrame:
-        schema = self.schema(name)
-        df = self.spark.read.schema(schema).parquet(self.path(name))
-        return df.select(*schema.fieldNames())
-
-    def _write_new(self, name: str, rows: DataFrame) -> None:
-        rows = rows.select(*self.schema(name).fieldNames())
-        if name in PARTITIONED:
-            _by_partition(rows).write.mode("errorifexists").partitionBy(*PROJECT).parquet(
-                self.path(name))
-        else:
-            rows.write.mode("errorifexists").parquet(self.path(name))
+        """The current rows of a table."""
+        schema = SCHEMAS[name]
+        base = self.first_live_load(name)
+        later = [n for n, _ in self._finished(name) if n > base]
+        rows = self._read_loads(name, "rows", schema, [base, *later])
+        if later:
+            latest = (self._read_loads(name, "projects", PROJECTS, later)
+                      .groupBy(*PROJECT).agg(F.max("load").alias("latest_load")))
+            rows = rows.join(latest, PROJECT, "left").where(
+                F.col("load") == F.coalesce("latest_load", F.lit(base)))
+        return rows.select(*schema.fieldNames())
+
+    def _load(self, name: str, rows: DataFrame, replaced: DataFrame | None) -> None:
+        """Write one load of the whole table, or of the ``replaced`` projects."""
+        number = max((n for n, _ in self._finished(name)), default=-1) + 1
+        (rows.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite")
+         .parquet(f"{self.path(name)}/rows/load={number}"))
+        if replaced is not None:
+            (replaced.select(*PROJECT).distinct().write.mode("overwrite")
+             .parquet(f"{self.path(name)}/projects/load={number}"))
+        (self.spark.range(1).select(F.lit(number).alias("load"), F.lit(replaced is None).alias("whole_table"))
+         .coalesce(1).write.mode("append").parquet(f"{self.path(name)}/finished"))
+
+    def overwrite(self, name: str, rows: DataFrame) -> None:
+        """Replace a whole table with ``rows``, which may derive from the table itself."""
+        self._load(name, rows, None)
 
     def create(self, issues: DataFrame | None = None, changes: DataFrame | None = None,
-               tables: tuple[str, ...] = ("issues", "changes", "metrics", "rejects")) -> None:
-        """Create the missing ``tables``, empty or from an existing snapshot."""
+               tables: tuple[str, ...] = tuple(SCHEMAS)) -> None:
+        """Create the missing ``tables``, empty or from an existing snapshot.
+
+        A table whose first write was stopped is still missing.
+        """
         seeds = {"issues": issues, "changes": changes}
         for name in tables:
-            if self.exists(name):
-                continue
-            rows = seeds.get(name)
-            if rows is None:
-                rows = self.spark.createDataFrame([], self.schema(name))
-            self._write_new(name, rows)
-
-    def replace_projects(self, name: str, fresh: DataFrame, loaded: DataFrame) -> None:
-        """Replace the partitions of every ``loaded`` project by ``fresh`` rows.
-
-        Projects with fresh rows are replaced by one dynamic partition
-        overwrite; loaded projects without fresh rows are emptied.  Other
-        projects are not touched.
-        """
-        schema = self.schema(name)
-        (_by_partition(fresh.select(*schema.fieldNames())).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PROJECT).parquet(self.path(name)))
-        emptied = loaded.select(*PROJECT).join(
-            fresh.select(*PROJECT).distinct(), PROJECT, "left_anti")
-        # One row per emptied project: a control list sized like the
-        # project configuration.
-        targets = emptied.collect()
-        if not targets:
-            return
-        which = None
-        for r in targets:
-            cond = (F.col("server_id") == F.lit(r.server_id)) & (
-                F.col("project") == F.lit(r.project))
-            which = cond if which is None else which | cond
-        files = (self.spark.read.schema(schema).parquet(self.path(name))
-                 .where(which).select(F.input_file_name().alias("f")).distinct().collect())
-        # input_file_name() gives an encoded URI; decoding it once yields
-        # the partition folder as Spark named it on the file system.
-        folders = sorted({unquote(row.f.rsplit("/", 1)[0]) for row in files})
-        empty = self.spark.createDataFrame([], _data_schema(schema))
-        for folder in folders:
-            empty.write.mode("overwrite").parquet(folder)
+            if not self.exists(name):
+                seed = seeds.get(name)
+                self.overwrite(name, self._no_rows(name) if seed is None else seed)
 
-    def overwrite(self, name: str, rows: DataFrame) -> None:
-        """Replace a flat table (metrics, rejects) with ``rows``."""
-        rows.select(*self.schema(name).fieldNames()).write.mode("overwrite").parquet(
-            self.path(name))
+    def reset(self) -> None:
+        """Make all tables anew, empty, whatever they held before."""
+        for name in SCHEMAS:
+            self.overwrite(name, self._no_rows(name))
+
+    def _no_rows(self, name: str) -> DataFrame:
+        return self.spark.createDataFrame([], SCHEMAS[name])
+
+    def replace_projects(self, name: str, fresh: DataFrame, loaded: DataFrame,
+                         seed: DataFrame | None = None) -> None:
+        """Replace the rows of every ``loaded`` project by ``fresh`` ones.
+
+        A loaded project without fresh rows ends empty; other projects keep
+        their rows.  A table that does not exist yet starts from ``seed``, of
+        which only the projects that stay are copied.
+        """
+        if self.exists(name):
+            self._load(name, fresh, loaded)
+        elif seed is None:
+            self.overwrite(name, fresh)
+        else:
+            kept = seed.join(loaded.select(*PROJECT), PROJECT, "left_anti")
+            self.overwrite(name, kept.unionByName(fresh))

@@ -114,6 +114,20 @@ PAGES = T.StructType([
     T.StructField("issues", T.ArrayType(ISSUE)),
 ])
 
+
+
+def _replace_field(struct: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, dtype if f.name == name else f.dataType)
+                         for f in struct.fields])
+
+
+# Pages as read by jobs that use only part of each issue: Parquet then skips
+# the rest, above all the changelogs, which make up most of a page.
+PAGES_WITHOUT_CHANGES = _replace_field(PAGES, "issues", T.ArrayType(
+    T.StructType([f for f in ISSUE.fields if f.name != "changelog"])))
+PAGES_OF_CHANGES = _replace_field(PAGES, "issues", T.ArrayType(
+    T.StructType([f for f in ISSUE.fields if f.name != "fields"])))
+
 # The page envelope as the tracker's search call returns it (JSON body).
 SEARCH_RESPONSE = T.StructType([
     T.StructField("startAt", T.IntegerType()),
@@ -122,6 +136,17 @@ SEARCH_RESPONSE = T.StructType([
     T.StructField("issues", T.ArrayType(ISSUE)),
 ])
 
+# Captured tracker replies, one per search call tried.
+REPLIES = T.StructType([
+    T.StructField("server_id", T.LongType()),
+    T.StructField("project", T.StringType()),
+    T.StructField("startAt", T.IntegerType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("responded_at", T.TimestampNTZType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 # Column width limits of the stored tables (characters); every listed
 # column of the issue and change tables is also NOT NULL.
 ISSUE_WIDTHS = {"project": 50, "issue_key": 50, "status": 50, "assignee": 50, "summary": 500}
@@ -142,5 +167,6 @@ TABLES = {
     "issue_rows": ISSUES,
     "change_rows": CHANGES,
     "issue_pages": PAGES,
+    "tracker_responses": REPLIES,
     "metric_store": METRICS,
 }

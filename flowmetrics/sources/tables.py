@@ -9,6 +9,7 @@ the columns a plan uses are read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from flowmetrics.schemas import TABLES
 
@@ -17,9 +18,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan table ``name`` under ``root`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str,
+               schema: StructType | None = None) -> DataFrame:
+    """Scan table ``name`` under ``root`` with its declared schema, or with
+    a narrower ``schema`` that leaves out nested fields."""
+    return spark.read.schema(schema or TABLES[name]).parquet(table_path(root, name))
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

@@ -1,26 +1,29 @@
 """Structured Streaming loader for landed search pages.
 
-Pages arrive as Parquet files in any order and in any batches.  Each
-micro-batch
-
-1. lands its pages under the loader's folder, keyed by batch id (a replayed
-   batch overwrites its own folder, so nothing is lost or repeated);
-2. finds, among the projects it touched, those whose latest fetch over all
-   pages landed so far is one of the batch's fetches -- pages of an older
-   fetch arriving late change nothing;
-3. re-derives those projects from all their landed pages exactly as the
-   batch load does (latest fetch, latest copy of each issue, quarantine)
-   and replaces their partitions in the store.
-
-Progress lives in the streaming checkpoint; after every page has arrived
-the tables equal those of a batch load over the same pages.
+Pages arrive as Parquet files in any order and in any batches.  Only the
+newest fetch seen of a worklist project counts, and it replaces the
+project's stored rows once all its pages have arrived: the one at offset 0
+and one at every further multiple of the page size below the total.  Pages of
+older fetches are ignored, whenever they arrive.
+
+Between batches the loader keeps the newest fetch of each project and the
+pages of those that are still incomplete.  Batch ``n`` derives this state from
+that of batch ``n - 1`` and writes it last, so a batch that is stopped and
+replayed gives the same result.  The cost of a batch follows from the pages it
+brings and those still waiting, not from all pages ever landed.
+
+``load_waiting`` loads the fetches that are still incomplete.  Call it when no
+more pages will come: the tables then equal those of a batch load over the same
+pages.  If pages do come later, the stream goes on as if it hadn't been called.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowmetrics.operators.fetches import FETCH, PROJECT, current_fetches, latest_copies
+from flowmetrics.operators.fetches import FETCH, PROJECT, complete_fetches, latest_copies
 from flowmetrics.operators.flatten import TAGS
 from flowmetrics.plans.landing import (
     landed_change_rows,
@@ -32,6 +35,8 @@ from flowmetrics.plans.landing import (
 from flowmetrics.plans.store import TrackerStore
 from flowmetrics.schemas import PAGES
 
+NEWEST = "server_id bigint, project string, fetched_at timestamp_ntz, complete boolean"
+
 
 class PageStreamLoader:
     """Apply a stream of landed pages to the stored tables."""
@@ -44,32 +49,54 @@ class PageStreamLoader:
         self.work_dir = work_dir.rstrip("/")
         self.tables = tables
 
-    @property
-    def landed_path(self) -> str:
-        return f"{self.work_dir}/landed"
+    def _state(self, batch_id: int, part: str) -> str:
+        return f"{self.work_dir}/state/{batch_id:09d}/{part}"
 
-    def landed_pages(self) -> DataFrame:
-        return (self.spark.read.schema(PAGES).option("recursiveFileLookup", "true")
-                .parquet(self.landed_path))
+    def _landed(self, df: DataFrame, path: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select(*PAGES.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.landed_path}/batch-{batch_id:09d}")
-        arrived = self.spark.read.schema(PAGES).parquet(
-            f"{self.landed_path}/batch-{batch_id:09d}").select(*FETCH).distinct()
-        touched = arrived.select(*PROJECT).distinct()
-        pages = self.landed_pages().join(touched, PROJECT, "left_semi")
-        current = current_fetches(pages, self.worklist)
-        # Only projects whose newest fetch came in with this batch change.
-        current = current.join(arrived, FETCH, "left_semi")
-        step = f"{self.work_dir}/batches/{batch_id:09d}"
-        current.write.mode("overwrite").parquet(f"{step}/loaded")
-        loaded = self.spark.read.parquet(f"{step}/loaded")
-        if loaded.limit(1).count() == 0:
-            return
-        copies = latest_copies(pages.join(loaded, FETCH, "left_semi"))
-        copies.select(*TAGS, "issue").write.mode("overwrite").parquet(f"{step}/copies")
-        copies = self.spark.read.parquet(f"{step}/copies")
+        arrived = batch.select(*PAGES.fieldNames()).join(self.worklist, PROJECT, "left_semi")
+        arrived = self._landed(arrived, f"{self.work_dir}/batches/{batch_id:09d}/pages")
+        seen = arrived.select(*FETCH, F.lit(False).alias("complete"))
+        if batch_id:
+            seen = seen.unionByName(self.spark.read.schema(NEWEST).parquet(
+                self._state(batch_id - 1, "newest")))
+            arrived = arrived.unionByName(self.spark.read.schema(PAGES).parquet(
+                self._state(batch_id - 1, "waiting")))
+        newest = seen.groupBy(*PROJECT).agg(
+            F.max(F.struct("fetched_at", "complete")).alias("fetch")).select(*PROJECT, "fetch.*")
+        # Pages of a fetch that is loaded already are copies.
+        waiting = arrived.join(newest.where("NOT complete"), FETCH, "left_semi")
+        loaded = self._landed(complete_fetches(waiting),
+                              f"{self.work_dir}/batches/{batch_id:09d}/loaded")
+        if not loaded.isEmpty():
+            self._replace(waiting.join(loaded, FETCH, "left_semi"), loaded,
+                          f"{self.work_dir}/batches/{batch_id:09d}")
+        self._landed(waiting.join(loaded, FETCH, "left_anti"), self._state(batch_id, "waiting"))
+        newest = newest.join(loaded.withColumn("now", F.lit(True)), FETCH, "left").select(
+            *FETCH, (F.col("complete") | F.col("now").isNotNull()).alias("complete"))
+        self._landed(newest, self._state(batch_id, "newest"))
+        (self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+         .write.mode("append").parquet(f"{self.work_dir}/finished"))
+
+    def last_batch_id(self) -> int | None:
+        """The last finished batch, also of earlier runs on the same folder."""
+        try:
+            done = self.spark.read.schema("batch_id long").parquet(f"{self.work_dir}/finished")
+        except AnalysisException:  # no batch yet
+            return None
+        return done.agg(F.max("batch_id")).first()[0]
+
+    def load_waiting(self, last_batch_id: int) -> None:
+        """Load the newest fetches that are incomplete after batch ``last_batch_id``."""
+        pages = self.spark.read.schema(PAGES).parquet(self._state(last_batch_id, "waiting"))
+        loaded = pages.select(*FETCH).distinct()
+        self._replace(pages, loaded, f"{self.work_dir}/waiting/{last_batch_id:09d}")
+
+    def _replace(self, pages: DataFrame, loaded: DataFrame, step: str) -> None:
+        copies = self._landed(latest_copies(pages).select(*TAGS, "issue"), f"{step}/copies")
         issue_rows = landed_issue_rows(copies)
         change_rows = landed_change_rows(copies)
         quarantine(issue_rows, change_rows).write.mode("overwrite").parquet(f"{step}/rejects")
@@ -96,11 +123,18 @@ class PageStreamLoader:
 
 def run_to_end(loader: PageStreamLoader, pages_path: str,
                max_files_per_trigger: int | None = None,
-               file_name_glob: str | None = None) -> None:
-    """Process every page available now, then stop."""
+               file_name_glob: str | None = None, last_pages: bool = False) -> None:
+    """Process every page available now, then stop.
+
+    ``last_pages`` says that no more will come, so that fetches which miss a
+    page are loaded too.
+    """
     query = loader.start(pages_path, max_files_per_trigger, available_now=True,
                          file_name_glob=file_name_glob)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
+    if last_pages:
+        last = loader.last_batch_id()
+        if last is not None:
+            loader.load_waiting(last)

@@ -50,3 +50,9 @@ def test_metric_store_has_no_python(spark, root):
 def test_page_key_scan_reads_only_keys(spark, root):
     plan = _plan(jobs.page_gaps(spark, root))
     assert "changelog" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("job", [jobs.flatten_issues, jobs.flatten_issues_lossless,
+                                 jobs.latest_page_issues, jobs.stray_pages])
+def test_issue_jobs_skip_changelogs(spark, root, job):
+    assert "changelog" not in _plan(job(spark, root))

@@ -43,3 +43,31 @@ def test_create_keeps_existing_tables(spark, tmp_path):
                  tables=("issues", "metrics"))
     assert [r.issue_key for r in store.read("issues").collect()] == ["AP-1"]
     assert store.read("metrics").count() == 0
+
+
+def test_stopped_first_write_is_made_again(spark, tmp_path):
+    store = TrackerStore(spark, str(tmp_path / "store"))
+    seed = spark.createDataFrame([_issue(1, "AP", "AP-1"), _issue(2, "ZZ", "ZZ-1")], ISSUES)
+    # What a stopped write leaves: some rows, but no entry among the finished loads.
+    seed.limit(1).write.parquet(f"{store.path('issues')}/rows/load=0")
+    assert not store.exists("issues")
+    store.create(issues=seed, tables=("issues",))
+    assert rows_of(store.read("issues").collect()) == rows_of(seed.collect())
+
+
+def test_reset_forgets_stored_rows(spark, tmp_path):
+    store = TrackerStore(spark, str(tmp_path / "store"))
+    store.create(issues=spark.createDataFrame([_issue(1, "AP", "AP-1")], ISSUES))
+    store.reset()
+    assert store.read("issues").count() == 0
+    assert store.read("issues").schema == ISSUES
+
+
+def test_seed_copies_only_projects_that_stay(spark, tmp_path):
+    store = TrackerStore(spark, str(tmp_path / "store"))
+    seed = spark.createDataFrame([_issue(1, "AP", "AP-1"), _issue(2, "ZZ", "ZZ-1")], ISSUES)
+    fresh = spark.createDataFrame([_issue(1, "AP", "AP-2")], ISSUES)
+    loaded = spark.createDataFrame([(1, "AP")], "server_id bigint, project string")
+    store.replace_projects("issues", fresh, loaded, seed)
+    assert sorted(r.issue_key for r in store.read("issues").collect()) == ["AP-2", "ZZ-1"]
+    assert spark.read.parquet(f"{store.path('issues')}/rows").count() == 2
