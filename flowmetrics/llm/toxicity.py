@@ -125,6 +125,15 @@ def hash_order(word: bytes) -> int:
     return int.from_bytes(word[-8:].ljust(8), "little") * 0x9E3779B97F4A7C15 % 2 ** 64
 
 
+def word_sets(words: pa.ListArray) -> list[set[bytes]]:
+    """The words of each row.  Rows share one object per distinct word, which keeps the sample small."""
+    flat = words.flatten().dictionary_encode()
+    names, codes = flat.dictionary.to_pylist(), flat.indices.to_numpy()
+    lengths = words.value_lengths().to_numpy()
+    ends = np.cumsum(lengths)
+    return [{names[i] for i in codes[start:end]} for start, end in zip(ends - lengths, ends)]
+
+
 def rate_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   toxic_col: str = "toxic") -> DataFrame:
     """Expected severity of every document.
@@ -142,8 +151,9 @@ def rate_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   .orderBy(F.xxhash64("id"), "toxic").limit(SAMPLE_ROWS), "toxicity-sample")
     sample = source.join(F.broadcast(chosen), "id").select("toxic", "text").mapInArrow(
         _sampled_words, "toxic int, words array<binary>").toArrow()
-    rows = [set(words) for words in sample["words"].to_pylist()]
+    rows = word_sets(sample["words"].combine_chunks())
     toxic = np.array(sample["toxic"].to_pylist(), np.int64) == 1
+    del sample
     model = fit_severity(rows, graded(rows, toxic))
     return source.mapInArrow(_rate(model), "id bigint, severity double").select(
         F.col("id").alias(id_col), "severity", (F.col("severity") >= model.cut).alias("toxic"))
