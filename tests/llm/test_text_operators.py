@@ -142,6 +142,20 @@ def test_toxicity_on_rows_that_were_not_labelled(spark, docs):
     assert not any(r["toxic"] for r in toxicity.rate_toxicity(docs, table.where("false")).collect())
 
 
+def test_toxic_words_count_wherever_they_stand_in_a_long_text(spark):
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(3000)]
+    insults = ["blockhead", "dunce", "fool"]
+    rows = []
+    for i in range(400):
+        words = rng.sample(vocabulary, 1500) + (rng.sample(insults, 2) if i % 4 == 0 else [])
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    rated = toxicity.rate_toxicity(table, table.where("doc_id < 200")).where("doc_id >= 200").collect()
+    assert [r["doc_id"] for r in rated if r["toxic"] != (r["doc_id"] % 4 == 0)] == []
+
+
 def test_mixing_reaches_the_target_shares(spark):
     table = spark.range(20_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "rare").otherwise("common").alias("source"),
