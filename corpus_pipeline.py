@@ -10,27 +10,35 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowmetrics.llm import exact_dedup, jaccard_join, mixing, quality_rules, sentence_pieces
-from flowmetrics.llm.storage import drop_rejected, land
+from flowmetrics.llm.storage import drop_rejected, land, number_rows
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = quality_rules.judge_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return drop_rejected(docs, judged.where("NOT kept").select("doc_id"))
+    rows = number_rows(docs)
+    judged = quality_rules.judge_quality(rows, spark.read.parquet(f"{root}/labels.parquet"), row_col="row_key")
+    return drop_rejected(rows, judged.where("NOT kept").select("row_key"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of equal texts, keep the document with the largest id."""
-    decided = exact_dedup.deduplicate(docs, exact_dedup.new_index(docs))
-    return drop_rejected(docs, decided.where("NOT kept").select("doc_id"))
+    """Of equal texts, keep one row, with the largest id."""
+    rows = number_rows(docs)
+    named = rows.select(F.struct("doc_id", "row_key").alias("row"), "text")
+    decided = exact_dedup.deduplicate(named, exact_dedup.new_index(named, "row"), "row")
+    return drop_rejected(rows, decided.where("NOT kept").select("row.row_key"))
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group linked by four fifths of their five-word shingles, keep the smallest id."""
-    groups = jaccard_join.similar_groups(docs, width=5, part=8, whole=10)
-    return drop_rejected(docs, groups.where("component_id <> doc_id").select("doc_id"))
+    """Of each group linked by four fifths of their five-word shingles, keep one row, with the smallest id."""
+    rows = number_rows(docs)
+    groups = jaccard_join.similar_groups(rows, width=5, part=8, whole=10, id_col="row_key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")  # rows without an id come last
+    first = (groups.join(rows.select("row_key", "doc_id"), "row_key")
+             .groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key")))
+    return drop_rejected(rows, rows.select("row_key").join(first, "row_key", "left_anti").select("row_key"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

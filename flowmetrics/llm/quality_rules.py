@@ -70,13 +70,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 len(text) - len(text.translate(None, string.punctuation.encode())),
                 len(text) - len(text.translate(None, string.ascii_uppercase.encode())), len(set(words))))
         columns = np.array(rows, np.int64).reshape(-1, len(COUNTS)).T
-        yield pa.RecordBatch.from_arrays([batch["id"], *map(pa.array, columns)], ["id", *COUNTS])
+        names = [c for c in batch.schema.names if c != "text"]
+        yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), *map(pa.array, columns)], [*names, *COUNTS])
 
 
-def rule_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The counts of ``COUNTS`` for every row, with its id as ``id``."""
-    source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return source.mapInArrow(_count, "id bigint, " + ", ".join(f"{c} bigint" for c in COUNTS))
+def rule_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
+    """The counts of ``COUNTS`` for every row, with its id as ``id`` and its key, if ``row_col`` names one, as ``row``."""
+    row = [F.col(row_col).cast("bigint").alias("row")] if row_col else []
+    source = docs.select(F.col(id_col).cast("bigint").alias("id"), *row, F.col(text_col).cast("binary").alias("text"))
+    return source.mapInArrow(_count, ", ".join(f"{c} bigint" for c in [*source.columns[:-1], *COUNTS]))
 
 
 def features(counts: np.ndarray, typical: np.ndarray | None = None) -> np.ndarray:
@@ -161,7 +163,8 @@ def calibrated_threshold(scored: DataFrame, labels: DataFrame, id_col: str = "do
     return float(SCORE_STEPS - np.argmin(cost[::-1])) / SCORE_STEPS
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  row_col: str | None = None) -> DataFrame:
     """Rule counts, anomaly score and verdict for every document.
 
     Returns one row per input row: the id, the columns of ``COUNTS``,
@@ -170,18 +173,20 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     1 for good documents; without any, only ``base_failed`` rejects.
 
     Null texts count as empty and fail.  Rows that repeat an id are judged one
-    by one.
+    by one; ``row_col`` can name a whole-number key that tells them apart, which
+    then follows the id in the result.
     """
-    counts = land(rule_counts(docs, id_col, text_col), "rule-counts")
+    counts = land(rule_counts(docs, id_col, text_col, row_col), "rule-counts")
     sample = counts.orderBy(F.xxhash64("id", *COUNTS)).limit(SAMPLE_ROWS).select(*COUNTS).collect()
     sample = np.array(sample or [[0] * len(COUNTS)], np.int64)
     typical = np.median(features(sample), axis=0)
     forest = fit_forest(features(sample, typical))
-    names = ", ".join(f"{c} bigint" for c in COUNTS)
-    scored = land(counts.mapInArrow(_score(forest, typical), f"id bigint, {names}, anomaly double").withColumn(
+    names = ", ".join(f"{c} bigint" for c in counts.columns)
+    scored = land(counts.mapInArrow(_score(forest, typical), f"{names}, anomaly double").withColumn(
         "base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")), "quality")
     threshold = calibrated_threshold(scored, labels, id_col)
-    return scored.select(F.col("id").alias(id_col), *COUNTS, "anomaly", "base_failed",
+    row = [F.col("row").alias(row_col)] if row_col else []
+    return scored.select(F.col("id").alias(id_col), *row, *COUNTS, "anomaly", "base_failed",
                          F.expr(f"NOT base_failed AND anomaly <= {threshold}D").alias("kept"))
 
 

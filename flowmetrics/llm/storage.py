@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowmetrics.session import new_run_dir
 
@@ -18,10 +19,24 @@ def land(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def drop_rejected(docs: DataFrame, rejected: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the documents whose id is in ``rejected``, a table of one column.
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``row_key`` that differs from row to row and is the same at every read.
 
-    Rows that share an id stand or fall together, and so do rows without one.
+    Ids can be missing, or shared by different texts; decisions on single rows
+    go by this key.  It is made of the row's Parquet file and place there, so
+    only tables that are not read straight from such files are written first.
     """
-    ids = land(rejected.toDF("rejected_id").distinct(), "rejected")
-    return docs.join(ids, docs[id_col].eqNullSafe(ids["rejected_id"]), "left_anti")
+    plan = docs._jdf.queryExecution().analyzed().toString().strip()
+    if not (plan.startswith("Relation [") and plan.endswith("] parquet")):
+        docs = land(docs, "rows")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index"))
+    files = sorted(r["row_file"] for r in placed.select("row_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "file_number bigint, row_file string")
+    return placed.join(F.broadcast(numbers), "row_file").select(
+        *docs.columns, (F.col("file_number") * 2 ** 40 + F.col("row_index")).alias("row_key"))
+
+
+def drop_rejected(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``rows`` of ``number_rows`` without those whose key is in ``rejected``, a table of one column, and without the key."""
+    keys = land(rejected.toDF("rejected_key"), "rejected")
+    return rows.join(keys, rows["row_key"] == keys["rejected_key"], "left_anti").drop("row_key")
