@@ -42,3 +42,9 @@ def test_row_keys_are_unique_and_stay(spark, tmp_path):
         first = sorted(map(tuple, rows.collect()))
         assert len({r[-1] for r in first}) == len(first) == table.count()
         assert sorted(map(tuple, rows.repartition(5).collect())) == first
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_copy, corpus_pipeline.keep_one_version])
+def test_a_corpus_that_was_landed_twice_is_kept_once(spark, stage):
+    rows = [(1, prose(1)), (2, prose(2)), (None, prose(3))]
+    assert kept_by(stage, spark, rows * 2) == sorted(rows, key=str)
