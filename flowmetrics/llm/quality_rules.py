@@ -1,8 +1,8 @@
 """Quality rules: an isolation forest over rule statistics of each text.
 
 The rules count what junk pages have much of: repeated lines and passages,
-symbols, punctuation, capitals.  An isolation forest, fitted on a bounded
-sample, measures how few random cuts set a document apart from the others.
+symbols, punctuation, capitals.  An isolation forest, each tree of which
+is grown on a few rows drawn from all documents, measures how few random cuts set a document apart from the others.
 The score above which documents are rejected is calibrated on labelled rows so
 that hardly any good document is lost.
 """
@@ -26,7 +26,6 @@ WINDOW = 8
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_punctuation", "n_capitals",
           "n_distinct_words"]
 TREES, TREE_ROWS = 200, 256
-SAMPLE_ROWS = 20_000  # the forest is fitted on at most this many documents
 PRIOR_WORDS = 50  # statistics of a short text are drawn to the typical ones, as if it had so many more words
 GOOD_WEIGHT = 20  # a lost share of the good documents counts as much as twenty times that share of bad ones kept
 SCORE_STEPS = 1000
@@ -117,7 +116,10 @@ def expected_depth(n: int) -> float:
 
 
 def fit_forest(sample: np.ndarray, seed: int = 0) -> Forest:
-    """Trees of random cuts, each over ``TREE_ROWS`` rows drawn from ``sample``."""
+    """Trees of random cuts, each over ``TREE_ROWS`` rows drawn from ``sample``.
+
+    A sample in random order that has enough rows for all trees is dealt out to them.
+    """
     random, levels = np.random.default_rng(seed), int(np.log2(TREE_ROWS))
     shape = (TREES, 2 ** (levels + 1) - 1)
     forest = Forest(np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape))
@@ -137,10 +139,27 @@ def fit_forest(sample: np.ndarray, seed: int = 0) -> Forest:
             forest.depth[tree, 2 * node + 1] = forest.depth[tree, node]
 
     for tree in range(TREES if len(sample) else 0):
-        grow(tree, 0, 0, sample[random.choice(len(sample), min(TREE_ROWS, len(sample)), replace=False)])
+        if len(sample) >= TREES * TREE_ROWS:
+            drawn = slice(tree * TREE_ROWS, (tree + 1) * TREE_ROWS)
+        else:
+            drawn = random.choice(len(sample), min(TREE_ROWS, len(sample)), replace=False)
+        grow(tree, 0, 0, sample[drawn])
     return forest
 
 
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = features(np.stack([batch[c].to_numpy() for c in COUNTS], axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in found.T], [f"f{i}" for i in range(found.shape[1])])
+
+
+def typical_features(counts: DataFrame) -> np.ndarray:
+    """The median of each rule statistic over all rows of ``counts``."""
+    names = [f"f{i}" for i in range(features(np.zeros((1, len(COUNTS)))).shape[1])]
+    found = counts.select(*COUNTS).mapInArrow(_features, ", ".join(f"{c} double" for c in names))
+    return np.array([x or 0.0 for x in found.agg(*(F.percentile_approx(c, 0.5, 10_000) for c in names)).first()])
+
+
 def _score(forest: Forest, typical: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,9 +196,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     then follows the id in the result.
     """
     counts = land(rule_counts(docs, id_col, text_col, row_col), "rule-counts")
-    sample = counts.orderBy(F.xxhash64("id", *COUNTS)).limit(SAMPLE_ROWS).select(*COUNTS).collect()
-    sample = np.array(sample or [[0] * len(COUNTS)], np.int64)
-    typical = np.median(features(sample), axis=0)
+    drawn = counts.orderBy(F.xxhash64("id", *COUNTS)).limit(TREES * TREE_ROWS).select(*COUNTS).toArrow()
+    sample = np.stack([drawn[c].to_numpy() for c in COUNTS], axis=1)
+    typical = typical_features(counts)
     forest = fit_forest(features(sample, typical))
     names = ", ".join(f"{c} bigint" for c in counts.columns)
     scored = land(counts.mapInArrow(_score(forest, typical), f"{names}, anomaly double").withColumn(

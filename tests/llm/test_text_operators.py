@@ -127,6 +127,15 @@ def test_quality_rejects_junk_and_keeps_prose(spark):
     assert unlabelled.count() == 0
 
 
+def test_trees_draw_from_all_documents(spark, monkeypatch):
+    seen = []
+    fit = quality_rules.fit_forest
+    monkeypatch.setattr(quality_rules, "fit_forest", lambda sample: seen.append(len(sample)) or fit(sample))
+    table = spark.range(30_000).selectExpr("id AS doc_id", "concat('alpha beta ', id) AS text")
+    quality_rules.judge_quality(table, spark.createDataFrame([], "doc_id bigint, quality int"))
+    assert seen == [30_000]
+
+
 def test_toxicity_on_rows_that_were_not_labelled(spark, docs):
     rng = random.Random(2)
     insults = ["blockhead", "nitwit", "numbskull"]
