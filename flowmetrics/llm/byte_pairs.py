@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmetrics.llm.word_blocks import documents, number_words, pack, store_blocks, unpack
+from flowmetrics.llm.word_blocks import documents, number_words, pack, squeeze, store_blocks, unpack, unsqueeze
 
 PARTS = 1024  # distinct words meet in so many groups
 # How the vocabulary cuts a text before it merges bytes.
@@ -38,11 +38,12 @@ def token_ranks(ranks_file: str) -> dict[bytes, int]:
 
 
 def _dictionaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks whose words are numbered in the order of their parts."""
+    """Blocks whose words are numbered in the order of their parts, and by alphabet within, which packs well."""
     for block in number_words(batches):
         words = [w.encode() for w in block.words]
         parts = np.fromiter(map(crc32, words), np.uint32, len(words)) % PARTS
-        order = np.argsort(parts, kind="stable")
+        order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
+        order = order[np.argsort(parts[order], kind="stable")]
         numbers = np.empty(len(order), np.uint32)
         numbers[order] = np.arange(len(order))
         ends = np.searchsorted(parts[order], np.arange(PARTS + 1))
@@ -50,10 +51,10 @@ def _dictionaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pydict({
             "block": [block.key], "ids": [block.ids], "sizes": [block.sizes.astype("<u4").tobytes()],
             "places": [pack(numbers[block.places])],
-            "words": [[{"part": p, "words": BETWEEN.join(words[a:b])}
+            "words": [[{"part": p, "size": len(joined := BETWEEN.join(words[a:b])), "words": squeeze(joined)}
                        for p, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]]},
             pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.binary()), ("places", pa.binary()),
-                       ("words", pa.list_(pa.struct([("part", pa.int32()), ("words", pa.binary())])))]))
+                       ("words", pa.list_(pa.struct([("part", pa.int32()), ("size", pa.int32()), ("words", pa.binary())])))]))
 
 
 def _encode(ranks_file: str, pattern: str) -> Callable:
@@ -71,24 +72,27 @@ def _encode(ranks_file: str, pattern: str) -> Callable:
 
         part, known = None, WordIds()
         for batch in batches:
-            sizes, ids = [], []
-            for number, words in zip(batch["part"].to_pylist(), batch["words"].to_pylist()):
+            rows = []
+            for number, size, words in zip(*(batch[name].to_pylist() for name in ("part", "size", "words"))):
                 if number != part:  # parts come one after another and share no words
                     part, known = number, WordIds()
-                found = list(map(known.__getitem__, words.split(BETWEEN)))
-                sizes.append(np.fromiter(map(len, found), "<u4", len(found)).tobytes())
-                ids.append(b"".join(found))
-            yield pa.RecordBatch.from_arrays([batch["block"], batch["part"], pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())],
-                                             ["block", "part", "sizes", "ids"])
+                found = list(map(known.__getitem__, unsqueeze(words, size).split(BETWEEN)))
+                lengths, joined = np.fromiter(map(len, found), np.uint32, len(found)) // 4, b"".join(found)
+                rows.append((len(lengths), pack(lengths), pack(np.frombuffer(joined, "<u4"))))
+            counts, lengths, ids = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [batch["block"], batch["part"], pa.array(counts, pa.int32()), pa.array(lengths, pa.binary()), pa.array(ids, pa.binary())],
+                ["block", "part", "words", "lengths", "ids"])
     return run
 
 
 def _reassemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of each document of a block."""
-    words = words.sort_by("part")
-    joined = b"".join(words["ids"].to_pylist())
-    ends = np.frombuffer(b"".join(words["sizes"].to_pylist()), "<u4").cumsum(dtype=np.int64).tolist()
-    known = [joined[a:b] for a, b in zip([0, *ends], ends)]
+    known = []
+    for part in words.sort_by("part").to_pylist():
+        ends = 4 * unpack(part["lengths"], part["words"]).cumsum(dtype=np.int64)
+        ids = unpack(part["ids"], int(ends[-1]) // 4).tobytes()
+        known += [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
     schema, found = pa.schema([("id", pa.int64()), ("ids", pa.list_(pa.int32()))]), []
     for block in blocks.to_pylist():
         sizes = np.frombuffer(block["sizes"], "<u4")
@@ -112,10 +116,10 @@ def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT, id_col: str =
     rows give no rows.
     """
     blocks = store_blocks(documents(docs, id_col, text_col).mapInArrow(
-        _dictionaries, "block bigint, ids array<bigint>, sizes binary, places binary, words array<struct<part int, words binary>>"),
+        _dictionaries, "block bigint, ids array<bigint>, sizes binary, places binary, words array<struct<part int, size int, words binary>>"),
         "word-blocks")
     words = (blocks.select("block", F.inline("words")).repartition("part").sortWithinPartitions("part")
-             .mapInArrow(_encode(ranks_file, pattern), "block bigint, part int, sizes binary, ids binary"))
+             .mapInArrow(_encode(ranks_file, pattern), "block bigint, part int, words int, lengths binary, ids binary"))
     return (blocks.select("block", "ids", "sizes", "places").groupBy("block").cogroup(words.groupBy("block"))
             .applyInArrow(_reassemble, "id bigint, ids array<int>").withColumnRenamed("id", id_col))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flowmetrics.session import new_run_dir
 
-BLOCK_BYTES = 16_000_000  # of text; a longer document has a block of its own
+BLOCK_BYTES = 10_000_000  # of text; a longer document has a block of its own
 WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # White space other than space and line feed can merge with what follows it.
 OTHER_SPACE = re.compile(r"[\t\v-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -69,14 +69,22 @@ def number_words(batches: Iterator[pa.RecordBatch], start: str = "") -> Iterator
         yield block()
 
 
+def squeeze(data: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=9).compress(data, asbytes=True)
+
+
+def unsqueeze(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, size, codec="zstd", asbytes=True)
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """32-bit numbers in few bytes: all lowest bytes, then all second ones, and so on, compressed."""
     planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    return squeeze(planes.tobytes())
 
 
 def unpack(data: bytes, count: int) -> np.ndarray:
-    planes = pa.decompress(data, 4 * count, codec="zstd", asbytes=True)
+    planes = unsqueeze(data, 4 * count)
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
