@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -109,17 +110,34 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
-def _tokens(side: ByteTokens | Pieces, words: list[str]) -> list[list[int]]:
-    return list(chain.from_iterable(side.encode(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)))
+class Tokens(NamedTuple):
+    """Tokens of words, one word after another."""
+
+    ids: np.ndarray
+    sizes: np.ndarray  # tokens of each word
+    changed: np.ndarray  # whether the tokens of a word stand for other bytes
+
+    def without(self, words: np.ndarray) -> Tokens:
+        return Tokens(self.ids[~np.repeat(words, self.sizes)], np.where(words, 0, self.sizes), self.changed)
+
+
+def tokens_of(words: list[str], side: ByteTokens | Pieces) -> Tokens:
+    found = []
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        some = words[start:start + WORDS_AT_ONCE]
+        tokens = side.encode(some)
+        found.append((np.fromiter(chain.from_iterable(tokens), np.int64), np.fromiter(map(len, tokens), np.int64, len(some)),
+                      np.fromiter((b"".join(map(side.bytes.__getitem__, ids)) != word.encode() for ids, word in zip(tokens, some)),
+                                  bool, len(some))))
+    return Tokens(*map(np.concatenate, zip(*found))) if found else Tokens(*(np.empty(0, kind) for kind in (np.int64, np.int64, bool)))
 
 
 class WordAlignments:
     """Groups and links of words, one word after another."""
 
-    def __init__(self, a: list[list[int]], b: list[list[int]], a_sizes: np.ndarray, b_sizes: np.ndarray) -> None:
-        self.n_a, self.n_b = (np.fromiter(map(len, side), np.int64, len(side)) for side in (a, b))
-        a_ids, b_ids = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
-        a_ends, b_ends = (sizes[ids].cumsum(dtype=np.uint32) for sizes, ids in ((a_sizes, a_ids), (b_sizes, b_ids)))
+    def __init__(self, a: Tokens, b: Tokens, a_bytes: np.ndarray, b_bytes: np.ndarray) -> None:
+        self.n_a, self.n_b, a_ids, b_ids = a.sizes, b.sizes, a.ids, b.ids
+        a_ends, b_ends = a_bytes[a_ids].cumsum(dtype=np.uint32), b_bytes[b_ids].cumsum(dtype=np.uint32)
         last_a, last_b = np.ones(len(a_ids), bool), np.ones(len(b_ids), bool)
         inner_a, inner_b = inner_tokens(a_ends, b_ends)
         last_a[inner_a], last_b[inner_b] = False, False
@@ -133,11 +151,11 @@ class WordAlignments:
         # In text form, the tokens of a group stand together: first side, then second.
         group_a, group_b = last_a.cumsum() - last_a, last_b.cumsum() - last_b
         tokens = np.empty(len(a_ids) + len(b_ids), object)
-        tokens[np.arange(len(a_ids)) + np.append(0, np.flatnonzero(last_b) + 1)[group_a]] = [
-            f"{i}{'|' if last else ','}" for i, last in zip(a_ids.tolist(), last_a.tolist())]
-        tokens[np.arange(len(b_ids)) + (np.flatnonzero(last_a) + 1)[group_b]] = [
-            f"{i}{';' if last else ','}" for i, last in zip(b_ids.tolist(), last_b.tolist())]
-        borders, tokens = np.append(0, (self.n_a + self.n_b).cumsum()).tolist(), tokens.tolist()
+        vocabulary = max(len(a_bytes), len(b_bytes))
+        labels = np.array([f"{i}{mark}" for mark in ",|;" for i in range(vocabulary)], object)
+        tokens[np.arange(len(a_ids)) + np.append(0, np.flatnonzero(last_b) + 1)[group_a]] = labels[a_ids + vocabulary * last_a]
+        tokens[np.arange(len(b_ids)) + (np.flatnonzero(last_a) + 1)[group_b]] = labels[b_ids + 2 * vocabulary * last_b]
+        borders = np.append(0, (self.n_a + self.n_b).cumsum()).tolist()
         self.texts = ["".join(tokens[i:j]) for i, j in zip(borders, borders[1:])]
 
 
@@ -146,17 +164,12 @@ def _align(a_file: str, b_file: str) -> Callable:
         sides = None
         for block in number_words(batches, start=" "):
             sides = sides or (ByteTokens(a_file), Pieces(b_file))
-            found = [_tokens(side, block.words) for side in sides]
+            found = [tokens_of(block.words, side) for side in sides]
             # A word that either side changes leaves its documents without tokens.
-            changed = np.zeros(len(block.words), bool)
-            for side, words in zip(sides, found):
-                changed |= np.fromiter((b"".join(map(side.bytes.__getitem__, ids)) != word.encode()
-                                        for ids, word in zip(words, block.words)), bool, len(words))
-            for i in np.flatnonzero(changed):
-                found[0][i] = found[1][i] = []
+            changed = found[0].changed | found[1].changed
             void = _sums(changed[block.places], block.sizes.astype(np.int64)) > 0
             places = block.places[~np.repeat(void, block.sizes)]
-            words = WordAlignments(*found, *(np.fromiter(map(len, side.bytes), np.int64) for side in sides))
+            words = WordAlignments(*(tokens.without(changed) for tokens in found), *(np.fromiter(map(len, side.bytes), np.int64) for side in sides))
             pairs, links = np.unique(words.links, return_inverse=True)
             uses = np.bincount(places, minlength=len(block.words))
             n = np.bincount(links, np.repeat(uses, words.n_links), len(pairs)).astype(np.int64)
