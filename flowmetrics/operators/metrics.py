@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from flowmetrics.functions.text import or_none, text_in, text_is, text_key
 from flowmetrics.functions.time import AsOf, age_days, metric_time_text
-from flowmetrics.operators.changes import issue_milestones, reopening, transition
-from flowmetrics.operators.joins import smallest_spelling, with_customer
+from flowmetrics.operators.changes import ISSUE_ID, completion, issue_milestones, reopening, sprint_entry, transition
+from flowmetrics.operators.joins import may_match, smallest_spelling, with_customer
+from flowmetrics.session import new_run_dir
 
 ISSUE_COLUMNS = ["server_id", "project", "issue_key", "status", "assignee",
                  "summary", "created_at", "updated_at"]
@@ -60,10 +61,11 @@ def _issue_tiebreak() -> list[Column]:
 def all_stale_issues(issues: DataFrame, servers: DataFrame, as_of, min_days: int = 14,
                      ) -> DataFrame:
     """Every To Do or In Progress issue not updated for ``min_days`` or more."""
-    as_of = AsOf.of(as_of)
-    df = _issues_where(issues, text_in("status", ["To Do", "In Progress"])
-                       & as_of.at_least_days_old("updated_at", min_days))
-    return with_customer(df, servers)
+    return with_customer(_issues_where(issues, _stale(AsOf.of(as_of), min_days)), servers)
+
+
+def _stale(as_of: AsOf, min_days: int) -> Column:
+    return text_in("status", ["To Do", "In Progress"]) & as_of.at_least_days_old("updated_at", min_days)
 
 
 def stale_issues(issues: DataFrame, servers: DataFrame, as_of, top: int = 3,
@@ -71,14 +73,17 @@ def stale_issues(issues: DataFrame, servers: DataFrame, as_of, top: int = 3,
     """Per customer, the ``top`` least recently updated open issues untouched
     for ``min_days`` or more.  ``In Review`` is not an open status here."""
     as_of = AsOf.of(as_of)
-    df = all_stale_issues(issues, servers, as_of, min_days)
-    if not all_rows:
+    return _oldest(all_stale_issues(issues, servers, as_of, min_days), "updated_at", as_of,
+                   None if all_rows else top)
+
+
+def _oldest(df: DataFrame, time: str, as_of: AsOf, top: int | None) -> DataFrame:
+    """Each customer's ``top`` issues (all, if None) by ``time``, earliest first, with their age."""
+    if top is not None:
         df = top_per_group(df, "customer_key",
-                           [F.col("updated_at"), F.col("server_id"), F.col("issue_key"),
-                            *_issue_tiebreak()], top)
-    return df.select(
-        "customer", or_none("assignee").alias("assignee"), "server_id", "issue_key",
-        "updated_at", age_days(as_of, "updated_at").alias("age_days"))
+                           [F.col(time), F.col("server_id"), F.col("issue_key"), *_issue_tiebreak()], top)
+    return df.select("customer", or_none("assignee").alias("assignee"), "server_id", "issue_key",
+                     time, age_days(as_of, time).alias("age_days"))
 
 
 # -------------------------------------------------------- long-running issues
@@ -88,17 +93,12 @@ def long_running_issues(issues: DataFrame, servers: DataFrame, as_of, top: int =
     """Per customer, the ``top`` earliest-created In Progress issues created
     ``min_days`` or more days ago (age is measured from creation)."""
     as_of = AsOf.of(as_of)
-    df = with_customer(
-        _issues_where(issues, text_is("status", "In Progress")
-                      & as_of.at_least_days_old("created_at", min_days)),
-        servers)
-    if not all_rows:
-        df = top_per_group(df, "customer_key",
-                           [F.col("created_at"), F.col("server_id"), F.col("issue_key"),
-                            *_issue_tiebreak()], top)
-    return df.select(
-        "customer", or_none("assignee").alias("assignee"), "server_id", "issue_key",
-        "created_at", age_days(as_of, "created_at").alias("age_days"))
+    df = with_customer(_issues_where(issues, _long_running(as_of, min_days)), servers)
+    return _oldest(df, "created_at", as_of, None if all_rows else top)
+
+
+def _long_running(as_of: AsOf, min_days: int) -> Column:
+    return _in_progress() & as_of.at_least_days_old("created_at", min_days)
 
 
 # ------------------------------------------------------------ work in progress
@@ -110,7 +110,14 @@ def wip_counts(issues: DataFrame, servers: DataFrame) -> DataFrame:
     smallest spelling.  The count is partially aggregated map-side, so a
     hot customer costs one row per map task in the shuffle.
     """
-    df = with_customer(_issues_where(issues, text_is("status", "In Progress")), servers)
+    return _count_per_assignee(with_customer(_issues_where(issues, _in_progress()), servers))
+
+
+def _in_progress() -> Column:
+    return text_is("status", "In Progress")
+
+
+def _count_per_assignee(df: DataFrame) -> DataFrame:
     df = df.withColumn("assignee_name", or_none("assignee"))
     return (
         df.groupBy("customer_key", text_key("assignee_name").alias("assignee_key"))
@@ -129,7 +136,10 @@ def wip_leaders(issues: DataFrame, servers: DataFrame, top: int = 1) -> DataFram
     Exactly ``top`` rows per customer even when counts tie; ties go to the
     smallest assignee spelling.
     """
-    counts = wip_counts(issues, servers)
+    return _largest_counts(wip_counts(issues, servers), top)
+
+
+def _largest_counts(counts: DataFrame, top: int) -> DataFrame:
     ranked = top_per_group(counts, "customer_key",
                            [F.col("wip_count").desc(), F.col("assignee").asc()], top)
     return ranked.select("customer", "assignee", "wip_count")
@@ -158,9 +168,11 @@ def rework_issues(issues: DataFrame, changes: DataFrame, servers: DataFrame, as_
     # Semi-join first: the join's hash partitioning on the key also serves
     # the de-duplication, so the issue table is shuffled once.
     df = issues.select(*ISSUE_COLUMNS).join(reopened, keys, "left_semi").distinct()
-    return with_customer(df, servers).select(
-        "customer", or_none("assignee").alias("assignee"), "server_id", "issue_key",
-        "updated_at")
+    return _last_updates(with_customer(df, servers))
+
+
+def _last_updates(df: DataFrame) -> DataFrame:
+    return df.select("customer", or_none("assignee").alias("assignee"), "server_id", "issue_key", "updated_at")
 
 
 # ----------------------------------------------------------------- lead time
@@ -171,13 +183,19 @@ def lead_times(issues: DataFrame, changes: DataFrame, servers: DataFrame, as_of,
     from its latest sprint entry to its latest completion.
 
     The two milestones are found independently over the whole change log,
-    so the result may be negative, or NULL when one is missing.
+    so the result may be negative, or NULL when one is missing.  Changes of
+    other issues are dropped before they are grouped.
     """
-    as_of = AsOf.of(as_of)
-    done = _issues_where(issues, text_is("status", "Done")
-                         & as_of.within_days("updated_at", days_back))
-    milestones = issue_milestones(changes, none_is_empty)
-    df = with_customer(done, servers).join(milestones, ["server_id", "issue_key"], "left")
+    done = _issues_where(issues, _recently_done(AsOf.of(as_of), days_back))
+    milestones = issue_milestones(may_match(changes, done, ISSUE_ID), none_is_empty)
+    return _lead_days(with_customer(done, servers).join(milestones, ISSUE_ID, "left"))
+
+
+def _recently_done(as_of: AsOf, days_back: int) -> Column:
+    return text_is("status", "Done") & as_of.within_days("updated_at", days_back)
+
+
+def _lead_days(df: DataFrame) -> DataFrame:
     return df.select(
         "customer", or_none("assignee").alias("assignee"), "server_id", "issue_key",
         "sprint_entered_at", "done_at",
@@ -278,22 +296,71 @@ def to_metric_rows(df: DataFrame, metric: str, key2: Column | None, value1: Colu
     ).where(F.col("value1").isNotNull())
 
 
+def _milestones_by_key(changes: DataFrame, as_of: AsOf, days_back: int) -> DataFrame:
+    """Per issue key: whether an issue of that key was reopened within ``days_back``
+    days on any server, and the milestones on each server."""
+    entry, done = sprint_entry(), completion()
+    reopened = transition("Done", "In Progress") & as_of.within_days("changed_at", days_back)
+    per_issue = (changes.where(entry | done | reopened).groupBy(*ISSUE_ID)
+                 .agg(F.max(F.when(entry, F.col("changed_at"))).alias("sprint_entered_at"),
+                      F.max(F.when(done, F.col("changed_at"))).alias("done_at"),
+                      F.coalesce(F.bool_or(reopened), F.lit(False)).alias("reopened")))
+    # At most one entry per tracker server.
+    return per_issue.groupBy("issue_key").agg(
+        F.bool_or("reopened").alias("reopened"),
+        F.collect_list(F.struct("server_id", "sprint_entered_at", "done_at")).alias("on_servers"))
+
+
+def served_issues(issues: DataFrame, changes: DataFrame, servers: DataFrame, as_of) -> DataFrame:
+    """Every distinct issue row that some metric needs, with its customer, its
+    milestones and a flag per metric, from one scan of issues and of changes.
+
+    The thresholds are the defaults of the single metrics.
+    """
+    as_of = AsOf.of(as_of)
+    flags = {
+        WIPMAX: _in_progress(),
+        REWORK: F.coalesce("reopened", F.lit(False)),
+        LONG_RUNNING: _long_running(as_of, 5),
+        STALE: _stale(as_of, 14),
+        LEAD_TIME: _recently_done(as_of, 30),
+    }
+    own = F.get(F.filter("on_servers", lambda s: s["server_id"] == F.col("server_id")), F.lit(0))
+    df = (issues.select(*ISSUE_COLUMNS).join(_milestones_by_key(changes, as_of, 14), "issue_key", "left")
+          .select(*ISSUE_COLUMNS, own["sprint_entered_at"].alias("sprint_entered_at"), own["done_at"].alias("done_at"),
+                  F.array_compact(F.array(*(F.when(cond, F.lit(name)) for name, cond in flags.items()))).alias("metrics"))
+          .where(F.size("metrics") > 0).distinct())
+    return with_customer(df, servers)
+
+
 def all_metrics(issues: DataFrame, changes: DataFrame, servers: DataFrame, as_of
                 ) -> DataFrame:
-    """All five metrics with default parameters, as one long table."""
-    as_of = AsOf.of(as_of)
+    """All five metrics with default parameters, as one long table.
+
+    The issues that serve any metric are written to the shared working folder
+    first, so issues and changes are read once for all five.
+    """
+    as_of, spark = AsOf.of(as_of), issues.sparkSession
+    served = served_issues(issues, changes, servers, as_of)
+    path = f"{new_run_dir(spark, 'metric-issues')}/served"
+    served.write.parquet(path)
+    stored = spark.read.schema(served.schema).parquet(path)
+
+    def of(metric: str) -> DataFrame:
+        return stored.where(F.array_contains("metrics", metric))
+
     parts = [
-        to_metric_rows(wip_leaders(issues, servers), WIPMAX, None,
+        to_metric_rows(_largest_counts(_count_per_assignee(of(WIPMAX)), 1), WIPMAX, None,
                        F.col("wip_count"), None, as_of),
-        to_metric_rows(rework_issues(issues, changes, servers, as_of), REWORK,
+        to_metric_rows(_last_updates(of(REWORK)), REWORK,
                        F.col("issue_key"), metric_time_text("updated_at"), None, as_of),
-        to_metric_rows(long_running_issues(issues, servers, as_of), LONG_RUNNING,
+        to_metric_rows(_oldest(of(LONG_RUNNING), "created_at", as_of, 3), LONG_RUNNING,
                        F.col("issue_key"), metric_time_text("created_at"),
                        F.col("age_days"), as_of),
-        to_metric_rows(stale_issues(issues, servers, as_of), STALE,
+        to_metric_rows(_oldest(of(STALE), "updated_at", as_of, 3), STALE,
                        F.col("issue_key"), metric_time_text("updated_at"),
                        F.col("age_days"), as_of),
-        to_metric_rows(lead_times(issues, changes, servers, as_of), LEAD_TIME,
+        to_metric_rows(_lead_days(of(LEAD_TIME)), LEAD_TIME,
                        F.col("issue_key"), F.col("lead_days"), None, as_of),
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -2,7 +2,7 @@
 server from landed pages, replace its stored issues and changes, then
 recompute and store all metrics.
 
-Order of writes: rejects, issues, changes, and only then the metric store.
+Order of writes: issues, changes, rejects, and only then the metric store.
 Each write becomes visible as a whole and is computed from the same inputs,
 so a run that stops part-way is recovered by running it again.
 """
@@ -26,8 +26,6 @@ from flowmetrics.plans.landing import (
     landed_change_rows,
     landed_issue_rows,
     quarantine,
-    valid_change_rows,
-    valid_issue_rows,
 )
 from flowmetrics.plans.store import TrackerStore
 from flowmetrics.sources.registry import project_worklist
@@ -41,8 +39,8 @@ def land_once(spark: SparkSession, servers: DataFrame, projects: DataFrame,
     Issues, changes and rejects all derive from these copies; writing them
     once cuts the lineage, so the page scan and the de-duplication window
     run once and every later step sees the same rows.  The project list is
-    written first, so the size check and broadcast that select the current
-    pages read a small file instead of recomputing it.
+    written first, so selecting the current pages reads a small file instead of
+    computing it again.
     """
     worklist = project_worklist(servers, projects)
     current_fetches(pages, worklist).write.mode("overwrite").parquet(f"{work_dir}/loaded")
@@ -71,12 +69,14 @@ def refresh(spark: SparkSession, servers: DataFrame, projects: DataFrame,
 def store_copies(store: TrackerStore, copies: DataFrame, loaded: DataFrame,
                  seed_issues: DataFrame | None = None,
                  seed_changes: DataFrame | None = None) -> None:
-    """Store rejects, issues and changes of the ``loaded`` projects' issue ``copies``."""
-    issue_rows = landed_issue_rows(copies)
-    change_rows = landed_change_rows(copies)
-    store.overwrite("rejects", quarantine(issue_rows, change_rows))
-    store.replace_projects("issues", valid_issue_rows(issue_rows), loaded, seed_issues)
-    store.replace_projects("changes", valid_change_rows(change_rows), loaded, seed_changes)
+    """Store issues, changes and rejects of the ``loaded`` projects' issue ``copies``.
+
+    Each table takes its flattened rows in one write that sets the rejected ones
+    apart, so nothing is flattened twice.
+    """
+    store.replace_projects("issues", landed_issue_rows(copies), loaded, seed_issues)
+    store.replace_projects("changes", landed_change_rows(copies), loaded, seed_changes)
+    store.overwrite("rejects", quarantine(store.rejected("issues"), store.rejected("changes")))
 
 
 def rebuild(spark: SparkSession, servers: DataFrame, projects: DataFrame,

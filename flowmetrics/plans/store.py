@@ -2,7 +2,8 @@
 
 ``issues``, ``changes``, ``metrics`` and ``rejects`` each consist of
 
-* ``rows/load=<n>``: the rows that load ``n`` wrote,
+* ``rows/load=<n>``: the rows that load ``n`` wrote, with those that break the
+  table's rules in a partition of their own, ``rejected=true``,
 * ``projects/load=<n>``: the projects that load ``n`` replaced, and
 * ``finished``: one row per finished load, written last.
 
@@ -12,14 +13,14 @@ no longer read.  So a load becomes visible all at once, a stopped one is
 never seen and the next run takes over its number, and a project is emptied
 by a load that names it but brings no rows.  One writer at a time.
 
-Nothing is deleted: whoever runs the store removes folders of loads below
-``first_live_load`` when the disk is needed.
+All loads are read by one scan, however many there are.  After ``most_loads``
+replacements the table is written anew as one load.  Nothing is deleted:
+whoever runs the store removes folders of loads below ``first_live_load`` when
+the disk is needed.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,15 +43,24 @@ FINISHED = T.StructType([
     T.StructField("whole_table", T.BooleanType()),
 ])
 
+# Columns that say where a landed row came from and what is wrong with it.
+FAULTS = ["history_index", "item_index", "reasons"]
+MOST_LOADS = 50
+
 SCHEMAS = {"issues": ISSUES, "changes": CHANGES, "metrics": METRICS, "rejects": QUARANTINE}
 
 
+def _with_rejected(fields: list[T.StructField]) -> T.StructType:
+    return T.StructType([*fields, T.StructField("rejected", T.BooleanType())])
+
+
 class TrackerStore:
     """Stored issue, change, metric and reject tables below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, most_loads: int = MOST_LOADS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.most_loads = most_loads
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -70,17 +80,20 @@ class TrackerStore:
         """The latest load that replaced the whole table; older ones are not read any more."""
         return max(load for load, whole in self._finished(name) if whole)
 
+    def _replacements(self, name: str) -> int:
+        return sum(load > self.first_live_load(name) for load, _ in self._finished(name))
+
     def _read_loads(self, name: str, part: str, schema: T.StructType, loads: list[int]) -> DataFrame:
-        return reduce(DataFrame.unionByName, [
-            self.spark.read.schema(schema).parquet(f"{self.path(name)}/{part}/load={n}")
-            .withColumn("load", F.lit(n)) for n in loads])
+        folder = f"{self.path(name)}/{part}"
+        return (self.spark.read.schema(T.StructType([*schema.fields, T.StructField("load", T.IntegerType())]))
+                .option("basePath", folder).parquet(*(f"{folder}/load={n}" for n in loads)))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         schema = SCHEMAS[name]
         base = self.first_live_load(name)
         later = [n for n, _ in self._finished(name) if n > base]
-        rows = self._read_loads(name, "rows", schema, [base, *later])
+        rows = self._read_loads(name, "rows", _with_rejected(schema.fields), [base, *later]).where("NOT rejected")
         if later:
             latest = (self._read_loads(name, "projects", PROJECTS, later)
                       .groupBy(*PROJECT).agg(F.max("load").alias("latest_load")))
@@ -88,10 +101,19 @@ class TrackerStore:
                 F.col("load") == F.coalesce("latest_load", F.lit(base)))
         return rows.select(*schema.fieldNames())
 
+    def rejected(self, name: str) -> DataFrame:
+        """The rows that the last load of issues or changes rejected, with their ``reasons``."""
+        last = self._finished(name)[-1][0]
+        faults = [f for f in QUARANTINE.fields if f.name in FAULTS]
+        return self._read_loads(name, "rows", _with_rejected(SCHEMAS[name].fields + faults), [last]).where("rejected")
+
     def _load(self, name: str, rows: DataFrame, replaced: DataFrame | None) -> None:
         """Write one load of the whole table, or of the ``replaced`` projects."""
         number = max((n for n, _ in self._finished(name)), default=-1) + 1
-        (rows.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite")
+        faults = [c for c in FAULTS if c in rows.columns and c not in SCHEMAS[name].fieldNames()]
+        rejected = F.coalesce(F.size("reasons") > 0, F.lit(False)) if "reasons" in faults else F.lit(False)
+        (rows.select(*SCHEMAS[name].fieldNames(), *faults, rejected.alias("rejected"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rejected")
          .parquet(f"{self.path(name)}/rows/load={number}"))
         if replaced is not None:
             (replaced.select(*PROJECT).distinct().write.mode("overwrite")
@@ -99,6 +121,10 @@ class TrackerStore:
         (self.spark.range(1).select(F.lit(number).alias("load"), F.lit(replaced is None).alias("whole_table"))
          .coalesce(1).write.mode("append").parquet(f"{self.path(name)}/finished"))
 
+    def compact(self, name: str) -> None:
+        """Write the current rows as one load, so that reads no longer touch replaced ones."""
+        self.overwrite(name, self.read(name))
+
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace a whole table with ``rows``, which may derive from the table itself."""
         self._load(name, rows, None)
@@ -127,14 +153,17 @@ class TrackerStore:
                          seed: DataFrame | None = None) -> None:
         """Replace the rows of every ``loaded`` project by ``fresh`` ones.
 
-        A loaded project without fresh rows ends empty; other projects keep
-        their rows.  A table that does not exist yet starts from ``seed``, of
-        which only the projects that stay are copied.
+        Fresh rows that have ``reasons`` are kept apart as rejected.  A loaded
+        project without fresh rows ends empty; other projects keep their rows.
+        A table that does not exist yet starts from ``seed``, of which only the
+        projects that stay are copied.
         """
         if self.exists(name):
+            if self._replacements(name) >= self.most_loads:
+                self.compact(name)
             self._load(name, fresh, loaded)
         elif seed is None:
             self.overwrite(name, fresh)
         else:
             kept = seed.join(loaded.select(*PROJECT), PROJECT, "left_anti")
-            self.overwrite(name, kept.unionByName(fresh))
+            self.overwrite(name, kept.unionByName(fresh, allowMissingColumns=True))

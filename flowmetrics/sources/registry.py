@@ -20,9 +20,7 @@ def active_servers(servers: DataFrame) -> DataFrame:
 def project_worklist(servers: DataFrame, projects: DataFrame) -> DataFrame:
     """Distinct (server_id, project) configured on an active server.
 
-    Project names compare exactly.  The active-server list is a registry
-    (one row per server), so it is broadcast behind a row-count check and
-    the project list is never shuffled for the join.
+    Project names compare exactly.
     """
     active_ids = active_servers(servers).select("server_id")
     return (

@@ -28,9 +28,6 @@ from flowmetrics.operators.flatten import TAGS
 from flowmetrics.plans.landing import (
     landed_change_rows,
     landed_issue_rows,
-    quarantine,
-    valid_change_rows,
-    valid_issue_rows,
 )
 from flowmetrics.plans.store import TrackerStore
 from flowmetrics.schemas import PAGES
@@ -97,13 +94,9 @@ class PageStreamLoader:
 
     def _replace(self, pages: DataFrame, loaded: DataFrame, step: str) -> None:
         copies = self._landed(latest_copies(pages).select(*TAGS, "issue"), f"{step}/copies")
-        issue_rows = landed_issue_rows(copies)
-        change_rows = landed_change_rows(copies)
-        quarantine(issue_rows, change_rows).write.mode("overwrite").parquet(f"{step}/rejects")
-        if "issues" in self.tables:
-            self.store.replace_projects("issues", valid_issue_rows(issue_rows), loaded)
-        if "changes" in self.tables:
-            self.store.replace_projects("changes", valid_change_rows(change_rows), loaded)
+        for name, flatten in (("issues", landed_issue_rows), ("changes", landed_change_rows)):
+            if name in self.tables:
+                self.store.replace_projects(name, flatten(copies), loaded)
 
     def start(self, pages_path: str, max_files_per_trigger: int | None = None,
               available_now: bool = True, file_name_glob: str | None = None):

@@ -71,3 +71,50 @@ def test_seed_copies_only_projects_that_stay(spark, tmp_path):
     store.replace_projects("issues", fresh, loaded, seed)
     assert sorted(r.issue_key for r in store.read("issues").collect()) == ["AP-2", "ZZ-1"]
     assert spark.read.parquet(f"{store.path('issues')}/rows").count() == 2
+
+
+def _scans(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("FileScan")
+
+
+def test_reads_take_as_many_scans_after_many_loads(spark, tmp_path):
+    store = TrackerStore(spark, str(tmp_path / "store"))
+    store.create(issues=spark.createDataFrame([_issue(1, f"P{n}", f"P{n}-1") for n in range(5)], ISSUES), tables=("issues",))
+
+    def replace(n):
+        project = spark.createDataFrame([(1, f"P{n % 3}")], "server_id bigint, project string")
+        store.replace_projects("issues", spark.createDataFrame([_issue(1, f"P{n % 3}", f"P{n % 3}-{n}")], ISSUES), project)
+
+    for n in range(2):
+        replace(n)
+    scans = _scans(store.read("issues"))
+    for n in range(2, 30):
+        replace(n)
+    assert _scans(store.read("issues")) == scans == 2
+    current = ["P0-27", "P1-28", "P2-29", "P3-1", "P4-1"]
+    assert sorted(r.issue_key for r in store.read("issues").collect()) == current
+    store.compact("issues")
+    assert _scans(store.read("issues")) == 1
+    assert sorted(r.issue_key for r in store.read("issues").collect()) == current
+
+
+def test_store_is_compacted_after_some_loads(spark, tmp_path):
+    store = TrackerStore(spark, str(tmp_path / "store"), most_loads=2)
+    project = spark.createDataFrame([(1, "AP")], "server_id bigint, project string")
+    store.create(tables=("issues",))
+    for n in range(4):
+        store.replace_projects("issues", spark.createDataFrame([_issue(1, "AP", f"AP-{n}")], ISSUES), project)
+    assert store.first_live_load("issues") == 3
+    assert [r.issue_key for r in store.read("issues").collect()] == ["AP-3"]
+
+
+def test_rejected_rows_are_kept_apart(spark, tmp_path):
+    store = TrackerStore(spark, str(tmp_path / "store"))
+    rows = spark.createDataFrame([(*_issue(1, "AP", "AP-1"), []), (*_issue(1, "AP", "AP-2"), ["bad_time"])],
+                                 f"{spark.createDataFrame([], ISSUES)._jdf.schema().toDDL()}, reasons array<string>")
+    seed = spark.createDataFrame([_issue(1, "AP", "AP-9"), _issue(1, "ZZ", "ZZ-1")], ISSUES)
+    project = spark.createDataFrame([(1, "AP")], "server_id bigint, project string")
+    for _ in range(2):
+        store.replace_projects("issues", rows, project, seed)
+        assert sorted(r.issue_key for r in store.read("issues").collect()) == ["AP-1", "ZZ-1"]
+        assert [(r.issue_key, r.reasons) for r in store.rejected("issues").collect()] == [("AP-2", ["bad_time"])]
