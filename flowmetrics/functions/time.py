@@ -122,3 +122,13 @@ class AsOf:
 def age_days(as_of: AsOf, c: Column | str) -> Column:
     """Calendar days from the date of ``c`` to the date of ``as_of``."""
     return F.datediff(as_of.date(), _col(c))
+
+
+def _second_of_day(c: Column) -> Column:
+    return F.hour(c) * 3600 + F.minute(c) * 60 + F.date_part(F.lit("SECOND"), c)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end`` as a decimal, by the clock: no day is longer than another."""
+    start, end = _col(start), _col(end)
+    return F.datediff(end, start) * F.lit(86_400) + _second_of_day(end) - _second_of_day(start)

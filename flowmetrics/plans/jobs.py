@@ -169,6 +169,16 @@ def cumulative_flow(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
     return fw.cumulative_flow(*_issues_changes_servers(spark, root), as_of)
 
 
+def time_in_status(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How long each customer's issues stood in each status."""
+    return fw.time_in_status(*_issues_changes_servers(spark, root), as_of)
+
+
+def hygiene_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each customer's hygiene figures week by week, from the change log."""
+    return fw.hygiene_history(*_issues_changes_servers(spark, root), as_of)
+
+
 def reopen_rate_per_customer(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Share of each customer's recently completed issues that were reopened."""
     return fw.reopen_rate_per_customer(*_issues_changes_servers(spark, root), as_of)

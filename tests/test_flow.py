@@ -3,6 +3,7 @@
 All rows are made up for the test."""
 
 import datetime
+import random
 
 from flowmetrics.operators import flow
 from flowmetrics.schemas import CHANGES, ISSUES, SERVERS
@@ -67,3 +68,72 @@ def test_sprint_outcomes(spark):
     got = flow.sprint_outcomes(spark.createDataFrame(changes, CHANGES)).collect()
     assert rows_of(got) == rows_of([
         (1, "A-B", "S1", 3, 1, 1), (1, "A-B", "S2", 2, 1, 0), (1, "C", "S1", 1, 1, 0), (1, "C", "S2", 1, 1, 0)])
+
+
+def _random_log(pick):
+    """Issues of few keys on three servers, with repeated and contradictory changes."""
+    def when():
+        return datetime.datetime(2024, 3, 1) + datetime.timedelta(hours=pick.randrange(24 * 60))
+
+    states = ["To Do", "In Progress", "done ", "In Review"]
+    issues = [(pick.choice([1, 2, 3]), f"AP-{pick.randrange(25)}", pick.choice(states), when()) for _ in range(40)]
+    changes = []
+    for n in range(150):
+        field = pick.choice(["STATUS", "Status ", "PHASE", "SUMMARY"])
+        changes.append((pick.choice([1, 2]), "AP", n % 100, "ana", f"AP-{pick.randrange(25)}", when(), field,
+                        "", pick.choice(states), "", pick.choice(states)))
+    return issues, changes + changes[:20]
+
+
+def _by_issue(issues, changes):
+    """Each issue with a registered server: creation, status, its STATUS changes and the times of all its changes."""
+    def status(text):
+        return text.rstrip(" ").upper()
+
+    for key in sorted({i[:2] for i in issues if i[0] < 3}):
+        rows = [i for i in issues if i[:2] == key]
+        own = [c for c in changes if (c[0], c[4]) == key]
+        moves = {(c[2], c[5], status(c[8]), status(c[10])) for c in own if status(c[6]) == "STATUS"}
+        yield key, min(r[3] for r in rows), min(status(r[2]) for r in rows), moves, [c[5] for c in own]
+
+
+def test_time_in_status(spark):
+    issues, changes = _random_log(random.Random(3))
+    now, want = datetime.datetime(2024, 4, 15, 12), {}
+    for key, created, status, moves, _ in _by_issue(issues, changes):
+        if created <= now:
+            times = {status: now - created}
+            for _, at_time, old, new in moves:
+                passed = min(max(at_time, created), now) - created
+                times[old] = times.get(old, now - now) + passed
+                times[new] = times.get(new, now - now) - passed
+            for name, time in times.items():
+                want.setdefault(name, []).append(time.total_seconds() / 86400)
+    got = flow.time_in_status(*_tables(spark, issues, changes), now).collect()
+    assert {(r.customer, r.status, r.issues, round(r.total_days, 6), round(r.avg_days, 6)) for r in got} == {
+        ("ZETA ", name, len(t), round(sum(t), 6), round(sum(t) / len(t), 6)) for name, t in want.items()}
+
+
+def test_hygiene_history(spark):
+    issues, changes = _random_log(random.Random(4))
+    now, want = datetime.datetime(2024, 4, 20, 12), {}
+    for weeks in range(12):
+        time, counts = now - datetime.timedelta(weeks=weeks), [0, 0, 0, 0]
+
+        def age(moment):
+            return (time.date() - moment.date()).days
+
+        for (_, key), created, status, moves, touched in _by_issue(issues, changes):
+            if created <= time:
+                def stands(name):
+                    return (status == name) + sum((m[2] == name) - (m[3] == name) for m in moves if m[1] > time) > 0
+
+                wip = stands("IN PROGRESS")
+                counts[0] += wip
+                counts[1] += wip and age(created) >= 5
+                counts[2] += (wip or stands("TO DO")) and all(age(t) >= 14 for t in [created, *touched] if t <= time)
+                counts[3] += any(c[4] == key and c[5] <= time and age(c[5]) <= 14 and c[8] == "done " and c[10] == "In Progress"
+                                 for c in changes)
+                want[time] = counts
+    got = flow.hygiene_history(*_tables(spark, issues, changes), now).collect()
+    assert rows_of(got) == rows_of(("ZETA ", time, *counts) for time, counts in want.items())
