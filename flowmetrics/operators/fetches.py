@@ -108,6 +108,28 @@ def answered_pages(replies: DataFrame) -> DataFrame:
                     "page.maxResults", "page.total", "page.issues"))
 
 
+def failed_fetches(replies: DataFrame, worklist: DataFrame) -> DataFrame:
+    """The calls to make again: each page that a worklist project still lacks.
+
+    The page at offset 0 tells how many there are and how large; without it,
+    only that one is listed.  ``tries`` counts the attempts made, and
+    ``last_status`` is the status of the last one, NULL if there was none.  200
+    means that the reply was no search result.
+    """
+    call = [*PROJECT, "startAt"]
+    worklist = worklist.select(*PROJECT)
+    replies = replies.join(worklist, PROJECT, "left_semi")
+    answered = answered_pages(replies).select(*call, "total", "maxResults")
+    first = (answered.where("startAt = 0").groupBy(*PROJECT)
+             .agg(F.max("total").alias("total"), F.greatest(F.min("maxResults"), F.lit(1)).alias("size")))
+    offsets = F.when(F.col("total") > 0, F.sequence(F.lit(0), F.col("total") - 1, F.col("size"))).otherwise(F.array(F.lit(0)))
+    tried = (replies.groupBy(*call)
+             .agg(F.count_distinct("attempt").alias("tries"), F.max_by("http_status", "attempt").alias("last_status")))
+    return (worklist.join(first, PROJECT, "left").select(*PROJECT, F.explode(offsets).alias("startAt"))
+            .join(answered.select(*call), call, "left_anti").join(tried, call, "left")
+            .select(*call, F.coalesce("tries", F.lit(0).cast("bigint")).alias("tries"), "last_status"))
+
+
 def issue_copies(pages: DataFrame) -> DataFrame:
     """One row per issue element with its page position and wall-clock update time."""
     return (

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowmetrics.operators.changes import ISSUE_ID
 from flowmetrics.schemas import (
     CHANGE_WIDTHS,
     CHANGES,
@@ -86,6 +87,22 @@ def distinct_change_rows(changes: DataFrame) -> DataFrame:
     return changes.distinct()
 
 
+def mended_changes(changes: DataFrame, issues: DataFrame) -> DataFrame:
+    """Every change of a stored issue once, under each project name the issue is stored with.
+
+    Changes are equal if all columns but the project are.  Loads replace a
+    project's changes by this name, so changes stored under another would stay
+    for ever.
+    """
+    names = issues.select(*ISSUE_ID, "project").distinct()
+    return changes.drop("project").distinct().join(names, ISSUE_ID).select(*CHANGES.fieldNames())
+
+
+def changes_without_issue(changes: DataFrame, issues: DataFrame) -> DataFrame:
+    """Changes of issues that are not stored, once each, as they are."""
+    return changes.distinct().join(issues.select(*ISSUE_ID), ISSUE_ID, "left_anti").select(*CHANGES.fieldNames())
+
+
 def orphan_changes(changes: DataFrame, issues: DataFrame) -> DataFrame:
     """Change rows whose (server_id, issue_key) has no stored issue, per
     (server_id, project, issue_key)."""

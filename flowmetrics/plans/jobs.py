@@ -22,6 +22,7 @@ from flowmetrics.operators import metrics as m
 from flowmetrics.operators import quality as q
 from flowmetrics.operators import reports as rp
 from flowmetrics.plans import landing as ld
+from flowmetrics.plans import repair
 from flowmetrics.plans.refresh import land_once, rebuild, refresh, refresh_from_replies
 from flowmetrics.plans.store import TrackerStore
 from flowmetrics.schemas import PAGES, PAGES_OF_CHANGES, PAGES_WITHOUT_CHANGES
@@ -241,6 +242,11 @@ def stray_pages(spark: SparkSession, root: str) -> DataFrame:
                           _t(spark, root, "tracker_projects"))
 
 
+def failed_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that captured tracker replies still lack, with the last answer to each call."""
+    return fe.failed_fetches(_t(spark, root, "tracker_responses"), _worklist(spark, root))
+
+
 def compare_landed_vs_stored(spark: SparkSession, root: str) -> DataFrame:
     """How each loaded project's latest fetch differs from the stored snapshot."""
     return fe.compare_landed_vs_stored(_pages(spark, root), _worklist(spark, root),
@@ -316,6 +322,13 @@ def rebuild_store(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFr
     return rebuild(spark, *_registry_pages(spark, root), store, as_of, f"{store.root}/landing")
 
 
+def repair_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """The change log with every change once, under its issue's project name."""
+    store = _store(spark, "change-repair")
+    store.create(changes=_t(spark, root, "change_rows"), tables=("changes",))
+    return repair.repair_change_log(store, _t(spark, root, "issue_rows"))
+
+
 def compute_metric_store_written(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
                                  ) -> DataFrame:
     """All five metrics, overwriting a metric store with this run only."""

@@ -1,6 +1,7 @@
 """The stored tables under one folder, kept as a series of loads.
 
-``issues``, ``changes``, ``metrics`` and ``rejects`` each consist of
+``issues``, ``changes``, ``metrics``, ``rejects`` and ``orphans`` (changes whose
+issues are gone) each consist of
 
 * ``rows/load=<n>``: the rows that load ``n`` wrote, with those that break the
   table's rules in a partition of their own, ``rejected=true``,
@@ -47,7 +48,7 @@ FINISHED = T.StructType([
 FAULTS = ["history_index", "item_index", "reasons"]
 MOST_LOADS = 50
 
-SCHEMAS = {"issues": ISSUES, "changes": CHANGES, "metrics": METRICS, "rejects": QUARANTINE}
+SCHEMAS = {"issues": ISSUES, "changes": CHANGES, "metrics": METRICS, "rejects": QUARANTINE, "orphans": CHANGES}
 
 
 def _with_rejected(fields: list[T.StructField]) -> T.StructType:
@@ -55,7 +56,7 @@ def _with_rejected(fields: list[T.StructField]) -> T.StructType:
 
 
 class TrackerStore:
-    """Stored issue, change, metric and reject tables below ``root``."""
+    """The stored tables below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, most_loads: int = MOST_LOADS):
         self.spark = spark

@@ -5,6 +5,7 @@ Replies and rows are made up for the test."""
 import datetime
 import json
 
+from flowmetrics.operators.fetches import failed_fetches
 from flowmetrics.plans.refresh import refresh_from_replies
 from flowmetrics.plans.store import TrackerStore
 from flowmetrics.schemas import CHANGES, ISSUES, PROJECTS, REPLIES, SERVERS
@@ -40,6 +41,8 @@ def test_outcomes(spark, tmp_path):
         (1, "ALL", "replaced", 1, 2, 0, 6), (1, "EMPTY", "emptied", 1, 0, 0, 0),
         (1, "GAP", "incomplete", 1, 1, 0, 0), (1, "LOST", "failed", 1, 1, 0, 0),
         (1, "SILENT", "failed", 1, 1, 0, 0)])
+    missing = failed_fetches(args[2], args[1]).collect()
+    assert rows_of(missing) == rows_of([(1, "GAP", 1, 1, 503), (1, "LOST", 0, 2, 200), (1, "SILENT", 0, 0, None)])
     stored = rows_of(store.read("issues").collect())
     refresh_from_replies(spark, *args)
     assert rows_of(store.read("issues").collect()) == stored

@@ -5,8 +5,9 @@ Rows are made up for the test."""
 
 import datetime
 
+from flowmetrics.plans.repair import repair_change_log
 from flowmetrics.plans.store import TrackerStore
-from flowmetrics.schemas import ISSUES
+from flowmetrics.schemas import CHANGES, ISSUES
 
 from .helpers import rows_of
 
@@ -118,3 +119,20 @@ def test_rejected_rows_are_kept_apart(spark, tmp_path):
         store.replace_projects("issues", rows, project, seed)
         assert sorted(r.issue_key for r in store.read("issues").collect()) == ["AP-1", "ZZ-1"]
         assert [(r.issue_key, r.reasons) for r in store.rejected("issues").collect()] == [("AP-2", ["bad_time"])]
+
+
+def _change(project, key, change_id=1, author="ana"):
+    return (1, project, change_id, author, key, T0, "STATUS", "To Do", "To Do", "Done", "Done")
+
+
+def test_mended_change_log(spark, tmp_path):
+    store = TrackerStore(spark, str(tmp_path / "store"))
+    changes = [_change("PAY", "PAY-1"), _change("PAY", "PAY-1"), _change("Pay Portal", "PAY-1"), _change("PAY", "PAY-1", 2, None),
+               _change("PAY", "PAY-2"), _change("PAY", "PAY-9"), _change("PAY", "PAY-9"), _change("pay", "PAY-9")]
+    store.create(changes=spark.createDataFrame(changes, CHANGES), tables=("changes",))
+    issues = spark.createDataFrame([_issue(1, "Pay Portal", "PAY-1"), _issue(1, "Pay Portal", "PAY-1"), _issue(1, "PAY", "PAY-2"),
+                                    _issue(1, "Old", "PAY-2"), _issue(2, "PAY", "PAY-9")], ISSUES)
+    for _ in range(2):
+        assert rows_of(repair_change_log(store, issues).collect()) == rows_of([
+            _change("Pay Portal", "PAY-1"), _change("Pay Portal", "PAY-1", 2, None), _change("PAY", "PAY-2"), _change("Old", "PAY-2")])
+        assert rows_of(store.read("orphans").collect()) == rows_of([_change("PAY", "PAY-9"), _change("pay", "PAY-9")])
