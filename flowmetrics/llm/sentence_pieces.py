@@ -14,20 +14,25 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from flowmetrics.llm.storage import land
+from flowmetrics.llm.word_blocks import number_words
+from flowmetrics.llm.words import WordCache, kept_by_worker
 
 CHUNK = 65_536  # characters; longer texts are cut
-CACHED_WORDS = 800_000
+WORDS_AT_ONCE = 10_000  # sent to the library in one call
+CACHED_PAIRS = 200_000
+OUTPUT_ROWS = 1000  # texts in one batch of results
 # No piece goes on from a word into the space after it, or holds a line feed.
 WORD = re.compile(r"\n| *[^ \n]+| +")
 BORDER = re.compile(r"(?<=[^ ])(?= )|(?<=\n)|(?=\n)")
@@ -35,7 +40,7 @@ BORDER = re.compile(r"(?<=[^ ])(?= )|(?<=\n)|(?=\n)")
 Matrix = dict[tuple[int, int], int]  # (state at the left edge, state at the right edge) -> less the pieces between
 
 
-class Pieces(dict):
+class Pieces(WordCache):
     """Word with the spaces before it -> its ids as 32-bit integers, by a model file of the sentencepiece library."""
 
     def __init__(self, model_file: str) -> None:
@@ -49,15 +54,19 @@ class Pieces(dict):
             raise ValueError("this model has pieces that cross words or lines")
         self.pairs: dict[tuple[str, str], bool] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        # The library puts a space before a text; the line feed keeps it apart.
-        self[word] = ids = np.array(self.model.encode("\n" + word)[2:], np.int32).tobytes()
-        return ids
+    def value(self, word: str) -> bytes:
+        return next(self.of_all([word]))
+
+    def of_all(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of many words, without keeping any."""
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            # The library puts a space before a text; the line feed keeps it apart.
+            for ids in self.model.encode(["\n" + word for word in words[start:start + WORDS_AT_ONCE]], num_threads=1):
+                yield array("i", ids[2:]).tobytes()
 
     def of(self, text: str) -> bytes:
         """The ids of a part of a text that starts and ends at borders of words."""
-        if len(self) > CACHED_WORDS:
-            self.clear()
+        if len(self.pairs) > CACHED_PAIRS:
             self.pairs.clear()
         return b"".join(map(self.__getitem__, WORD.findall(text)))
 
@@ -71,10 +80,9 @@ class Pieces(dict):
         return self.pairs[a, b]
 
 
-@lru_cache(maxsize=1)
 def load_pieces(model_file: str) -> Pieces:
     """The pieces that a Python worker keeps from task to task."""
-    return Pieces(model_file)
+    return kept_by_worker(Pieces, model_file)
 
 
 class Chunk:
@@ -197,12 +205,15 @@ def _lists(parts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), np.int32)))
 
 
-def _encode_whole(model_file: str) -> Callable:
+def _encode_whole(model_file: str, id_type: pa.DataType) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = load_pieces(model_file)
-        for batch in batches:
-            parts = [pieces.of(" " + text) if text else b"" for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["id"], _lists(parts)], ["id", "ids"])
+        for block in number_words(batches, start=" "):
+            words = list(load_pieces(model_file).of_all(block.words))
+            borders = [0, *block.sizes.cumsum(dtype=np.int64).tolist()]
+            for start in range(0, len(block.ids), OUTPUT_ROWS):
+                cuts = borders[start:start + OUTPUT_ROWS + 1]
+                parts = [b"".join(map(words.__getitem__, block.places[a:b].tolist())) for a, b in zip(cuts, cuts[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(block.ids[start:start + OUTPUT_ROWS], id_type), _lists(parts)], ["id", "ids"])
     return run
 
 
@@ -249,10 +260,12 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     ids.  Rows that repeat an id are encoded one by one.  What is gathered for
     one text is bounded by the size that Spark allows for a value.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    # The library takes the character that stands for a space in its pieces as a space.
+    texts = docs.select(F.col(id_col).alias("id"), F.translate(F.coalesce(text_col, F.lit("")), "▁", " ").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     long = F.length("text") > chunk
-    whole = texts.where(~long).mapInArrow(_encode_whole(model_file), f"id {id_type}, ids array<int>")
+    whole = (texts.where(~long).select("id", F.col("text").cast("binary").alias("text"))
+             .mapInArrow(_encode_whole(model_file, to_arrow_type(texts.schema["id"].dataType)), f"id {id_type}, ids array<int>"))
 
     reach = 64  # more than the longest piece
     at = F.col("n") * chunk

@@ -20,7 +20,9 @@ def land(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``row_key`` that differs from row to row and is the same at every read.
+    """``docs`` with a last column that differs from row to row and is the same at every read.
+
+    It is called ``row_key``, with underscores before it if ``docs`` has such a column.
 
     Ids can be missing, or shared by different texts; decisions on single rows
     go by this key.  It is made of the row's Parquet file and place there, so
@@ -29,14 +31,20 @@ def number_rows(docs: DataFrame) -> DataFrame:
     plan = docs._jdf.queryExecution().analyzed().toString().strip()
     if not (plan.startswith("Relation [") and plan.endswith("] parquet")):
         docs = land(docs, "rows")
-    placed = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index"))
+    key = "row_key"
+    while key in map(str.lower, docs.columns):
+        key = f"_{key}"
+    # The given columns travel in a struct, so they can have any names.
+    placed = docs.select(F.struct("*").alias("given"),
+                         F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index"))
     files = sorted(r["row_file"] for r in placed.select("row_file").distinct().collect())
     numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "file_number bigint, row_file string")
     return placed.join(F.broadcast(numbers), "row_file").select(
-        *docs.columns, (F.col("file_number") * 2 ** 40 + F.col("row_index")).alias("row_key"))
+        "given.*", (F.col("file_number") * 2 ** 40 + F.col("row_index")).alias(key))
 
 
 def drop_rejected(rows: DataFrame, rejected: DataFrame) -> DataFrame:
     """``rows`` of ``number_rows`` without those whose key is in ``rejected``, a table of one column, and without the key."""
-    keys = land(rejected.toDF("rejected_key"), "rejected")
-    return rows.join(keys, rows["row_key"] == keys["rejected_key"], "left_anti").drop("row_key")
+    *_, key = rows.columns
+    keys = land(rejected.toDF("rejected_key"), "rejected").withColumnRenamed("rejected_key", f"{key}_rejected")
+    return rows.join(keys, F.col(key) == F.col(f"{key}_rejected"), "left_anti").drop(key)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.word_blocks import documents, number_words, pack, squeeze, store_blocks, unpack, unsqueeze
+from flowmetrics.llm.words import byte_letters
 
 WORDS_AT_ONCE = 10_000  # sent to a tokenizer in one call
 OUTPUT_BYTES = 16_000_000  # of alignments in one batch of results
@@ -45,10 +46,7 @@ class ByteTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.model = Tokenizer.from_file(path)
         self.model.encode_special_tokens = True  # their strings are ordinary text
-        # Visible Latin-1 characters stand for their own byte, and those from 256 on for the other bytes in order.
-        visible = {b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)}
-        others = sorted(set(range(256)) - visible)
-        byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+        byte_of = {letter: byte for byte, letter in byte_letters().items()}
         names = map(self.model.id_to_token, range(self.model.get_vocab_size()))
         self.bytes = [bytes(byte_of.get(c, 0) for c in name) for name in names]
 

@@ -15,8 +15,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
@@ -26,55 +26,53 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.storage import land
-from flowmetrics.llm.words import texts
+from flowmetrics.llm.words import WordCache, byte_letters, kept_by_worker, texts
 from flowmetrics.session import new_run_dir
 
 BLOCK_IDS = 1_000_000  # ids in a block; a longer document still lies in one block
 ROUNDS, PAIRS = 5, 1024  # passes over a block, and pairs replaced in each
 LEAST_COUNT = 16  # a pair must occur about this often to get a symbol
-CACHED_WORDS = 800_000
 BLOCK_COLUMNS = ("part int, block int, doc_ids array<bigint>, ends array<bigint>, first_symbol bigint, "
                  "pairs binary, body binary, wide boolean")
-LOWER_CASE = re.compile(rb"[a-z]+")
+# Lower-case Latin letters, which normalisation leaves as they are.
+PLAIN = re.compile("[a-z\xdf-\xf6\xf8-\u017e]+")
 ENDS_IN_PUNCTUATION = re.compile(rb"(.*?)([!-/:-@\[-`{-~]+)", re.DOTALL)
 
 
-class WordIds(dict):
+class WordIds(WordCache):
     """Word -> its token ids as little-endian 32-bit integers.
 
-    This holds for tokenizers that drop white space, split words where
-    punctuation follows letters (so these are looked up apart) and take
-    lower-case ASCII letters as they are (so these go straight to the model).
+    This holds for tokenizers that drop white space, take texts in lower case
+    and split words where punctuation follows letters, so that these are looked
+    up apart.  Words of plain letters go straight to the model, which knows
+    each byte by a letter.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-
-    def __missing__(self, word: bytes) -> bytes:
+        self.tokenize = self.tokenizer.model.tokenize
+        self.letters = byte_letters()
+
+    def value(self, word: bytes) -> bytes:
+        text = word.decode().lower()
+        if PLAIN.fullmatch(text):
+            ids = [token.id for token in self.tokenize(text if text.isascii() else text.encode().decode("latin-1").translate(self.letters))]
+            return np.array(ids, "<u4").tobytes()
         cut = ENDS_IN_PUNCTUATION.fullmatch(word)
-        if cut and b"<|" not in word and cut[1].decode()[-1:].isalpha():
-            ids = self[cut[1]] + self[cut[2]]
-        else:
-            if LOWER_CASE.fullmatch(word):
-                found = [token.id for token in self.tokenizer.model.tokenize(word.decode())]
-            else:
-                found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            ids = np.array(found, "<u4").tobytes()
-        self[word] = ids
-        return ids
+        # Some letters become a letter and a mark, which then joins the punctuation.
+        if cut and b"<|" not in word and normalize("NFC", cut[1].decode()).lower()[-1:].isalpha():
+            return self[cut[1]] + self[cut[2]]
+        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def of(self, text: bytes) -> bytes:
-        if len(self) > CACHED_WORDS:
-            self.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
 
-@lru_cache(maxsize=1)
 def word_ids(tokenizer_file: str) -> WordIds:
     """The ids that a Python worker keeps from task to task."""
-    return WordIds(tokenizer_file)
+    return kept_by_worker(WordIds, tokenizer_file)
 
 
 class Grammar(NamedTuple):

@@ -10,31 +10,62 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
 
-CACHED_WORDS = 400_000
+CACHE_BYTES = 48_000_000  # of words and their values that a worker keeps
+LONG_WORD = 200  # longer ones seldom come again
 
 
-class WordHashes(dict):
-    """Word -> 64-bit hash.  Keeps at most ``CACHED_WORDS`` between texts."""
+class WordCache(dict):
+    """Word -> its ``value``, worked out when first asked for and kept while there is room."""
 
-    def __missing__(self, word: bytes) -> int:
-        value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        self[word] = value
+    size = 0
+
+    def value(self, word):
+        raise NotImplementedError
+
+    def __missing__(self, word):
+        value = self.value(word)
+        if len(word) <= LONG_WORD:
+            self.size += getsizeof(word) + getsizeof(value) + 100  # the entry itself
+            if self.size > CACHE_BYTES:
+                self.clear()
+                self.size = 0
+            self[word] = value
         return value
 
+
+class WordHashes(WordCache):
+    """Word -> 64-bit hash."""
+
+    def value(self, word: bytes) -> int:
+        return int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+
     def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > CACHED_WORDS:
-            self.clear()
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
 @lru_cache(maxsize=1)
+def kept_by_worker(kind: type, *args):
+    """``kind(*args)``, which a Python worker keeps from task to task until an operator asks for another."""
+    return kind(*args)
+
+
 def word_hashes() -> WordHashes:
-    """The hashes that a Python worker keeps from task to task."""
-    return WordHashes()
+    return kept_by_worker(WordHashes)
+
+
+def byte_letters() -> dict[int, str]:
+    """Byte -> the character by which byte-level vocabularies write it.
+
+    Visible Latin-1 characters stand for their own byte, and those from 256 on
+    for the other bytes in order.
+    """
+    hidden = [b for b in range(256) if not chr(b).isprintable() or b in (0x20, 0xA0, 0xAD)]
+    return {b: chr(b) for b in range(256)} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
 def scramble(x: np.ndarray) -> np.ndarray:

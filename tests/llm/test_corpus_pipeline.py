@@ -48,3 +48,15 @@ def test_row_keys_are_unique_and_stay(spark, tmp_path):
 def test_a_corpus_that_was_landed_twice_is_kept_once(spark, stage):
     rows = [(1, prose(1)), (2, prose(2)), (None, prose(3))]
     assert kept_by(stage, spark, rows * 2) == sorted(rows, key=str)
+
+
+def test_columns_of_documents_can_have_any_names(spark, tmp_path):
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    names = "doc_id bigint, text string, row_key int, row_index int, _row_key int, given int, id int, component_id int"
+    rows = [(1, prose(1), *[5] * 6), (2, prose(1), *[6] * 6), (3, "junk", *[7] * 6)]
+    docs = spark.createDataFrame(rows, names)
+    for stage, kept in ((corpus_pipeline.keep_good_text, [1, 2]), (corpus_pipeline.keep_one_copy, [2, 3]),
+                        (corpus_pipeline.keep_one_version, [1, 3])):
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns
+        assert sorted(map(tuple, got.collect())) == [r for r in rows if r[0] in kept]
