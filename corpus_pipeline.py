@@ -16,29 +16,38 @@ from flowmetrics.llm import exact_dedup, jaccard_join, mixing, quality_rules, se
 from flowmetrics.llm.storage import drop_rejected, land, number_rows
 
 
+def keyed(rows: DataFrame) -> DataFrame:
+    """What the operators need of numbered ``rows``; their own columns can have any names."""
+    return rows.select("doc_id", "text", F.col(rows.columns[-1]).alias("row_key"))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject.  Null texts count as empty and are rejected."""
     rows = number_rows(docs)
-    judged = quality_rules.judge_quality(rows, spark.read.parquet(f"{root}/labels.parquet"), row_col="row_key")
+    judged = quality_rules.judge_quality(keyed(rows), spark.read.parquet(f"{root}/labels.parquet"), row_col="row_key")
     return drop_rejected(rows, judged.where("NOT kept").select("row_key"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of equal texts, keep one row, with the largest id."""
+    """Of equal texts, keep one row, with the largest id.  Null and empty texts are equal."""
     rows = number_rows(docs)
-    named = rows.select(F.struct("doc_id", "row_key").alias("row"), "text")
+    named = keyed(rows).select(F.struct("doc_id", "row_key").alias("row"), "text")
     decided = exact_dedup.deduplicate(named, exact_dedup.new_index(named, "row"), "row")
     return drop_rejected(rows, decided.where("NOT kept").select("row.row_key"))
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group linked by four fifths of their five-word shingles, keep one row, with the smallest id."""
+    """Of each group linked by four fifths of their five-word shingles, keep one row, with the smallest id.
+
+    Texts without words are linked to nothing and stay.
+    """
     rows = number_rows(docs)
-    groups = jaccard_join.similar_groups(rows, width=5, part=8, whole=10, id_col="row_key")
+    ids = keyed(rows)
+    groups = jaccard_join.similar_groups(ids, width=5, part=8, whole=10, id_col="row_key")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")  # rows without an id come last
-    first = (groups.join(rows.select("row_key", "doc_id"), "row_key")
+    first = (groups.join(ids.select("row_key", "doc_id"), "row_key")
              .groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key")))
-    return drop_rejected(rows, rows.select("row_key").join(first, "row_key", "left_anti").select("row_key"))
+    return drop_rejected(rows, ids.select("row_key").join(first, "row_key", "left_anti"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
