@@ -21,6 +21,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -292,10 +293,14 @@ def _decode(model_file: str) -> Callable:
         table = [bytes([int(model.id_to_piece(i)[3:-1], 16)]) if model.is_byte(i)
                  else b"" if model.is_control(i) else model.id_to_piece(i).replace("▁", " ").encode()
                  for i in range(model.vocab_size())]
+        table = pa.array(table, pa.binary())
         for batch in batches:
-            flat, ends = batch["ids"].flatten().to_pylist(), np.cumsum([0, *batch["ids"].value_lengths().fill_null(0).to_pylist()])
-            found = [b"".join(map(table.__getitem__, flat[a:b]))[1:].decode(errors="replace") for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, "text"])
+            for start in range(0, batch.num_rows, OUTPUT_ROWS):
+                rows = batch.slice(start, OUTPUT_ROWS)
+                ends = np.append(0, rows["ids"].value_lengths().fill_null(0).to_numpy(zero_copy_only=False).cumsum())
+                joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), table.take(rows["ids"].flatten())), b"")
+                found = [text.as_py()[1:].decode(errors="replace") for text in joined]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found, pa.string())], [*rows.schema.names, "text"])
     return run
 
 

@@ -48,6 +48,8 @@ class WordIds(WordCache):
     each byte by a letter.
     """
 
+    room = 160_000_000  # encoding a word takes long
+
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
 

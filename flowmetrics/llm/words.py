@@ -15,14 +15,13 @@ from sys import getsizeof
 import numpy as np
 import pyarrow as pa
 
-CACHE_BYTES = 48_000_000  # of words and their values that a worker keeps
 LONG_WORD = 200  # longer ones seldom come again
 
 
 class WordCache(dict):
     """Word -> its ``value``, worked out when first asked for and kept while there is room."""
 
-    size = 0
+    room, size = 48_000_000, 0  # bytes
 
     def value(self, word):
         raise NotImplementedError
@@ -31,7 +30,7 @@ class WordCache(dict):
         value = self.value(word)
         if len(word) <= LONG_WORD:
             self.size += getsizeof(word) + getsizeof(value) + 100  # the entry itself
-            if self.size > CACHE_BYTES:
+            if self.size > self.room:
                 self.clear()
                 self.size = 0
             self[word] = value
