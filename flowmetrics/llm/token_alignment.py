@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from flowmetrics.llm.word_blocks import documents, number_words, pack, squeeze, store_blocks, unpack, unsqueeze
 from flowmetrics.llm.words import byte_letters
 
+BLOCK_BYTES = 16_000_000  # of text; larger blocks have fewer distinct words in all
 WORDS_AT_ONCE = 10_000  # sent to a tokenizer in one call
 OUTPUT_BYTES = 16_000_000  # of alignments in one batch of results
 BLOCKS = pa.schema([
@@ -160,7 +161,7 @@ class WordAlignments:
 def _align(a_file: str, b_file: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = None
-        for block in number_words(batches, start=" "):
+        for block in number_words(batches, start=" ", block_bytes=BLOCK_BYTES):
             sides = sides or (ByteTokens(a_file), Pieces(b_file))
             found = [tokens_of(block.words, side) for side in sides]
             # A word that either side changes leaves its documents without tokens.

@@ -48,7 +48,7 @@ class Block(NamedTuple):
     words: list[str]
 
 
-def number_words(batches: Iterator[pa.RecordBatch], start: str = "") -> Iterator[Block]:
+def number_words(batches: Iterator[pa.RecordBatch], start: str = "", block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Blocks of the documents (``id``, binary ``text``) of one task; ``start`` is put before texts that aren't empty."""
     def block() -> Block:
         return Block(TaskContext.get().partitionId() * 2 ** 32 + made, ids, np.array([len(p) for p in places], np.uint32),
@@ -58,7 +58,7 @@ def number_words(batches: Iterator[pa.RecordBatch], start: str = "") -> Iterator
     for batch in batches:
         for doc_id, value in zip(batch["id"].to_pylist(), batch["text"]):
             text = (value.as_py() or b"").decode(errors="replace")
-            if ids and size + len(text) > BLOCK_BYTES:
+            if ids and size + len(text) > block_bytes:
                 yield block()
                 made, size, ids, places, numbers = made + 1, 0, [], [], Numbers()
             words = words_of(start + text) if text else []
