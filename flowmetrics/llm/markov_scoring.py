@@ -26,14 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.storage import land
-from flowmetrics.llm.words import texts
+from flowmetrics.llm.word_blocks import pack, store_blocks, unpack
+from flowmetrics.llm.words import scramble, texts
 
 BLOCK_TOKENS = 1_000_000  # a longer text still lies in one block
 OWN_CLASSES, ENDING_CLASSES = 3000, 1024
 STATES = 8
 SEGMENT = 256  # for training, texts are cut into so many tokens
 FIRST_SEGMENTS, FIRST_PASSES = 3000, 40  # the start is learned on a bounded sample
-PASSES = 2  # over all training texts
+SETTLED = 0.01  # passes over all training texts end when one adds less to the log10 chance of a token
 END = b"\n"  # the end of a text; no word looks like it
 PRIOR = 0.1  # added to the count of every word, known or not
 
@@ -58,7 +59,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = {"block": f"{TaskContext.get().partitionId()}-{number}", "words": list(index),
                "trained": np.bincount(np.concatenate(learned), minlength=len(index)),
                "ids": ids, "held_out": held_out, "ends": np.cumsum(list(map(len, codes))),
-               "codes": np.concatenate(codes).astype("<i4").tobytes()}
+               "codes": pack(np.concatenate(codes))}
         kinds = {"words": pa.list_(pa.binary()), "trained": pa.list_(pa.int64()), "ids": pa.list_(pa.int64()),
                  "held_out": pa.list_(pa.bool_()), "ends": pa.list_(pa.int64())}
         return pa.RecordBatch.from_arrays([pa.array([v], kinds.get(k)) for k, v in row.items()], list(row))
@@ -116,10 +117,10 @@ class Hmm(NamedTuple):
             ahead = now @ self.move
         return total
 
-    def expected(self, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> "Hmm":
-        """Expected counts of starts, moves and emissions, by the backward recursion."""
+    def expected(self, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple["Hmm", float]:
+        """Expected counts of starts, moves and emissions, by the backward recursion, and the log10 chance of all."""
         steps: list = []
-        self.forward(tokens, starts, lengths, steps)
+        chance = self.forward(tokens, starts, lengths, steps).sum()
         states = len(self.start)
         move, share = np.zeros((states, states)), np.zeros((len(tokens), states), np.float32)
         back = np.ones((len(starts), states))
@@ -134,7 +135,7 @@ class Hmm(NamedTuple):
                 move += steps[step - 1][0][:n].T @ coming
                 back[:n] = coming @ self.move.T
         emit = np.stack([np.bincount(tokens, share[:, s], len(self.emit)) for s in range(states)], axis=1)
-        return Hmm(both.sum(axis=0), move * self.move, emit)
+        return Hmm(both.sum(axis=0), move * self.move, emit), chance
 
 
 def sequences(ends: np.ndarray, longest: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,44 +157,63 @@ def normalised(counts: Hmm) -> Hmm:
     return Hmm(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
-def _training(batch: pa.RecordBatch, classes: Classes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Classes of the tokens of each block's training texts, and where the texts end."""
-    for i in range(batch.num_rows):
-        ends = batch["ends"][i].values.to_numpy()
-        tokens = classes.of(batch["words"][i].values.to_pylist())[np.frombuffer(batch["codes"][i].as_py(), "<i4")]
-        learned = ~batch["held_out"][i].values.to_numpy(zero_copy_only=False)
-        lengths = np.diff(ends, prepend=0)
-        if learned.any():
-            yield tokens[np.repeat(learned, lengths)], lengths[learned].cumsum()
+def _class_texts(classes: Classes) -> Callable:
+    """The training texts of each block as the classes of their words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ends = batch["ends"][i].values.to_numpy()
+                tokens = classes.of(batch["words"][i].values.to_pylist())[unpack(batch["codes"][i].as_py(), ends[-1])]
+                learned = ~batch["held_out"][i].values.to_numpy(zero_copy_only=False)
+                lengths = np.diff(ends, prepend=0)
+                if learned.any():
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([list(x)], pa.list_(pa.int64())) for x in
+                         (batch["ids"][i].values.filter(pa.array(learned)).to_pylist(), lengths[learned].cumsum())]
+                        + [pa.array([pack(tokens[np.repeat(learned, lengths)])])], ["ids", "ends", "tokens"])
+    return run
 
 
-def _expected(model: Hmm, classes: Classes) -> Callable:
+def _expected(model: Hmm) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = [np.zeros_like(x) for x in model]
+        sums = [*map(np.zeros_like, model), np.zeros(1)]
         for batch in batches:
-            for tokens, ends in _training(batch, classes):
+            for data, ends in zip(batch["tokens"], batch["ends"]):
+                ends = ends.values.to_numpy()
                 starts, lengths, _ = sequences(ends, SEGMENT)
-                for total, more in zip(sums, model.expected(tokens, starts, lengths)):
+                counts, chance = model.expected(unpack(data.as_py(), ends[-1]), starts, lengths)
+                for total, more in zip(sums, [*counts, chance]):
                     total += more
         flat = np.concatenate([x.ravel() for x in sums])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat)], ["cell", "n"])
     return run
 
 
-def _segments(classes: Classes) -> Callable:
+def _segments(share: float) -> Callable:
+    """A random ``share`` of the segments, drawn by document and place, so that copies don't come together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tokens, ends in _training(batch, classes):
+            for data, ends, ids in zip(batch["tokens"], batch["ends"], batch["ids"]):
+                ends = ends.values.to_numpy()
+                tokens = unpack(data.as_py(), ends[-1]).astype("<i4")
                 starts, lengths, _ = sequences(ends, SEGMENT)
-                found = [tokens[a:a + n].astype("<i4").tobytes() for a, n in zip(starts, lengths)]
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["tokens"])
+                text = np.searchsorted(ends, starts, "right")
+                place = (starts - np.append(0, ends)[text]).astype(np.uint64)
+                ids = ids.values.fill_null(-1).to_numpy().view(np.uint64)
+                draw = scramble(scramble(ids[text] + np.uint64(1)) + place) >> np.uint64(1)
+                drawn = np.flatnonzero(draw <= share * 2.0 ** 63)
+                found = [tokens[starts[k]:starts[k] + lengths[k]].tobytes() for k in drawn]
+                yield pa.RecordBatch.from_arrays([pa.array(draw[drawn].view(np.int64)), pa.array(found, pa.binary())], ["draw", "tokens"])
     return run
 
 
-def learn(blocks: DataFrame, classes: Classes) -> Hmm:
-    """Baum-Welch, first on a sample of segments, then on all training texts."""
-    sample = [np.frombuffer(r["tokens"], "<i4") for r in blocks.mapInArrow(_segments(classes), "tokens binary")
-              .orderBy(F.xxhash64("tokens")).limit(FIRST_SEGMENTS).collect()]
+def learn(blocks: DataFrame, classes: Classes, total: int) -> Hmm:
+    """Baum-Welch, first on a sample of segments, then on all training texts, which have ``total`` tokens."""
+    trained = land(blocks.mapInArrow(_class_texts(classes), "ids array<bigint>, ends array<bigint>, tokens binary"), "class-texts")
+    # Twice the wanted tokens are drawn, whatever the number of texts; only these meet to be sorted.
+    share = min(1.0, 2 * FIRST_SEGMENTS * SEGMENT / max(total, 1))
+    sample = [np.frombuffer(r["tokens"], "<i4") for r in trained.mapInArrow(_segments(share), "draw bigint, tokens binary")
+              .orderBy("draw", "tokens").limit(FIRST_SEGMENTS).collect()]
     random, kinds = np.random.default_rng(0), OWN_CLASSES + ENDING_CLASSES
     model = normalised(Hmm(np.ones(STATES), np.ones((STATES, STATES)) + 30 * np.eye(STATES), random.gamma(1.0, size=(kinds, STATES))))
     if not sample:
@@ -201,14 +221,16 @@ def learn(blocks: DataFrame, classes: Classes) -> Hmm:
     tokens = np.concatenate(sample)
     starts, lengths, _ = sequences(np.cumsum(list(map(len, sample))))
     for _ in range(FIRST_PASSES):
-        model = normalised(model.expected(tokens, starts, lengths))
-    for _ in range(PASSES):
-        sums = (blocks.mapInArrow(_expected(model, classes), "cell bigint, n double")
+        model = normalised(model.expected(tokens, starts, lengths)[0])
+    chance, before = -np.inf, None
+    while before is None or chance - before > SETTLED * total:
+        sums = (trained.mapInArrow(_expected(model), "cell bigint, n double")
                 .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())  # one row per parameter of the model
-        flat = np.zeros(sum(x.size for x in model))
+        flat = np.zeros(sum(x.size for x in model) + 1)
         flat[sums["cell"].to_numpy()] = sums["n"].to_numpy()
-        start, move, emit = np.split(flat, np.cumsum([x.size for x in model])[:-1])
+        start, move, emit, (now,) = np.split(flat, np.cumsum([x.size for x in model]))
         model = normalised(Hmm(start, move.reshape(model.move.shape), emit.reshape(model.emit.shape)))
+        chance, before = now, chance
     return model
 
 
@@ -228,7 +250,7 @@ def _score(model: Hmm, classes: Classes, class_totals: np.ndarray, total: int, w
         for batch in batches:
             for i in range(batch.num_rows):
                 ends = batch["ends"][i].values.to_numpy()
-                codes = np.frombuffer(batch["codes"][i].as_py(), "<i4")
+                codes = unpack(batch["codes"][i].as_py(), ends[-1])
                 counts = batch["counts"][i].values.to_numpy()
                 kinds = classes.of(batch["words"][i].values.to_pylist())
                 base = np.log10((counts + PRIOR) / (total + PRIOR * (words + 1)))
@@ -258,8 +280,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Null and empty texts are an end alone.  Rows without an id are trained on.
     """
     held_out = F.coalesce(F.crc32(F.col(id_col).cast("string")) % 10 == 0, F.lit(False))
-    blocks = land(docs.select(F.col(id_col).cast("bigint").alias("id"), held_out.alias("held_out"),
-                              F.col(text_col).cast("binary").alias("text")).mapInArrow(_blocks, BLOCKS), "text-blocks")
+    blocks = store_blocks(docs.select(F.col(id_col).cast("bigint").alias("id"), held_out.alias("held_out"),
+                                      F.col(text_col).cast("binary").alias("text")).mapInArrow(_blocks, BLOCKS), "text-blocks")
     entries = blocks.select("block", F.posexplode(F.arrays_zip("words", "trained")).alias("code", "entry")).select(
         "block", "code", F.col("entry.words").alias("word"), F.col("entry.trained").alias("trained"))
     known = land(entries.where("trained > 0").groupBy("word").agg(F.sum("trained").alias("n")), "word-counts")
@@ -267,7 +289,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     frequent = known.orderBy(F.desc("n"), "word").limit(OWN_CLASSES).collect()
     classes = Classes({bytes(r["word"]): k for k, r in enumerate(frequent)})
 
-    model = learn(blocks, classes)
+    model = learn(blocks, classes, total)
     sizes = known.mapInArrow(_class_sizes(classes), "class bigint, n double, words double").groupBy("class").agg(
         (F.sum("n") + PRIOR * (F.sum("words") + 1)).alias("total")).collect()
     class_totals = np.full(OWN_CLASSES + ENDING_CLASSES, PRIOR)

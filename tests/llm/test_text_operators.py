@@ -261,3 +261,25 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, rows, chunk):
     assert found.keys() == wanted.keys()
     for doc_id, text in wanted.items():
         assert found[doc_id]["ids"] == model.encode(text) and found[doc_id]["text"] == text
+
+
+def test_training_counts_match_a_sum_over_all_paths():
+    rng = np.random.default_rng(4)
+    model = markov_scoring.normalised(markov_scoring.Hmm(rng.random(2), rng.random((2, 2)), rng.random((5, 2))))
+    texts = [[0, 3, 1, 4], [2, 2], [4]]
+    start, move, emit, chance = np.zeros(2), np.zeros((2, 2)), np.zeros((5, 2)), 0.0
+    for text in texts:
+        weights = {p: model.start[p[0]] * np.prod([model.move[a, b] for a, b in zip(p, p[1:])])
+                   * np.prod([model.emit[t, s] for t, s in zip(text, p)]) for p in np.ndindex(*[2] * len(text))}
+        total = sum(weights.values())
+        chance += np.log10(total)
+        for path, weight in weights.items():
+            start[path[0]] += weight / total
+            for a, b in zip(path, path[1:]):
+                move[a, b] += weight / total
+            for token, state in zip(text, path):
+                emit[token, state] += weight / total
+    counts, found = model.expected(np.concatenate(texts), np.array([0, 4, 6]), np.array([4, 2, 1]))
+    assert found == pytest.approx(chance)
+    for got, wanted in zip(counts, (start, move, emit)):
+        assert got == pytest.approx(wanted, abs=1e-5)
