@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -24,6 +24,7 @@ from flowmetrics.llm.storage import land
 from flowmetrics.llm.words import scramble, texts, window_hashes, word_hashes
 
 REHASHES = 16
+SLOTS = 2 ** 20  # counters of elements, whatever the size of the corpus; they only set an order
 
 
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -173,43 +174,77 @@ def similar_groups(docs: DataFrame, width: int = 5, part: int = 8, whole: int =
                         F.coalesce("component", "id").alias("component_id"))
 
 
+def _rarest(counts: np.ndarray, part: int, whole: int) -> Callable:
+    """The rarest elements of each set, as many as must include one of any similar set, with their place in order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, elements in enumerate(batch["elements"]):
+                elements = elements.values.to_numpy()
+                size = len(elements)
+                often = counts[elements.view(np.uint64) % np.uint64(len(counts))]
+                first = np.lexsort((elements, often))[:size * (whole - part) // whole + 1]
+                same = [pa.array(np.full(len(first), batch[c][i].as_py())) for c in ("id", "component", "weight")]
+                yield pa.RecordBatch.from_arrays(
+                    [*same, pa.array(np.full(len(first), size)), pa.array(np.arange(len(first))), pa.array(elements[first])],
+                    ["id", "component", "weight", "size", "place", "element"])
+    return run
+
+
+def _rare_pairs(members: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` of different components that can be similar by their rarest elements.
+
+    If two sets are ordered alike, what they share cannot be more than what
+    follows the first shared element.  With rare elements first, versions of
+    one text that each have changes of their own seldom meet: their changes
+    fill the places in which a similar set would have to share something.
+    """
+    weights = members.groupBy("component").agg(F.count("*").alias("weight"))
+    chosen = land(sets.join(members.join(weights, "component"), "id"), "open-sets")
+    slot = F.pmod(F.col("element"), F.lit(SLOTS))  # a power of two, so the sign does not matter
+    often = (chosen.select(F.explode("elements").alias("element")).groupBy(slot.alias("slot"))
+             .agg(F.count("*").alias("n")).where("n > 1").toArrow())  # at most one row for each slot
+    counts = np.ones(SLOTS, np.int64)
+    counts[often["slot"].to_numpy()] = often["n"].to_numpy()
+    rare = land(chosen.mapInArrow(_rarest(counts, part, whole), ", ".join(
+        f"{c} bigint" for c in ("id", "component", "weight", "size", "place", "element"))), "rare-elements")
+    # Members of an element's largest component are not compared among themselves.
+    main = (rare.groupBy("element").agg(F.max(F.struct("weight", "component"))["component"].alias("main"),
+                                        F.min("component").alias("low"), F.max("component").alias("high"))
+            .where("low < high").select("element", "main"))
+    rare = land(rare.join(main, "element"), "shared-elements")
+    return (rare.where("component <> main").alias("x").join(rare.alias("y"), "element")
+            .where("x.component <> y.component AND (y.component = y.main OR x.id > y.id)")
+            .where(f"{whole + part} * least(x.size - x.place, y.size - y.place) >= {part} * (x.size + y.size)")
+            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
+
+
 def _links(source: DataFrame, shared: DataFrame, width: int, part: int, whole: int) -> DataFrame:
     """Enough of the links between documents that share a word to connect all that are linked.
 
-    In each round every word picks pivots among its documents, and all its
-    other documents are compared with them.  A word is done when its documents
-    are connected or have all been pivots.  The number of pivots grows eightfold
-    each round, so large groups that are not connected end as well.
+    First all documents of a word are compared with one of them.  If that does
+    not connect them, they are compared with those that share rare elements.
     """
-    spark = source.sparkSession
     members = land(shared.join(shared.groupBy("word").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                               .where("low < high").select("word"), "word")
-                   .distinct().withColumn("component", F.col("id")), "members")
+                               .where("low < high").select("word", "low"), "word").distinct(), "members")
     wanted = land(members.select("id").distinct(), "candidates")
     sets = land(source.join(wanted, "id", "left_semi").dropDuplicates(["id"])
                 .mapInArrow(_whole_sets(width), "id bigint, elements array<bigint>"), "whole-sets")
-    links = tried = spark.createDataFrame([], "a bigint, b bigint")
-    groups, pivots = spark.createDataFrame([], "id bigint, component bigint"), 1
-    while not members.isEmpty():
-        order = F.row_number().over(Window.partitionBy("word").orderBy("id"))
-        chosen = land(members.withColumn("rank", order).where(F.col("rank") <= pivots).drop("rank"), "pivots")
-        pairs = land(members.join(chosen.select("word", F.col("id").alias("b"), F.col("component").alias("other")), "word")
-                     .where("id > b AND component <> other").select(F.col("id").alias("a"), "b").distinct()
-                     .join(tried, ["a", "b"], "left_anti"), "pairs")
+
+    def linked(pairs: DataFrame) -> DataFrame:
         both = F.size(F.array_intersect("x", "y"))
-        linked = land(pairs.join(sets.select(F.col("id").alias("a"), F.col("elements").alias("x")), "a")
-                      .join(sets.select(F.col("id").alias("b"), F.col("elements").alias("y")), "b")
-                      .where(whole * both >= part * (F.size("x") + F.size("y") - both)).select("a", "b"), "links")
-        tried = tried.union(pairs)
-        if not linked.isEmpty():
-            links = links.union(linked)
-            groups = land(connected_components(links).select(F.col("node").alias("id"), "component"), "groups")
-        left = land(members.drop("component").join(chosen, ["word", "id"], "left_anti").join(groups, "id", "left")
-                    .select("word", "id", F.coalesce("component", "id").alias("component")), "left")
-        open_words = (left.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                      .where("low < high").select("word"))
-        members, pivots = land(left.join(open_words, "word"), "members"), pivots * 8
-    return links
+        return land(pairs.join(sets.select(F.col("id").alias("a"), F.col("elements").alias("x")), "a")
+                    .join(sets.select(F.col("id").alias("b"), F.col("elements").alias("y")), "b")
+                    .where(whole * both >= part * (F.size("x") + F.size("y") - both)).select("a", "b"), "links")
+
+    others = members.where("id > low")
+    links = linked(land(others.select(F.col("id").alias("a"), F.col("low").alias("b")).distinct(), "pairs"))
+    groups = land(connected_components(links), "groups")
+    others = land(others.join(groups.withColumnRenamed("node", "id"), "id", "left")
+                  .select("word", "id", F.coalesce("component", "id").alias("component")), "others")
+    open_words = (others.groupBy("word").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                  .where("least < most").select("word"))
+    left = land(others.join(open_words, "word").select("id", "component").distinct(), "open-members")
+    return links.union(linked(land(_rare_pairs(left, sets, part, whole), "pairs")))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
