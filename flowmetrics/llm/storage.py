@@ -25,22 +25,12 @@ def number_rows(docs: DataFrame) -> DataFrame:
     It is called ``row_key``, with underscores before it if ``docs`` has such a column.
 
     Ids can be missing, or shared by different texts; decisions on single rows
-    go by this key.  It is made of the row's Parquet file and place there, so
-    only tables that are not read straight from such files are written first.
+    go by this key.  The numbered rows are written, which fixes their keys.
     """
-    plan = docs._jdf.queryExecution().analyzed().toString().strip()
-    if not (plan.startswith("Relation [") and plan.endswith("] parquet")):
-        docs = land(docs, "rows")
     key = "row_key"
     while key in map(str.lower, docs.columns):
         key = f"_{key}"
-    # The given columns travel in a struct, so they can have any names.
-    placed = docs.select(F.struct("*").alias("given"),
-                         F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index"))
-    files = sorted(r["row_file"] for r in placed.select("row_file").distinct().collect())
-    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "file_number bigint, row_file string")
-    return placed.join(F.broadcast(numbers), "row_file").select(
-        "given.*", (F.col("file_number") * 2 ** 40 + F.col("row_index")).alias(key))
+    return land(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
 
 
 def drop_rejected(rows: DataFrame, rejected: DataFrame) -> DataFrame:
