@@ -74,23 +74,45 @@ def test_known_texts_are_dropped_from_later_batches(spark, docs, nothing):
     assert exact_dedup.deduplicate(nothing, index).count() == 0
 
 
-@pytest.mark.parametrize("width, part", [(3, 9), (5, 8)])
-def test_similar_groups_match_brute_force(docs, rows, width, part):
+def groups_by_brute_force(rows, width, part):
+    """Id -> size of its set of shingles and smallest id that links lead to."""
     sets, root = {}, {}
     for doc_id, text, *_ in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[doc_id] = {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
         root[doc_id] = doc_id
-    for _ in rows:  # smallest ids spread along links
+    before = None
+    while root != before:  # smallest ids spread along links
+        before = dict(root)
         for a in sets:
             for b in sets:
                 both = len(sets[a] & sets[b])
                 if both and root[b] < root[a] and 10 * both >= part * (len(sets[a]) + len(sets[b]) - both):
                     root[a] = root[b]
-        if all(root[root[a]] == root[a] for a in root):
-            break
+    return {a: (len(sets[a]), root[a]) for a in sets}
+
+
+@pytest.mark.parametrize("width, part", [(3, 9), (5, 8)])
+def test_similar_groups_match_brute_force(docs, rows, width, part):
     found = jaccard_join.similar_groups(docs, width, part, 10).collect()
-    assert {r[0]: r[1:] for r in map(tuple, found)} == {a: (len(sets[a]), root[a]) for a in sets}
+    assert {r[0]: r[1:] for r in map(tuple, found)} == groups_by_brute_force(rows, width, part)
+
+
+def test_groups_of_near_misses_match_brute_force(spark):
+    rng = random.Random(8)
+    base, rows = [f"w{i}" for i in range(150)], []
+    for i in range(240):  # versions of one text; some share changes, so they link with each other only
+        version = list(base)
+        for place in range(0, 150, 30) if i % 4 == 0 else ():
+            version[place + i % 3] = f"shared{i % 12}"
+        for _ in range(rng.randint(1, 5)):
+            version[rng.randrange(150)] = f"own{i}"
+        rows.append((i, " ".join(version[:rng.choice([150, 150, 145])])))
+    rng.shuffle(rows)
+    wanted = groups_by_brute_force(rows, 3, 9)
+    assert 10 < len({root for _, root in wanted.values()}) < 230
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r[0]: r[1:] for r in map(tuple, jaccard_join.similar_groups(table, 3, 9, 10).collect())} == wanted
 
 
 def test_no_documents_have_no_groups(nothing):
