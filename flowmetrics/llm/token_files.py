@@ -30,10 +30,9 @@ from flowmetrics.llm.words import WordCache, byte_letters, kept_by_worker, texts
 from flowmetrics.session import new_run_dir
 
 BLOCK_IDS = 1_000_000  # ids in a block; a longer document still lies in one block
-ROUNDS, PAIRS = 5, 1024  # passes over a block, and pairs replaced in each
-LEAST_COUNT = 16  # a pair must occur about this often to get a symbol
+LEAST_COUNT = 16  # a pair must occur this often in a block to get a symbol
 BLOCK_COLUMNS = ("part int, block int, doc_ids array<bigint>, ends array<bigint>, first_symbol bigint, "
-                 "pairs binary, body binary, wide boolean")
+                 "pairs binary, lengths binary, body binary, wide boolean")
 # Lower-case Latin letters, which normalisation leaves as they are.
 PLAIN = re.compile("[a-z\xdf-\xf6\xf8-\u017e]+")
 ENDS_IN_PUNCTUATION = re.compile(rb"(.*?)([!-/:-@\[-`{-~]+)", re.DOTALL)
@@ -78,26 +77,16 @@ def word_ids(tokenizer_file: str) -> WordIds:
 
 
 class Grammar(NamedTuple):
-    """Ids of a block after compression; symbol ``first + k`` stands for ``pairs[k]``."""
+    """Ids of a block after compression; symbol ``first + k`` stands for ``pairs[k]``, a run of ``lengths[k]`` ids."""
 
     body: np.ndarray
     pairs: np.ndarray
+    lengths: np.ndarray
     first: int
 
-    def lengths(self) -> np.ndarray:
-        """How many ids each new symbol stands for.  Pairs only hold earlier symbols."""
-        found = np.ones(len(self.pairs), np.int64)
-        for start in range(0, len(self.pairs), PAIRS):  # a pass never uses its own symbols
-            pairs = self.pairs[start:start + PAIRS].astype(np.int64) - self.first
-            found[start:start + PAIRS] = np.where(pairs >= 0, found[np.maximum(pairs, 0)], 1).sum(axis=1)
-        return found
-
     def read(self, start: int, stop: int) -> np.ndarray:
         """The ids from position ``start`` up to ``stop``."""
-        runs = np.ones(len(self.body), np.int64)
-        new = self.body >= self.first
-        runs[new] = self.lengths()[self.body[new] - self.first]
-        ends = runs.cumsum()
+        ends = _lengths_of(self.body, self.lengths, self.first).cumsum()
         low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
         before = ends[low - 1] if low else 0
         return self._expanded(self.body[low:high])[start - before:stop - before]
@@ -113,44 +102,49 @@ class Grammar(NamedTuple):
         return body
 
 
-def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs by new symbols, ``PAIRS`` at a time, for ``ROUNDS`` rounds.
+def _lengths_of(symbols: np.ndarray, lengths: np.ndarray, first: int) -> np.ndarray:
+    """How many ids each of ``symbols`` stands for."""
+    found = np.ones(symbols.shape, np.int64)
+    new = symbols >= first
+    found[new] = lengths[symbols[new] - first]
+    return found
 
-    Pairs are counted by a hash of 18 bits.  A pair that shares its hash with
-    another loses a little compression, but never an id.
-    """
+
+def frequent_pairs(keys: np.ndarray) -> np.ndarray:
+    """The pairs seen at least ``LEAST_COUNT`` times and half as often as the most frequent one, in ascending order."""
+    ordered = np.sort(keys)
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    counts = np.diff(starts, append=len(ordered))
+    return ordered[starts[counts >= max(LEAST_COUNT, counts.max() // 2)]]
+
+
+def compress(ids: np.ndarray) -> Grammar:
+    """Replace frequent pairs by new symbols, the most frequent first, until no pair is frequent."""
     body, first = ids.astype(np.uint32), int(ids.max(initial=0)) + 1
-    pairs = [np.empty((0, 2), np.uint32)]
-    for turn in range(ROUNDS):
-        if len(body) < 2:
+    pairs, lengths = np.empty((0, 2), np.uint32), np.empty(0, np.int64)
+    while len(body) > 1:
+        keys = body[:-1].astype(np.uint64) << np.uint64(32) | body[1:]
+        chosen = frequent_pairs(keys)
+        if not len(chosen):
             break
-        hashes = (body[:-1] * np.uint32(0x9E3779B1) + body[1:] * np.uint32(0x85EBCA77)) >> np.uint32(14)
-        counts = np.bincount(hashes, minlength=2 ** 18)
-        often = np.argpartition(counts, -PAIRS)[-PAIRS:]
-        often = often[counts[often] >= LEAST_COUNT]
-        at = np.zeros(2 ** 18, np.int64)
-        at[hashes] = np.arange(len(hashes))
-        chosen = np.stack([body[at[often]], body[at[often] + 1]], axis=1)
-        rule = np.full(2 ** 18, -1, np.int32)
-        rule[often] = np.arange(len(often))
-        found = rule[hashes]
-        where = np.flatnonzero(found >= 0)
-        found = found[where]
-        same = (body[where] == chosen[found, 0]) & (body[where + 1] == chosen[found, 1])
+        # Most pairs are told apart from the chosen ones by their first symbol.
+        starts = np.zeros(first + len(pairs), bool)
+        starts[chosen >> np.uint64(32)] = True
+        where = np.flatnonzero(starts[body[:-1]])
+        found = np.searchsorted(chosen, keys[where]).clip(max=len(chosen) - 1)
+        same = chosen[found] == keys[where]
         where, found = where[same], found[same]
         # Of pairs that overlap, take every other one.
         fresh = np.diff(where, prepend=-2) > 1
         run = np.maximum.accumulate(np.where(fresh, np.arange(len(where)), 0))
         taken = (np.arange(len(where)) - run) % 2 == 0
         where, found = where[taken], found[taken]
-        if not len(where):
-            break
-        body[where] = first + sum(map(len, pairs)) + found
-        keep = np.ones(len(body), bool)
-        keep[where + 1] = False
-        body = body[keep]
-        pairs.append(np.pad(chosen, ((0, PAIRS - len(chosen)), (0, 0))) if turn < ROUNDS - 1 else chosen)
-    return Grammar(body, np.concatenate(pairs), first)
+        body[where] = first + len(pairs) + found
+        body = np.delete(body, where + 1)
+        added = np.stack([chosen >> np.uint64(32), chosen & np.uint64(2 ** 32 - 1)], axis=1).astype(np.uint32)
+        lengths = np.append(lengths, _lengths_of(added, lengths, first).sum(axis=1))
+        pairs = np.concatenate([pairs, added])
+    return Grammar(body, pairs, lengths, first)
 
 
 def _encode(tokenizer_file: str, end_id: int) -> Callable:
@@ -161,10 +155,10 @@ def _encode(tokenizer_file: str, end_id: int) -> Callable:
         kind = "<u4" if wide else "<u2"
         row = {"part": TaskContext.get().partitionId(), "block": number, "doc_ids": doc_ids, "ends": ends.tolist(),
                "first_symbol": grammar.first, "pairs": grammar.pairs.astype("<u4").tobytes(),
-               "body": grammar.body.astype(kind).tobytes(), "wide": wide}
+               "lengths": grammar.lengths.astype("<u4").tobytes(), "body": grammar.body.astype(kind).tobytes(), "wide": wide}
         return pa.RecordBatch.from_pylist([row], pa.schema([
             ("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())),
-            ("first_symbol", pa.int64()), ("pairs", pa.binary()), ("body", pa.binary()), ("wide", pa.bool_())]))
+            ("first_symbol", pa.int64()), ("pairs", pa.binary()), ("lengths", pa.binary()), ("body", pa.binary()), ("wide", pa.bool_())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = word_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
@@ -198,7 +192,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
 def grammar_of(block: dict) -> Grammar:
     body = np.frombuffer(block["body"], "<u4" if block["wide"] else "<u2").astype(np.uint32)
-    return Grammar(body, np.frombuffer(block["pairs"], "<u4").reshape(-1, 2), block["first_symbol"])
+    pairs, lengths = (np.frombuffer(block[c], "<u4") for c in ("pairs", "lengths"))
+    return Grammar(body, pairs.reshape(-1, 2), lengths, block["first_symbol"])
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

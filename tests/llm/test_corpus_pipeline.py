@@ -60,3 +60,17 @@ def test_columns_of_documents_can_have_any_names(spark, tmp_path):
         got = stage(spark, docs, str(tmp_path))
         assert got.columns == docs.columns
         assert sorted(map(tuple, got.collect())) == [r for r in rows if r[0] in kept]
+
+
+def test_all_stages(spark, tmp_path):
+    good = [prose(i) for i in range(40)]
+    texts = [*good, *good[:10], *(text + " omega" for text in good[10:20]), None, "", "junk", "spam " * 90]
+    rows = [(i, text, f"s{i % 2}") for i, text in enumerate(texts)]
+    for name, table in (("some", rows), ("none", [])):
+        spark.createDataFrame(table, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.run(spark, f"{tmp_path}/some").collect()}
+    kept = {*range(10, 20), *range(20, 40), *range(40, 50)}  # of copies the largest id stays, of versions the smallest
+    assert len(found) > 10 and found.keys() <= kept
+    assert all(text == texts[doc_id] for doc_id, text in found.items())
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
