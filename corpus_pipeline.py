@@ -51,14 +51,21 @@ def keep_one_version(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents at random so that no source dominates, and shuffle them."""
+    """Repeat or leave out documents at random so that no source dominates, and shuffle them.
+
+    Rows without a source form a source of their own; an empty table stays empty.
+    """
     return mixing.mix_sources(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Ids of the pieces of each text, and the text as decoded from them."""
+    """Ids of the pieces of each text, and the text as decoded from them.
+
+    Null and empty texts have no ids and give empty texts.  The ids are written
+    first, so that no task holds a worker for encoding and one for decoding.
+    """
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sentence_pieces.decode(sentence_pieces.encode(docs, model_file), model_file)
+    return sentence_pieces.decode(land(sentence_pieces.encode(docs, model_file), "piece-ids"), model_file)
 
 
 STAGES = [
