@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import os
 import re
+import string
+from array import array
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 from unicodedata import normalize
@@ -35,7 +37,7 @@ BLOCK_COLUMNS = ("part int, block int, doc_ids array<bigint>, ends array<bigint>
                  "pairs binary, lengths binary, body binary, wide boolean")
 # Lower-case Latin letters, which normalisation leaves as they are.
 PLAIN = re.compile("[a-z\xdf-\xf6\xf8-\u017e]+")
-ENDS_IN_PUNCTUATION = re.compile(rb"(.*?)([!-/:-@\[-`{-~]+)", re.DOTALL)
+PUNCTUATION = string.punctuation.encode()
 
 
 class WordIds(WordCache):
@@ -59,13 +61,13 @@ class WordIds(WordCache):
     def value(self, word: bytes) -> bytes:
         text = word.decode().lower()
         if PLAIN.fullmatch(text):
-            ids = [token.id for token in self.tokenize(text if text.isascii() else text.encode().decode("latin-1").translate(self.letters))]
-            return np.array(ids, "<u4").tobytes()
-        cut = ENDS_IN_PUNCTUATION.fullmatch(word)
+            letters = text if text.isascii() else text.encode().decode("latin-1").translate(self.letters)
+            return array("I", [token.id for token in self.tokenize(letters)]).tobytes()
+        head = word.rstrip(PUNCTUATION)
         # Some letters become a letter and a mark, which then joins the punctuation.
-        if cut and b"<|" not in word and normalize("NFC", cut[1].decode()).lower()[-1:].isalpha():
-            return self[cut[1]] + self[cut[2]]
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        if len(head) < len(word) and b"<|" not in word and normalize("NFC", head.decode()).lower()[-1:].isalpha():
+            return self[head] + self[word[len(head):]]
+        return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
 
     def of(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
