@@ -221,8 +221,9 @@ def _rare_pairs(members: DataFrame, sets: DataFrame, part: int, whole: int) -> D
 def _links(source: DataFrame, shared: DataFrame, width: int, part: int, whole: int) -> DataFrame:
     """Enough of the links between documents that share a word to connect all that are linked.
 
-    First all documents of a word are compared with one of them.  If that does
-    not connect them, they are compared with those that share rare elements.
+    First all documents of a word are compared with one of them, unless links
+    connect the two already.  If that does not connect all, they are compared
+    with those that share rare elements.
     """
     members = land(shared.join(shared.groupBy("word").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                                .where("low < high").select("word", "low"), "word").distinct(), "members")
@@ -237,7 +238,15 @@ def _links(source: DataFrame, shared: DataFrame, width: int, part: int, whole: i
                     .where(whole * both >= part * (F.size("x") + F.size("y") - both)).select("a", "b"), "links")
 
     others = members.where("id > low")
-    links = linked(land(others.select(F.col("id").alias("a"), F.col("low").alias("b")).distinct(), "pairs"))
+    pairs = others.select(F.col("id").alias("a"), F.col("low").alias("b"))
+    nearest = land(pairs.groupBy("a").agg(F.min("b").alias("b")), "pairs")
+    links = linked(nearest)
+    groups = land(connected_components(links), "groups")
+    # One comparison connects most versions of a text; only the others need more of them.
+    apart = (pairs.distinct().join(nearest, ["a", "b"], "left_anti")
+             .join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
+             .where("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b"))
+    links = links.union(linked(land(apart, "pairs")))
     groups = land(connected_components(links), "groups")
     others = land(others.join(groups.withColumnRenamed("node", "id"), "id", "left")
                   .select("word", "id", F.coalesce("component", "id").alias("component")), "others")
