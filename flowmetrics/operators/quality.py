@@ -95,12 +95,20 @@ def mended_changes(changes: DataFrame, issues: DataFrame) -> DataFrame:
     for ever.
     """
     names = issues.select(*ISSUE_ID, "project").distinct()
-    return changes.drop("project").distinct().join(names, ISSUE_ID).select(*CHANGES.fieldNames())
+    # Joined first, equal rows already lie together, so the changes are shuffled once.
+    return changes.drop("project").join(names, ISSUE_ID).select(*CHANGES.fieldNames()).distinct()
 
 
-def changes_without_issue(changes: DataFrame, issues: DataFrame) -> DataFrame:
-    """Changes of issues that are not stored, once each, as they are."""
-    return changes.distinct().join(issues.select(*ISSUE_ID), ISSUE_ID, "left_anti").select(*CHANGES.fieldNames())
+def missing_issues(changes: DataFrame, issues: DataFrame) -> DataFrame:
+    """The ids of issues that have changes but are not stored, once each."""
+    return changes.select(*ISSUE_ID).distinct().join(issues.select(*ISSUE_ID), ISSUE_ID, "left_anti")
+
+
+def changes_without_issue(changes: DataFrame, missing: DataFrame) -> DataFrame:
+    """Changes of the ``missing_issues``, once each, as they are."""
+    gone = missing.toDF(*(f"missing_{c}" for c in ISSUE_ID))
+    same = [F.col(c).eqNullSafe(F.col(f"missing_{c}")) for c in ISSUE_ID]
+    return changes.join(gone, same, "left_semi").distinct()
 
 
 def orphan_changes(changes: DataFrame, issues: DataFrame) -> DataFrame:

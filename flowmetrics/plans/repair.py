@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from flowmetrics.operators.quality import changes_without_issue, mended_changes
+from flowmetrics.operators.quality import changes_without_issue, mended_changes, missing_issues
 from flowmetrics.plans.store import TrackerStore
+from flowmetrics.session import new_run_dir
 
 
 def repair_change_log(store: TrackerStore, issues: DataFrame) -> DataFrame:
@@ -16,7 +17,10 @@ def repair_change_log(store: TrackerStore, issues: DataFrame) -> DataFrame:
     half-way loses nothing and can be repeated.
     """
     changes = store.read("changes")
-    orphans = changes_without_issue(changes, issues)
+    # Written first, the few ids are known to be small and the change log is not shuffled to find their rows.
+    missing, path = missing_issues(changes, issues), new_run_dir(store.spark, "missing-issues")
+    missing.write.parquet(path)
+    orphans = changes_without_issue(changes, store.spark.read.schema(missing.schema).parquet(path))
     if store.exists("orphans"):
         orphans = orphans.unionByName(store.read("orphans")).distinct()
     store.overwrite("orphans", orphans)

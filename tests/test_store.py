@@ -5,6 +5,7 @@ Rows are made up for the test."""
 
 import datetime
 
+from flowmetrics.operators.quality import mended_changes
 from flowmetrics.plans.repair import repair_change_log
 from flowmetrics.plans.store import TrackerStore
 from flowmetrics.schemas import CHANGES, ISSUES
@@ -136,3 +137,20 @@ def test_mended_change_log(spark, tmp_path):
         assert rows_of(repair_change_log(store, issues).collect()) == rows_of([
             _change("Pay Portal", "PAY-1"), _change("Pay Portal", "PAY-1", 2, None), _change("PAY", "PAY-2"), _change("Old", "PAY-2")])
         assert rows_of(store.read("orphans").collect()) == rows_of([_change("PAY", "PAY-9"), _change("pay", "PAY-9")])
+
+
+def test_changes_without_an_issue_key_are_orphans(spark, tmp_path):
+    store = TrackerStore(spark, str(tmp_path / "store"))
+    changes = [_change("PAY", "PAY-1"), _change("PAY", None), _change("PAY", None)]
+    store.create(changes=spark.createDataFrame(changes, CHANGES), tables=("changes",))
+    issues = spark.createDataFrame([_issue(1, "PAY", "PAY-1"), _issue(1, "PAY", None)], ISSUES)
+    assert rows_of(repair_change_log(store, issues).collect()) == rows_of([_change("PAY", "PAY-1")])
+    assert rows_of(store.read("orphans").collect()) == rows_of([_change("PAY", None)])
+
+
+def test_change_log_is_shuffled_once_to_mend_it(spark, tmp_path):
+    spark.createDataFrame([_change("PAY", "PAY-1")], CHANGES).write.parquet(f"{tmp_path}/changes")
+    spark.createDataFrame([_issue(1, "PAY", "PAY-1")], ISSUES).write.parquet(f"{tmp_path}/issues")
+    changes, issues = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("changes", "issues"))
+    plan = mended_changes(changes, issues.hint("merge"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3  # one of the changes, two of the issues' names
