@@ -13,24 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.llm import exact_dedup, jaccard_join, mixing, quality_rules, sentence_pieces
-from flowmetrics.llm.storage import drop_rejected, land, number_rows
+from flowmetrics.llm.storage import drop_rejected, key_rows, land
 
 
 def keyed(rows: DataFrame) -> DataFrame:
-    """What the operators need of numbered ``rows``; their own columns can have any names."""
+    """What the operators need of keyed ``rows``; their own columns can have any names."""
     return rows.select("doc_id", "text", F.col(rows.columns[-1]).alias("row_key"))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject.  Null texts count as empty and are rejected."""
-    rows = number_rows(docs)
+    rows = key_rows(docs)
     judged = quality_rules.judge_quality(keyed(rows), spark.read.parquet(f"{root}/labels.parquet"), row_col="row_key")
     return drop_rejected(rows, judged.where("NOT kept").select("row_key"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of equal texts, keep one row, with the largest id.  Null and empty texts are equal."""
-    rows = number_rows(docs)
+    rows = key_rows(docs)
     named = keyed(rows).select(F.struct("doc_id", "row_key").alias("row"), "text")
     decided = exact_dedup.deduplicate(named, exact_dedup.new_index(named, "row"), "row")
     return drop_rejected(rows, decided.where("NOT kept").select("row.row_key"))
@@ -41,7 +41,7 @@ def keep_one_version(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
     Texts without words are linked to nothing and stay.
     """
-    rows = number_rows(docs)
+    rows = key_rows(docs)
     ids = keyed(rows)
     groups = jaccard_join.similar_groups(ids, width=5, part=8, whole=10, id_col="row_key")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")  # rows without an id come last

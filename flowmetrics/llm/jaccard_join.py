@@ -17,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from flowmetrics.llm.components import connected_components
 from flowmetrics.llm.storage import land
 from flowmetrics.llm.words import scramble, texts, window_hashes, word_hashes
 
 REHASHES = 16
+FEW = 8  # documents of a word that are all compared with each other
 SLOTS = 2 ** 20  # counters of elements, whatever the size of the corpus; they only set an order
 
 
@@ -80,23 +81,38 @@ class SketchBands:
         yield scramble(scramble(base + np.flatnonzero(~full).astype(np.uint64)))
 
 
+def parity_bits(elements: np.ndarray) -> bytes:
+    """Whether an odd number of elements falls into each bucket; two to four buckets for each element."""
+    buckets = max(64, 2 ** int(2 * len(elements)).bit_length())
+    return np.packbits(np.bincount((elements % np.uint64(buckets)).astype(np.int64), minlength=buckets) & 1).tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """A lower bound of the number of elements in only one of two sets, from their parity bits."""
+    short, long = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(long) > len(short):  # both halves fall into the same buckets if there are half as many
+        long = long[:len(long) // 2] ^ long[len(long) // 2:]
+    return int(np.bitwise_count(short ^ long).sum())
+
+
 def _sketch(width: int, part: int, whole: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, bands = word_hashes(), SketchBands(part, whole)
         for batch in batches:
-            sizes, marks, words, ends = [], [], [], [0]
+            sizes, marks, bits, words, ends = [], [], [], [], [0]
             for text in texts(batch["text"]):
                 found = shingles(hashes.of(text.lower().split()), width)
                 sizes.append(len(found))
                 marks.append((int(np.bitwise_xor.reduce(found)), int(found.sum(dtype=np.uint64))) if len(found) else (0, 0))
+                bits.append(parity_bits(found))
                 words.append(bands.words(found))
                 ends.append(ends[-1] + len(words[-1]))
             flat = np.concatenate(words or [np.empty(0, np.uint64)]).view(np.int64)
             marks = np.array(marks, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(marks[:, 0]), pa.array(marks[:, 1]),
+                [batch["id"], pa.array(sizes, pa.int64()), pa.array(marks[:, 0]), pa.array(marks[:, 1]), pa.array(bits, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                ["id", "size", "mark_a", "mark_b", "words"])
+                ["id", "size", "mark_a", "mark_b", "bits", "words"])
     return run
 
 
@@ -112,6 +128,16 @@ def _whole_sets(width: int) -> Callable:
     return run
 
 
+def _near(part: int, whole: int) -> Callable:
+    """Pairs whose parity bits leave room for the similarity asked for."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["x_size"].to_numpy() + batch["y_size"].to_numpy()
+            least = np.array([least_difference(x.as_py(), y.as_py()) for x, y in zip(batch["x"], batch["y"])], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array((whole + part) * least <= (whole - part) * sizes))
+    return run
+
+
 def _shared_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by word, those whose word occurs again, and those at either end of the partition."""
     held, first = None, True
@@ -153,7 +179,7 @@ def similar_groups(docs: DataFrame, width: int = 5, part: int = 8, whole: int =
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
     sketches = land(source.mapInArrow(_sketch(width, part, whole), StructType([
         *(StructField(n, LongType()) for n in ("id", "size", "mark_a", "mark_b")),
-        StructField("words", ArrayType(LongType()))])), "sketches")
+        StructField("bits", BinaryType()), StructField("words", ArrayType(LongType()))])), "sketches")
 
     # Equal sets are linked through their smallest id, which alone goes on.
     equal = ["size", "mark_a", "mark_b"]
@@ -165,7 +191,7 @@ def similar_groups(docs: DataFrame, width: int = 5, part: int = 8, whole: int =
              .select(F.explode("words").alias("word"), "id"))
     shared = land(words.repartitionByRange("word", "id").sortWithinPartitions("word", "id")
                   .mapInArrow(_shared_words, words.schema), "shared-words")
-    links = _links(source, shared, width, part, whole)
+    links = _links(source, sketches, shared, width, part, whole)
 
     groups = land(connected_components(links.union(again.select("id", "first"))), "groups")
     found = sketches.select("id", "size").join(
@@ -218,23 +244,31 @@ def _rare_pairs(members: DataFrame, sets: DataFrame, part: int, whole: int) -> D
             .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
 
 
-def _links(source: DataFrame, shared: DataFrame, width: int, part: int, whole: int) -> DataFrame:
+def _links(source: DataFrame, sketches: DataFrame, shared: DataFrame, width: int, part: int, whole: int) -> DataFrame:
     """Enough of the links between documents that share a word to connect all that are linked.
 
     First all documents of a word are compared with one of them, unless links
     connect the two already.  If that does not connect all, they are compared
-    with those that share rare elements.
+    with each other, or in words of many documents with those that share rare
+    elements.
     """
     members = land(shared.join(shared.groupBy("word").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                                .where("low < high").select("word", "low"), "word").distinct(), "members")
-    wanted = land(members.select("id").distinct(), "candidates")
-    sets = land(source.join(wanted, "id", "left_semi").dropDuplicates(["id"])
-                .mapInArrow(_whole_sets(width), "id bigint, elements array<bigint>"), "whole-sets")
+    candidates = land(members.select("id").distinct(), "candidates")
+    outlines = land(sketches.join(candidates, "id", "left_semi").dropDuplicates(["id", "mark_a", "mark_b"])
+                    .select("id", "size", "bits"), "outlines")
+
+    def whole_sets(ids: DataFrame) -> DataFrame:
+        return land(source.join(land(ids.distinct(), "wanted"), "id", "left_semi").dropDuplicates(["id"])
+                    .mapInArrow(_whole_sets(width), "id bigint, elements array<bigint>"), "whole-sets")
 
     def linked(pairs: DataFrame) -> DataFrame:
+        near = land(pairs.join(outlines.toDF("a", "x_size", "x"), "a").join(outlines.toDF("b", "y_size", "y"), "b")
+                    .where(f"{part} * greatest(x_size, y_size) <= {whole} * least(x_size, y_size)")
+                    .mapInArrow(_near(part, whole), "a bigint, b bigint").distinct(), "near-pairs")
+        sets = whole_sets(near.select(F.explode(F.array("a", "b")).alias("id")))
         both = F.size(F.array_intersect("x", "y"))
-        return land(pairs.join(sets.select(F.col("id").alias("a"), F.col("elements").alias("x")), "a")
-                    .join(sets.select(F.col("id").alias("b"), F.col("elements").alias("y")), "b")
+        return land(near.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
                     .where(whole * both >= part * (F.size("x") + F.size("y") - both)).select("a", "b"), "links")
 
     others = members.where("id > low")
@@ -250,10 +284,15 @@ def _links(source: DataFrame, shared: DataFrame, width: int, part: int, whole: i
     groups = land(connected_components(links), "groups")
     others = land(others.join(groups.withColumnRenamed("node", "id"), "id", "left")
                   .select("word", "id", F.coalesce("component", "id").alias("component")), "others")
-    open_words = (others.groupBy("word").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-                  .where("least < most").select("word"))
-    left = land(others.join(open_words, "word").select("id", "component").distinct(), "open-members")
-    return links.union(linked(land(_rare_pairs(left, sets, part, whole), "pairs")))
+    open_words = (others.groupBy("word").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                             F.count("*").alias("n")).where("least < most").select("word", "n"))
+    left = land(others.join(open_words, "word"), "open-members")
+    few = left.where(F.col("n") <= FEW)
+    pairs = (few.alias("x").join(few.alias("y"), "word").where("x.id > y.id AND x.component <> y.component")
+             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    links = links.union(linked(land(pairs, "pairs")))
+    many = land(left.where(F.col("n") > FEW).select("id", "component").distinct(), "open-members")
+    return links.union(linked(land(_rare_pairs(many, whole_sets(many.select("id")), part, whole), "pairs")))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from flowmetrics.llm.storage import number_rows
+from flowmetrics.llm.storage import key_rows, number_rows
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
 
@@ -44,6 +44,15 @@ def test_row_keys_are_unique_and_stay(spark, tmp_path):
         assert sorted(map(tuple, rows.repartition(5).collect())) == first
 
 
+def test_rows_with_ids_of_their_own_are_not_written_again(spark, tmp_path):
+    for name, ids in (("own", [1, 2, 3]), ("shared", [1, 2, 2]), ("missing", [1, 2, None])):
+        spark.createDataFrame([(i, "x") for i in ids], "doc_id bigint, text string").write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+        rows = key_rows(docs)
+        assert len({r["row_key"] for r in rows.collect()}) == 3
+        assert (rows.inputFiles() == docs.inputFiles()) == (name == "own")
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_copy, corpus_pipeline.keep_one_version])
 def test_a_corpus_that_was_landed_twice_is_kept_once(spark, stage):
     rows = [(1, prose(1)), (2, prose(2)), (None, prose(3))]

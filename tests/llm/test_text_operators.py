@@ -305,3 +305,28 @@ def test_training_counts_match_a_sum_over_all_paths():
     assert found == pytest.approx(chance)
     for got, wanted in zip(counts, (start, move, emit)):
         assert got == pytest.approx(wanted, abs=1e-5)
+
+
+def test_parity_bits_never_overstate_a_difference():
+    random = np.random.default_rng(5)
+    for size, other, shared in [(0, 3, 0), (40, 40, 40), (60, 70, 55), (500, 900, 450), (900, 600, 580)]:
+        values = random.integers(0, 2 ** 63, size + other - shared).astype(np.uint64)
+        bits = [jaccard_join.parity_bits(x) for x in (values[:size], values[size - shared:])]
+        least = jaccard_join.least_difference(*bits)
+        assert (size + other - 2 * shared) // 3 <= least <= size + other - 2 * shared
+        assert jaccard_join.least_difference(*bits[::-1]) == least
+
+
+def test_versions_that_differ_from_the_smallest_id_are_still_linked(spark):
+    # Made-up texts: each is a few changed words away from its neighbours only.
+    words = [f"w{i}" for i in range(300)]
+    rows = [(n, " ".join(f"x{n // 2}-{i}" if i < 8 * n else w for i, w in enumerate(words))) for n in range(12)]
+    sets = [{tuple(text.split()[i:i + 5]) for i in range(296)} for _, text in rows]
+    group = list(range(12))
+    for _ in rows:
+        for a in range(12):
+            for b in range(12):
+                if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]):
+                    group[a] = min(group[a], group[b])
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
