@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -23,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowmetrics.llm.word_blocks import documents, number_words, pack, squeeze, store_blocks, unpack, unsqueeze
+from flowmetrics.llm.word_blocks import Block, documents, number_words, pack, squeeze, store_blocks, unpack, unsqueeze
 from flowmetrics.llm.words import byte_letters
 
 BLOCK_BYTES = 16_000_000  # of text; larger blocks have fewer distinct words in all
-WORDS_AT_ONCE = 10_000  # sent to a tokenizer in one call
+WORDS_AT_ONCE = 10_000  # encoded and aligned together
 OUTPUT_BYTES = 16_000_000  # of alignments in one batch of results
 BLOCKS = pa.schema([
     ("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.binary()), ("places", pa.binary()), ("words", pa.int32()),
@@ -121,14 +122,16 @@ class Tokens(NamedTuple):
 
 
 def tokens_of(words: list[str], side: ByteTokens | Pieces) -> Tokens:
-    found = []
-    for start in range(0, len(words), WORDS_AT_ONCE):
-        some = words[start:start + WORDS_AT_ONCE]
-        tokens = side.encode(some)
-        found.append((np.fromiter(chain.from_iterable(tokens), np.int64), np.fromiter(map(len, tokens), np.int64, len(some)),
-                      np.fromiter((b"".join(map(side.bytes.__getitem__, ids)) != word.encode() for ids, word in zip(tokens, some)),
-                                  bool, len(some))))
-    return Tokens(*map(np.concatenate, zip(*found))) if found else Tokens(*(np.empty(0, kind) for kind in (np.int64, np.int64, bool)))
+    tokens = side.encode(words)
+    return Tokens(np.fromiter(chain.from_iterable(tokens), np.int64), np.fromiter(map(len, tokens), np.int64, len(words)),
+                  np.fromiter((b"".join(map(side.bytes.__getitem__, ids)) != word.encode() for ids, word in zip(tokens, words)),
+                              bool, len(words)))
+
+
+@lru_cache(maxsize=1)
+def id_labels(vocabulary: int) -> np.ndarray:
+    """Every id as text, followed by a comma, then all by a bar, then all by a semicolon."""
+    return np.array([f"{i}{mark}" for mark in ",|;" for i in range(vocabulary)], object)
 
 
 class WordAlignments:
@@ -151,36 +154,64 @@ class WordAlignments:
         group_a, group_b = last_a.cumsum() - last_a, last_b.cumsum() - last_b
         tokens = np.empty(len(a_ids) + len(b_ids), object)
         vocabulary = max(len(a_bytes), len(b_bytes))
-        labels = np.array([f"{i}{mark}" for mark in ",|;" for i in range(vocabulary)], object)
+        labels = id_labels(vocabulary)
         tokens[np.arange(len(a_ids)) + np.append(0, np.flatnonzero(last_b) + 1)[group_a]] = labels[a_ids + vocabulary * last_a]
         tokens[np.arange(len(b_ids)) + (np.flatnonzero(last_a) + 1)[group_b]] = labels[b_ids + 2 * vocabulary * last_b]
         borders = np.append(0, (self.n_a + self.n_b).cumsum()).tolist()
         self.texts = ["".join(tokens[i:j]) for i, j in zip(borders, borders[1:])]
 
 
+class BlockWords(NamedTuple):
+    """What the alignments of all words of a block leave behind."""
+
+    changed: np.ndarray  # whether either side changes the word
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    links: np.ndarray
+    texts: bytes
+
+
+def align_words(words: list[str], sides: tuple[ByteTokens, Pieces]) -> BlockWords:
+    """Align ``words`` a slice at a time, since tokens and ends take many times the room of the results."""
+    lengths = [np.fromiter(map(len, side.bytes), np.int64) for side in sides]
+    found = []
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        a, b = (tokens_of(words[start:start + WORDS_AT_ONCE], side) for side in sides)
+        changed = a.changed | b.changed
+        some = WordAlignments(a.without(changed), b.without(changed), *lengths)
+        found.append((changed, some.n_a, some.n_b, some.n_groups, some.links, "\n".join(some.texts).encode()))
+    if not found:
+        return BlockWords(np.empty(0, bool), *(np.empty(0, np.int64) for _ in range(4)), b"")
+    *numbers, texts = zip(*found)
+    return BlockWords(*map(np.concatenate, numbers), b"\n".join(texts))
+
+
 def _align(a_file: str, b_file: str) -> Callable:
+    def aligned(block: Block, sides: tuple[ByteTokens, Pieces]) -> pa.RecordBatch:
+        words = align_words(block.words, sides)
+        # A word that either side changes leaves its documents without tokens.
+        void = _sums(words.changed[block.places], block.sizes.astype(np.int64)) > 0
+        places = block.places[~np.repeat(void, block.sizes)]
+        pairs, links = np.unique(words.links, return_inverse=True)
+        uses = np.bincount(places, minlength=len(block.words))
+        n = np.bincount(links, np.repeat(uses, words.n_a + words.n_b - words.n_groups), len(pairs)).astype(np.int64)
+        row = {"block": block.key, "ids": block.ids, "sizes": pack(np.where(void, 0, block.sizes)), "places": pack(places),
+               "words": len(block.words), "n_a": pack(words.n_a), "n_b": pack(words.n_b), "n_groups": pack(words.n_groups),
+               "links": pack(links), "text_bytes": len(words.texts), "texts": squeeze(words.texts)}
+        pairs = pa.StructArray.from_arrays([pa.array(pairs >> 32, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()), pa.array(n)],
+                                           ["a", "b", "n"])
+        pairs = pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), pairs)
+        return pa.RecordBatch.from_arrays([*(pa.array([row[name]], BLOCKS.field(name).type) for name in BLOCKS.names[:-1]), pairs],
+                                          BLOCKS.names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = None
         for block in number_words(batches, start=" ", block_bytes=BLOCK_BYTES):
             sides = sides or (ByteTokens(a_file), Pieces(b_file))
-            found = [tokens_of(block.words, side) for side in sides]
-            # A word that either side changes leaves its documents without tokens.
-            changed = found[0].changed | found[1].changed
-            void = _sums(changed[block.places], block.sizes.astype(np.int64)) > 0
-            places = block.places[~np.repeat(void, block.sizes)]
-            words = WordAlignments(*(tokens.without(changed) for tokens in found), *(np.fromiter(map(len, side.bytes), np.int64) for side in sides))
-            pairs, links = np.unique(words.links, return_inverse=True)
-            uses = np.bincount(places, minlength=len(block.words))
-            n = np.bincount(links, np.repeat(uses, words.n_links), len(pairs)).astype(np.int64)
-            texts = "\n".join(words.texts).encode()
-            row = {"block": block.key, "ids": block.ids, "sizes": pack(np.where(void, 0, block.sizes)), "places": pack(places),
-                   "words": len(block.words), "n_a": pack(words.n_a), "n_b": pack(words.n_b), "n_groups": pack(words.n_groups),
-                   "links": pack(links), "text_bytes": len(texts), "texts": squeeze(texts)}
-            pairs = pa.StructArray.from_arrays([pa.array(pairs >> 32, pa.int32()), pa.array(pairs & 0xFFFFFFFF, pa.int32()), pa.array(n)],
-                                               ["a", "b", "n"])
-            pairs = pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), pairs)
-            yield pa.RecordBatch.from_arrays([*(pa.array([row[name]], BLOCKS.field(name).type) for name in BLOCKS.names[:-1]), pairs],
-                                             BLOCKS.names)
+            result = aligned(block, sides)
+            del block  # before the next one is gathered
+            yield result
     return run
 
 

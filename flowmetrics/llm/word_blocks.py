@@ -51,8 +51,12 @@ class Block(NamedTuple):
 def number_words(batches: Iterator[pa.RecordBatch], start: str = "", block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Blocks of the documents (``id``, binary ``text``) of one task; ``start`` is put before texts that aren't empty."""
     def block() -> Block:
-        return Block(TaskContext.get().partitionId() * 2 ** 32 + made, ids, np.array([len(p) for p in places], np.uint32),
+        """The documents gathered so far, which are then forgotten, so that a block is held once while others work on it."""
+        nonlocal made, size, ids, places, numbers
+        done = Block(TaskContext.get().partitionId() * 2 ** 32 + made, ids, np.array([len(p) for p in places], np.uint32),
                      np.concatenate(places), list(numbers))
+        made, size, ids, places, numbers = made + 1, 0, [], [], Numbers()
+        return done
 
     made, size, ids, places, numbers = 0, 0, [], [], Numbers()
     for batch in batches:
@@ -60,7 +64,6 @@ def number_words(batches: Iterator[pa.RecordBatch], start: str = "", block_bytes
             text = (value.as_py() or b"").decode(errors="replace")
             if ids and size + len(text) > block_bytes:
                 yield block()
-                made, size, ids, places, numbers = made + 1, 0, [], [], Numbers()
             words = words_of(start + text) if text else []
             ids.append(doc_id)
             places.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))

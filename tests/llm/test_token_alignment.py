@@ -65,6 +65,20 @@ def test_alignments_of_odd_texts(spark):
     assert align(docs.limit(0)) == []
 
 
+def test_words_are_aligned_in_slices(monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    sides = ta.ByteTokens(f"{folder}/byte_bpe_50k.json"), ta.Pieces(f"{folder}/piece_bpe_32k.model")
+    words = [f" word{i}" for i in range(50)] + [" \u2581", " x"]
+    whole = ta.align_words(words, sides)
+    seen, plain = [], ta.WordAlignments
+    monkeypatch.setattr(ta, "WORDS_AT_ONCE", 7)
+    monkeypatch.setattr(ta, "WordAlignments", lambda a, *rest: seen.append(len(a.sizes)) or plain(a, *rest))
+    for one, other in zip(whole, ta.align_words(words, sides)):
+        assert one == other if isinstance(one, bytes) else np.array_equal(one, other)
+    assert max(seen) == 7 and sum(seen) == len(words)
+    assert not any(len(part) for part in ta.align_words([], sides))
+
+
 def test_inner_tokens():
     pick = Random(5)
     for share in (0.02, 0.3, 0.9):
