@@ -25,6 +25,7 @@ from flowmetrics.llm.words import scramble, texts, window_hashes, word_hashes
 
 REHASHES = 16
 FEW = 8  # documents of a word that are all compared with each other
+SKETCHED_ROWS = 500  # documents whose sketches are held at once
 SLOTS = 2 ** 20  # counters of elements, whatever the size of the corpus; they only set an order
 
 
@@ -95,10 +96,17 @@ def least_difference(x: bytes, y: bytes) -> int:
     return int(np.bitwise_count(short ^ long).sum())
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``SKETCHED_ROWS``, since a sketch can take more room than its text."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SKETCHED_ROWS):
+            yield batch.slice(start, SKETCHED_ROWS)
+
+
 def _sketch(width: int, part: int, whole: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, bands = word_hashes(), SketchBands(part, whole)
-        for batch in batches:
+        for batch in slices(batches):
             sizes, marks, bits, words, ends = [], [], [], [], [0]
             for text in texts(batch["text"]):
                 found = shingles(hashes.of(text.lower().split()), width)

@@ -11,6 +11,7 @@ from zlib import crc32
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -307,6 +308,16 @@ def test_training_counts_match_a_sum_over_all_paths():
         assert got == pytest.approx(wanted, abs=1e-5)
 
 
+def test_long_batches_are_sketched_in_slices():
+    ids = list(range(2 * jaccard_join.SKETCHED_ROWS + 3))
+    texts = pa.array([f"text {i} of some words".encode() for i in ids])
+    whole = pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), texts], ["id", "text"])
+    found = list(jaccard_join._sketch(3, 8, 10)(iter([whole])))
+    assert max(batch.num_rows for batch in found) == jaccard_join.SKETCHED_ROWS
+    single = jaccard_join._sketch(3, 8, 10)(whole.slice(i, 1) for i in ids)
+    assert pa.Table.from_batches(found).to_pylist() == pa.Table.from_batches(single).to_pylist()
+
+
 def test_parity_bits_never_overstate_a_difference():
     random = np.random.default_rng(5)
     for size, other, shared in [(0, 3, 0), (40, 40, 40), (60, 70, 55), (500, 900, 450), (900, 600, 580)]:
