@@ -5,8 +5,9 @@ Two sets with a Jaccard similarity of at least t differ in at most
 few more buckets than that, by hash, and every bucket is reduced to the XOR of
 its elements' hashes.  The number of unequal words of two such sketches is a
 lower bound of the symmetric difference, so two similar sets share some of
-them.  Documents that share a word of the sketch are candidates, and
-the candidates' whole sets are compared.
+them, and it is known how many at least.  Documents that share one of the rarer
+words of their sketches are candidates, and the candidates' whole sets are
+compared.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -25,6 +26,7 @@ from flowmetrics.llm.words import scramble, texts, window_hashes, word_hashes
 
 REHASHES = 16
 FEW = 8  # documents of a word that are all compared with each other
+BAND_TAGS = 64  # the low bits of a sketch word tell its band; no set uses that many bands
 SKETCHED_ROWS = 500  # documents whose sketches are held at once
 SLOTS = 2 ** 20  # counters of elements, whatever the size of the corpus; they only set an order
 
@@ -55,31 +57,37 @@ class SketchBands:
             self.tops.append(self.tops[-1] * 3 // 2 + 1)
         return int(np.searchsorted(self.tops, size))
 
-    def words(self, elements: np.ndarray) -> np.ndarray:
-        out = [np.empty(0, np.uint64)]
+    def words(self, elements: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """The words, and for each band how many of them any similar set shares at least, with the band in the low bits."""
+        words, least = [np.empty(0, np.uint64)], []
         if len(elements):
             for band in range(self.band(len(elements)), self.band(len(elements) * self.whole // self.part) + 1):
                 top = self.tops[band]
                 if most := self.differences(top, top):  # else similar sets of this size are equal
                     buckets = most + 2 + most // 16
-                    out += self._banded(elements, band, buckets, buckets - self.differences(len(elements), top))
-        return np.concatenate(out)
+                    found, shared = self._banded(elements, band, buckets, buckets - self.differences(len(elements), top))
+                    words.append(found - found % np.uint64(BAND_TAGS) + np.uint64(band % BAND_TAGS))
+                    least.append(shared * BAND_TAGS + band % BAND_TAGS)
+        return np.concatenate(words), least
 
-    def _banded(self, elements: np.ndarray, band: int, buckets: int, agreeing: int) -> Iterator[np.ndarray]:
-        """Words of one band.  Similar sets agree in at least ``agreeing`` buckets."""
+    def _banded(self, elements: np.ndarray, band: int, buckets: int, agreeing: int) -> tuple[np.ndarray, int]:
+        """Words of one band, and how many any similar set shares.  Similar sets agree in at least ``agreeing`` buckets."""
         edges = (np.arange(buckets, dtype=np.float64) * (2.0 ** 64 / buckets)).astype(np.uint64)
+        words = []
         for turn in range(REHASHES):
             base = np.uint64((band * REHASHES + turn) << 32)
             dealt = np.sort(scramble(elements + base))
             starts = np.searchsorted(dealt, edges)
             full = np.diff(starts, append=len(dealt)) > 0
             parity = np.bitwise_xor.reduceat(dealt, starts[full])
-            yield scramble(parity ^ scramble(base + np.flatnonzero(full).astype(np.uint64)))
+            words.append(scramble(parity ^ scramble(base + np.flatnonzero(full).astype(np.uint64))))
             # Only if all agreeing buckets can be empty may similar sets share
             # no word.  That happens to small sets; their elements are dealt anew.
-            if buckets - full.sum() < agreeing:
-                return
-        yield scramble(scramble(base + np.flatnonzero(~full).astype(np.uint64)))
+            # A similar set may have stopped before, for which one word is sure.
+            if (shared := agreeing - int(buckets - full.sum())) > 0:
+                return np.concatenate(words), shared if turn == 0 else 1
+        words.append(scramble(scramble(base + np.flatnonzero(~full).astype(np.uint64))))
+        return np.concatenate(words), 1
 
 
 def parity_bits(elements: np.ndarray) -> bytes:
@@ -107,20 +115,21 @@ def _sketch(width: int, part: int, whole: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, bands = word_hashes(), SketchBands(part, whole)
         for batch in slices(batches):
-            sizes, marks, bits, words, ends = [], [], [], [], [0]
+            sizes, marks, bits, words, ends, least = [], [], [], [], [0], []
             for text in texts(batch["text"]):
                 found = shingles(hashes.of(text.lower().split()), width)
                 sizes.append(len(found))
                 marks.append((int(np.bitwise_xor.reduce(found)), int(found.sum(dtype=np.uint64))) if len(found) else (0, 0))
                 bits.append(parity_bits(found))
-                words.append(bands.words(found))
+                for kept, made in zip((words, least), bands.words(found)):
+                    kept.append(made)
                 ends.append(ends[-1] + len(words[-1]))
             flat = np.concatenate(words or [np.empty(0, np.uint64)]).view(np.int64)
             marks = np.array(marks, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(sizes, pa.int64()), pa.array(marks[:, 0]), pa.array(marks[:, 1]), pa.array(bits, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                ["id", "size", "mark_a", "mark_b", "bits", "words"])
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)), pa.array(least, pa.list_(pa.int64()))],
+                ["id", "size", "mark_a", "mark_b", "bits", "words", "least"])
     return run
 
 
@@ -187,7 +196,8 @@ def similar_groups(docs: DataFrame, width: int = 5, part: int = 8, whole: int =
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
     sketches = land(source.mapInArrow(_sketch(width, part, whole), StructType([
         *(StructField(n, LongType()) for n in ("id", "size", "mark_a", "mark_b")),
-        StructField("bits", BinaryType()), StructField("words", ArrayType(LongType()))])), "sketches")
+        StructField("bits", BinaryType()), StructField("words", ArrayType(LongType())),
+        StructField("least", ArrayType(LongType()))])), "sketches")
 
     # Equal sets are linked through their smallest id, which alone goes on.
     equal = ["size", "mark_a", "mark_b"]
@@ -199,7 +209,7 @@ def similar_groups(docs: DataFrame, width: int = 5, part: int = 8, whole: int =
              .select(F.explode("words").alias("word"), "id"))
     shared = land(words.repartitionByRange("word", "id").sortWithinPartitions("word", "id")
                   .mapInArrow(_shared_words, words.schema), "shared-words")
-    links = _links(source, sketches, shared, width, part, whole)
+    links = _links(source, sketches, land(_telling_words(shared, sketches), "telling-words"), width, part, whole)
 
     groups = land(connected_components(links.union(again.select("id", "first"))), "groups")
     found = sketches.select("id", "size").join(
@@ -208,6 +218,24 @@ def similar_groups(docs: DataFrame, width: int = 5, part: int = 8, whole: int =
                         F.coalesce("component", "id").alias("component_id"))
 
 
+def _telling_words(shared: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The rarest shared words of each document, as many as must include one that any similar document keeps too.
+
+    Similar documents share several words of a band.  The rarest of these has
+    the others after it in both documents, so the last places need not be
+    looked at.  A document that shares too few words with all others has none left.
+    """
+    band = F.pmod("word", F.lit(BAND_TAGS)).alias("band")
+    least = (sketches.select("id", F.explode("least").alias("least"))
+             .groupBy("id", F.pmod("least", F.lit(BAND_TAGS)).alias("band")).agg(F.min("least").alias("least")))
+    own = Window.partitionBy("id", "band")
+    return (shared.join(shared.groupBy("word").agg(F.count("*").alias("n")), "word").select("word", "id", "n", band)
+            .join(least, ["id", "band"])
+            .withColumn("place", F.row_number().over(own.orderBy("n", "word")))
+            .withColumn("places", F.count("*").over(own))
+            .where(F.col("place") <= F.col("places") + 1 - F.floor(F.col("least") / BAND_TAGS)).select("word", "id"))
+
+
 def _rarest(counts: np.ndarray, part: int, whole: int) -> Callable:
     """The rarest elements of each set, as many as must include one of any similar set, with their place in order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

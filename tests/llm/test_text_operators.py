@@ -341,3 +341,27 @@ def test_versions_that_differ_from_the_smallest_id_are_still_linked(spark):
                     group[a] = min(group[a], group[b])
     found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
+
+
+def test_similar_sets_share_as_many_sketch_words_as_stated():
+    random, bands = np.random.default_rng(6), jaccard_join.SketchBands(8, 10)
+    for size in [5, 12, 30, 31, 80, 200, 201, 450, 900] * 3:
+        values = random.integers(0, 2 ** 63, size + size // 4).astype(np.uint64)
+        sketches = [bands.words(x) for x in (values[:size], values)]  # the smallest similarity that links them
+        shared = np.intersect1d(*(words for words, _ in sketches)) % np.uint64(jaccard_join.BAND_TAGS)
+        stated = [{n % jaccard_join.BAND_TAGS: n // jaccard_join.BAND_TAGS for n in least} for _, least in sketches]
+        assert any((shared == band).sum() >= max(stated[0][band], stated[1][band]) > 0 for band in stated[0].keys() & stated[1])
+
+
+def test_texts_that_share_only_a_passage_are_not_compared(spark, monkeypatch):
+    # Made-up texts: a common passage is a third of each; the last two are versions of one text.
+    passage = " ".join(f"common{i}" for i in range(200))
+    rows = [(n, " ".join([passage, *(f"own{n}-{i}" for i in range(400))])) for n in range(40)]
+    rows.append((40, rows[39][1] + " and more"))
+    compared = []
+    links = jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", lambda source, sketches, words, *rest: (
+        compared.extend(r["id"] for r in words.select("id").distinct().collect()) or links(source, sketches, words, *rest)))
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {n: min(n, 39) for n in range(41)}
+    assert {39, 40} <= set(compared) and len(set(compared)) < 10
