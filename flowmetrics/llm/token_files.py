@@ -33,6 +33,7 @@ from flowmetrics.session import new_run_dir
 
 BLOCK_IDS = 1_000_000  # ids in a block; a longer document still lies in one block
 LEAST_COUNT = 16  # a pair must occur this often in a block to get a symbol
+SLOT_BITS = 18  # counters of pairs, small enough for a processor's cache
 BLOCK_COLUMNS = ("part int, block int, doc_ids array<bigint>, ends array<bigint>, first_symbol bigint, "
                  "pairs binary, lengths binary, body binary, wide boolean")
 # Lower-case Latin letters, which normalisation leaves as they are.
@@ -94,6 +95,13 @@ class Grammar(NamedTuple):
         return self._expanded(self.body[low:high])[start - before:stop - before]
 
     def _expanded(self, body: np.ndarray) -> np.ndarray:
+        if len(body) > len(self.pairs):  # then each symbol is expanded once, and its run copied
+            runs = self._expanded(np.arange(self.first, self.first + len(self.pairs), dtype=body.dtype))
+            starts = np.append(np.arange(self.first), self.first + self.lengths.cumsum(dtype=np.int64) - self.lengths)
+            sizes = _lengths_of(body, self.lengths, self.first)
+            ends = sizes.cumsum()
+            at = np.repeat(starts[body] - ends + sizes, sizes) + np.arange(sizes.sum())
+            return np.append(np.arange(self.first, dtype=body.dtype), runs)[at]
         while (new := body >= self.first).any():
             at = np.arange(len(body)) + np.append(0, new[:-1].cumsum())
             longer = np.empty(len(body) + int(new.sum()), body.dtype)
@@ -112,29 +120,40 @@ def _lengths_of(symbols: np.ndarray, lengths: np.ndarray, first: int) -> np.ndar
     return found
 
 
-def frequent_pairs(keys: np.ndarray) -> np.ndarray:
-    """The pairs seen at least ``LEAST_COUNT`` times and half as often as the most frequent one, in ascending order."""
-    ordered = np.sort(keys)
-    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    counts = np.diff(starts, append=len(ordered))
-    return ordered[starts[counts >= max(LEAST_COUNT, counts.max() // 2)]]
+def pair_slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The counter of each pair; several pairs may share one."""
+    return ((left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(32 - SLOT_BITS)).astype(np.int64)
+
+
+def frequent_pairs(body: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent pairs in ascending order; the places of all that can be one of them, and the pairs there.
+
+    Only pairs of full slots are sorted and counted one by one.
+    """
+    seen = np.bincount(slots)
+    least = int(seen.max())
+    while True:
+        least = max(LEAST_COUNT, least // 2)
+        where = np.flatnonzero((seen >= least)[slots])
+        keys = body[where].astype(np.uint64) << np.uint64(32) | body[where + 1]
+        ordered = np.sort(keys)
+        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else where
+        chosen = ordered[starts[np.diff(starts, append=len(ordered)) >= least]]
+        if len(chosen) or least == LEAST_COUNT:
+            return chosen, where, keys
 
 
 def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs by new symbols, the most frequent first, until no pair is frequent."""
     body, first = ids.astype(np.uint32), int(ids.max(initial=0)) + 1
     pairs, lengths = np.empty((0, 2), np.uint32), np.empty(0, np.int64)
+    slots = pair_slots(body, np.append(body[1:], body[:1]))  # the last symbol starts no pair; its slot is not read
     while len(body) > 1:
-        keys = body[:-1].astype(np.uint64) << np.uint64(32) | body[1:]
-        chosen = frequent_pairs(keys)
+        chosen, where, keys = frequent_pairs(body, slots[:-1])
         if not len(chosen):
             break
-        # Most pairs are told apart from the chosen ones by their first symbol.
-        starts = np.zeros(first + len(pairs), bool)
-        starts[chosen >> np.uint64(32)] = True
-        where = np.flatnonzero(starts[body[:-1]])
-        found = np.searchsorted(chosen, keys[where]).clip(max=len(chosen) - 1)
-        same = chosen[found] == keys[where]
+        found = np.searchsorted(chosen, keys).clip(max=len(chosen) - 1)
+        same = chosen[found] == keys
         where, found = where[same], found[same]
         # Of pairs that overlap, take every other one.
         fresh = np.diff(where, prepend=-2) > 1
@@ -142,7 +161,12 @@ def compress(ids: np.ndarray) -> Grammar:
         taken = (np.arange(len(where)) - run) % 2 == 0
         where, found = where[taken], found[taken]
         body[where] = first + len(pairs) + found
-        body = np.delete(body, where + 1)
+        kept = np.ones(len(body), bool)
+        kept[where + 1] = False
+        body, slots = body[kept], slots[kept]
+        where = where - np.arange(len(where))
+        for at in (where, where - 1):  # before the first symbol stands the last one, whose slot is not read
+            slots[at] = pair_slots(body[at], body[(at + 1) % len(body)])
         added = np.stack([chosen >> np.uint64(32), chosen & np.uint64(2 ** 32 - 1)], axis=1).astype(np.uint32)
         lengths = np.append(lengths, _lengths_of(added, lengths, first).sum(axis=1))
         pairs = np.concatenate([pairs, added])

@@ -242,6 +242,18 @@ def test_compressed_ids_can_be_read_anywhere():
         assert (grammar.read(start, stop) == ids[start:stop]).all()
 
 
+def test_compression_looks_again_only_at_pairs_that_changed(monkeypatch):
+    looked_at = []
+    slots = token_files.pair_slots
+    monkeypatch.setattr(token_files, "pair_slots", lambda left, right: looked_at.append(len(left)) or slots(left, right))
+    ids = np.random.default_rng(1).zipf(1.3, 50_000).clip(0, 900).astype(np.uint32)
+    for some in (ids, ids[:0], ids[:1], np.full(1000, 5, np.uint32), np.tile([0, 1], 500).astype(np.uint32)):
+        looked_at.clear()
+        grammar = token_files.compress(some)
+        assert sum(looked_at) <= 3 * len(some)
+        assert (grammar.read(0, len(some)) == some).all()
+
+
 def test_url_rules_match_sql(spark):
     urls = [None, "", "no host", "http://a.example.org/es/x", "http://example.org/en/12?q", "HTTPS://Shop.EXAMPLE.com/fr/1#a/b",
             "http://example.com/de/", "http://org", "x://notorg/", "http://a.org/", "http://b.net/a?b=://c.org/"]
