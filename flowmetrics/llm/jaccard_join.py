@@ -237,7 +237,10 @@ def _telling_words(shared: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _rarest(counts: np.ndarray, part: int, whole: int) -> Callable:
-    """The rarest elements of each set, as many as must include one of any similar set, with their place in order."""
+    """The rarest elements of each set, as many as must include one of any similar set, with their place in order.
+
+    ``typical`` tells how often the elements of the set occur on average.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, elements in enumerate(batch["elements"]):
@@ -245,39 +248,59 @@ def _rarest(counts: np.ndarray, part: int, whole: int) -> Callable:
                 size = len(elements)
                 often = counts[elements.view(np.uint64) % np.uint64(len(counts))]
                 first = np.lexsort((elements, often))[:size * (whole - part) // whole + 1]
-                same = [pa.array(np.full(len(first), batch[c][i].as_py())) for c in ("id", "component", "weight")]
-                yield pa.RecordBatch.from_arrays(
-                    [*same, pa.array(np.full(len(first), size)), pa.array(np.arange(len(first))), pa.array(elements[first])],
-                    ["id", "component", "weight", "size", "place", "element"])
+                same = [pa.array(np.full(len(first), x)) for x in (batch["id"][i].as_py(), size, int(often.sum()) // max(size, 1))]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(np.arange(len(first))), pa.array(elements[first])],
+                                                 ["id", "size", "typical", "place", "element"])
     return run
 
 
-def _rare_pairs(members: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
-    """Pairs (a, b) of ``members`` of different components that can be similar by their rarest elements.
+def _rare_elements(sets: DataFrame, part: int, whole: int) -> DataFrame:
+    """The rarest elements of each set that are also among the rarest of another.
 
     If two sets are ordered alike, what they share cannot be more than what
     follows the first shared element.  With rare elements first, versions of
     one text that each have changes of their own seldom meet: their changes
     fill the places in which a similar set would have to share something.
     """
-    weights = members.groupBy("component").agg(F.count("*").alias("weight"))
-    chosen = land(sets.join(members.join(weights, "component"), "id"), "open-sets")
     slot = F.pmod(F.col("element"), F.lit(SLOTS))  # a power of two, so the sign does not matter
-    often = (chosen.select(F.explode("elements").alias("element")).groupBy(slot.alias("slot"))
+    often = (sets.select(F.explode("elements").alias("element")).groupBy(slot.alias("slot"))
              .agg(F.count("*").alias("n")).where("n > 1").toArrow())  # at most one row for each slot
     counts = np.ones(SLOTS, np.int64)
     counts[often["slot"].to_numpy()] = often["n"].to_numpy()
-    rare = land(chosen.mapInArrow(_rarest(counts, part, whole), ", ".join(
-        f"{c} bigint" for c in ("id", "component", "weight", "size", "place", "element"))), "rare-elements")
+    rare = land(sets.mapInArrow(_rarest(counts, part, whole), ", ".join(
+        f"{c} bigint" for c in ("id", "size", "typical", "place", "element"))), "rare-elements")
+    again = rare.groupBy("element").agg(F.count("*").alias("n")).where("n > 1").select("element")
+    return land(rare.join(again, "element"), "shared-elements")
+
+
+def _pairs_in_reach(rows: DataFrame, part: int, whole: int) -> DataFrame:
+    """Pairs (a, b) of the rows ``x`` and ``y`` of an element whose sets can be similar if it is the first they share."""
+    return (rows.where("x.component <> y.component")
+            .where(f"{whole + part} * least(x.size - x.place, y.size - y.place) >= {part} * (x.size + y.size)")
+            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
+
+
+def _typical_pairs(rare: DataFrame, members: DataFrame, part: int, whole: int) -> DataFrame:
+    """Pairs of each member with the most typical one for each of its rare elements, unless links connect the two.
+
+    Versions with few changes of their own are similar to most others, so these
+    few comparisons connect nearly all versions of a text.
+    """
+    rows = rare.join(members, "id").select("element", F.struct("typical", "id", "component", "size", "place").alias("x"))
+    return _pairs_in_reach(rows.join(rows.groupBy("element").agg(F.max("x").alias("y")), "element"), part, whole)
+
+
+def _rare_pairs(rare: DataFrame, members: DataFrame, part: int, whole: int) -> DataFrame:
+    """All pairs of ``members`` of different components that can be similar by their rarest elements."""
+    weights = members.groupBy("component").agg(F.count("*").alias("weight"))
+    rare = rare.join(members.join(weights, "component"), "id")
     # Members of an element's largest component are not compared among themselves.
     main = (rare.groupBy("element").agg(F.max(F.struct("weight", "component"))["component"].alias("main"),
                                         F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low < high").select("element", "main"))
-    rare = land(rare.join(main, "element"), "shared-elements")
-    return (rare.where("component <> main").alias("x").join(rare.alias("y"), "element")
-            .where("x.component <> y.component AND (y.component = y.main OR x.id > y.id)")
-            .where(f"{whole + part} * least(x.size - x.place, y.size - y.place) >= {part} * (x.size + y.size)")
-            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
+    rare = land(rare.join(main, "element"), "open-elements")
+    return _pairs_in_reach(rare.where("component <> main").alias("x").join(rare.alias("y"), "element")
+                           .where("y.component = y.main OR x.id > y.id"), part, whole)
 
 
 def _links(source: DataFrame, sketches: DataFrame, shared: DataFrame, width: int, part: int, whole: int) -> DataFrame:
@@ -286,7 +309,8 @@ def _links(source: DataFrame, sketches: DataFrame, shared: DataFrame, width: int
     First all documents of a word are compared with one of them, unless links
     connect the two already.  If that does not connect all, they are compared
     with each other, or in words of many documents with those that share rare
-    elements.
+    elements: first with the most typical of these, then with all that are
+    still apart.
     """
     members = land(shared.join(shared.groupBy("word").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                                .where("low < high").select("word", "low"), "word").distinct(), "members")
@@ -328,7 +352,11 @@ def _links(source: DataFrame, sketches: DataFrame, shared: DataFrame, width: int
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     links = links.union(linked(land(pairs, "pairs")))
     many = land(left.where(F.col("n") > FEW).select("id", "component").distinct(), "open-members")
-    return links.union(linked(land(_rare_pairs(many, whole_sets(many.select("id")), part, whole), "pairs")))
+    rare = _rare_elements(whole_sets(many.select("id")), part, whole)
+    found = linked(land(_typical_pairs(rare, many, part, whole), "pairs"))
+    groups = land(connected_components(found.union(many.select("id", "component"))), "groups")
+    many = many.join(groups.toDF("id", "joined"), "id", "left").select("id", F.coalesce("joined", "component").alias("component"))
+    return links.union(found).union(linked(land(_rare_pairs(rare, land(many, "open-members"), part, whole), "pairs")))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -377,3 +377,24 @@ def test_texts_that_share_only_a_passage_are_not_compared(spark, monkeypatch):
     found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == {n: min(n, 39) for n in range(41)}
     assert {39, 40} <= set(compared) and len(set(compared)) < 10
+
+
+def test_comparisons_grow_with_the_versions_of_a_text_not_with_their_pairs(spark, monkeypatch):
+    # Made-up texts: versions with some of forty changes each; those with few changes link to most others.
+    rng, base = random.Random(3), [f"w{i}" for i in range(170)]
+    rows = []
+    for n in range(400):
+        changes = {4 * c for c in rng.sample(range(40), 3 if n < 40 else rng.choice([1, 2, 3, 3]))}
+        rows.append((n, " ".join(f"changed{i}" if i in changes else w for i, w in enumerate(base))))
+    compared, land = [], jaccard_join.land
+
+    def landed(df, purpose):
+        table = land(df, purpose)
+        if purpose == "pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "land", landed)
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert sum(compared[3:]) < len(rows) / 2  # after the comparisons of each version with the smallest ids
