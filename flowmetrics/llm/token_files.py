@@ -125,16 +125,16 @@ def pair_slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return ((left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(32 - SLOT_BITS)).astype(np.int64)
 
 
-def frequent_pairs(body: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def frequent_pairs(body: np.ndarray, slots: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The most frequent pairs in ascending order; the places of all that can be one of them, and the pairs there.
 
-    Only pairs of full slots are sorted and counted one by one.
+    ``seen`` tells how many pairs each slot has.  Only pairs of full slots are
+    sorted and counted one by one.
     """
-    seen = np.bincount(slots)
     least = int(seen.max())
     while True:
         least = max(LEAST_COUNT, least // 2)
-        where = np.flatnonzero((seen >= least)[slots])
+        where = np.flatnonzero((seen >= least).take(slots, mode="clip"))  # no slot is out of range; clipping saves the check
         keys = body[where].astype(np.uint64) << np.uint64(32) | body[where + 1]
         ordered = np.sort(keys)
         starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else where
@@ -147,9 +147,10 @@ def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs by new symbols, the most frequent first, until no pair is frequent."""
     body, first = ids.astype(np.uint32), int(ids.max(initial=0)) + 1
     pairs, lengths = np.empty((0, 2), np.uint32), np.empty(0, np.int64)
-    slots = pair_slots(body, np.append(body[1:], body[:1]))  # the last symbol starts no pair; its slot is not read
+    slots = pair_slots(body, np.append(body[1:], body[:1]))  # the last symbol starts no pair; its slot is counted, but not read
+    seen = np.bincount(slots, minlength=2 ** SLOT_BITS)
     while len(body) > 1:
-        chosen, where, keys = frequent_pairs(body, slots[:-1])
+        chosen, where, keys = frequent_pairs(body, slots[:-1], seen)
         if not len(chosen):
             break
         found = np.searchsorted(chosen, keys).clip(max=len(chosen) - 1)
@@ -163,10 +164,13 @@ def compress(ids: np.ndarray) -> Grammar:
         body[where] = first + len(pairs) + found
         kept = np.ones(len(body), bool)
         kept[where + 1] = False
+        np.subtract.at(seen, slots[where + 1], 1)
         body, slots = body[kept], slots[kept]
         where = where - np.arange(len(where))
-        for at in (where, where - 1):  # before the first symbol stands the last one, whose slot is not read
+        for at in (where, where - 1):  # before the first symbol stands the last one
+            np.subtract.at(seen, slots[at], 1)
             slots[at] = pair_slots(body[at], body[(at + 1) % len(body)])
+            np.add.at(seen, slots[at], 1)
         added = np.stack([chosen >> np.uint64(32), chosen & np.uint64(2 ** 32 - 1)], axis=1).astype(np.uint32)
         lengths = np.append(lengths, _lengths_of(added, lengths, first).sum(axis=1))
         pairs = np.concatenate([pairs, added])

@@ -398,3 +398,18 @@ def test_comparisons_grow_with_the_versions_of_a_text_not_with_their_pairs(spark
     found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r["component_id"] for r in found} == {0}
     assert sum(compared[3:]) < len(rows) / 2  # after the comparisons of each version with the smallest ids
+
+
+def test_compression_keeps_its_pair_counts_from_round_to_round(monkeypatch):
+    ids = np.random.default_rng(4).choice([3, 3, 3, 5, 8, 13, 700], 20_000).astype(np.uint32)
+    rounds, frequent = [], token_files.frequent_pairs
+
+    def checked(body, slots, seen):
+        extra = seen - np.bincount(slots, minlength=len(seen))
+        rounds.append((extra.min(), extra.sum()))  # the last symbol is counted too
+        return frequent(body, slots, seen)
+
+    monkeypatch.setattr(token_files, "frequent_pairs", checked)
+    grammar = token_files.compress(ids)
+    assert len(rounds) > 3 and set(rounds) == {(0, 1)}
+    assert (grammar.read(0, len(ids)) == ids).all()
