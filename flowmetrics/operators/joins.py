distinct_change_rows: shuffle only changes that may be repeated

Symptom: Removing repeated changes shuffled 142 MB for a change log of 38 MB.
Evidence: The plan sent every row with its long texts through one exchange, although few rows have an equal: 1,349,139 of 1,400,308 rows were shuffled and one was dropped after it.
Fix: Count a hash of six short columns first. Rows whose hash occurs once are passed on unmoved; only the others are shuffled and compared in full. The hashes that repeat are broadcast as a bit table of at most a million rows, however long the log is.
Effect: at 1 GB of input CPU 296 -> 314 s, shuffle 1.45 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.87 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 1289 -> 1037 s, shuffle 8.75 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 5.25 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 772 -> 612 MB; with hot keys, at 1 GB of input CPU 346 -> 324 s, shuffle 1.50 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.86 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -37,17 +37,18 @@ def with_customer(issues: DataFrame, servers: DataFrame) -> DataFrame:
 KEY_BITS = 2 ** 26
 
 
-def may_match(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+def may_match(rows: DataFrame, keys: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """``rows`` without most of those whose ``on`` columns equal no row of ``keys``.
 
     Every match stays, and few others do unless there are many millions of keys.
     Use it before an aggregation whose result is joined to ``keys``: the rows that
     would find no partner are then dropped before they are shuffled.  Each key
     sets one bit of a table of fixed size, which is what is broadcast.
+    ``how="left_anti"`` gives the dropped rows instead, which surely match no key.
     """
     bit = F.pmod(F.xxhash64(*on), F.lit(KEY_BITS))
     mask = F.expr(f"shiftleft(1L, int(pmod(xxhash64({', '.join(on)}), 64)))")
     table = (keys.select(F.shiftright(bit, 6).alias("key_word"), mask.alias("mask"))
              .groupBy("key_word").agg(F.bit_or("mask").alias("mask")))
-    return (rows.join(F.broadcast(table), F.shiftright(bit, 6) == F.col("key_word"))
-            .where(mask.bitwiseAND(F.col("mask")) != 0).select(*rows.columns))
+    found = (F.shiftright(bit, 6) == F.col("key_word")) & (mask.bitwiseAND(F.col("mask")) != 0)
+    return rows.join(F.broadcast(table), found, how).select(*rows.columns)

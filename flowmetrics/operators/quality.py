@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowmetrics.operators.changes import ISSUE_ID
+from flowmetrics.operators.joins import may_match
 from flowmetrics.schemas import (
     CHANGE_WIDTHS,
     CHANGES,
@@ -82,9 +83,21 @@ def change_row_reasons(history: Column) -> Column:
 
 # ----------------------------------------------------- cross-table checks
 
+# Short columns that tell nearly all changes apart.
+CHANGE_KEY = ["server_id", "project", "issue_key", "change_id", "field", "to_id"]
+
+
 def distinct_change_rows(changes: DataFrame) -> DataFrame:
-    """The change log with rows equal in every column kept once."""
-    return changes.distinct()
+    """The change log with rows equal in every column kept once.
+
+    A row whose ``CHANGE_KEY`` occurs once has no equal and needs no shuffle.
+    Only the other rows are shuffled with their long texts and compared in full.
+    """
+    keyed = changes.withColumn("key_hash", F.xxhash64(*CHANGE_KEY))
+    repeated = keyed.groupBy("key_hash").count().where("count > 1")
+    single = may_match(keyed, repeated, ["key_hash"], "left_anti")
+    others = may_match(keyed, repeated, ["key_hash"])
+    return single.drop("key_hash").unionAll(others.drop("key_hash").distinct())
 
 
 def mended_changes(changes: DataFrame, issues: DataFrame) -> DataFrame:

@@ -93,6 +93,12 @@ def test_lead_times_drop_other_issues_changes_before_the_shuffle(spark, root):
     assert "BroadcastHashJoin" in below_shuffle
 
 
+def test_distinct_changes_shuffle_texts_only_of_rows_that_may_repeat(spark, root):
+    plan = _plan(jobs.distinct_change_rows(spark, root))
+    shuffled = next(part for part in plan.split("Exchange hashpartitioning(")[1:] if "to_text" in part.split(")")[0])
+    assert "BroadcastHashJoin" in shuffled.split("change_rows.parquet")[0]
+
+
 def test_shared_scan_gives_what_the_single_metrics_give(spark, root):
     now, tables = "2024-07-01 12:00:00", jobs._issues_changes_servers(spark, root)
     issues, changes, servers = tables
